@@ -58,14 +58,14 @@ def last_state(weights: Weights, encoder: str, cells: pa.ListArray, traced_steps
     order = np.argsort(-lengths, kind="stable")
     ends = np.cumsum(lengths)[order]
     used, tokens = np.unique(cells.flatten().to_numpy(), return_inverse=True)
-    inputs = vectors[used] @ w.T + bias
+    inputs, carry = vectors[used] @ w.T + bias, np.ascontiguousarray(u.T)
     remaining = np.arange(lengths.max(initial=0), 0, -1)
 
     state, memory = np.zeros((2, len(cells), u.shape[1]), u.dtype)
     trace = deque(maxlen=traced_steps)
     for to_go, rows in zip(remaining, np.searchsorted(-lengths[order], -remaining, side="right")):
         current, before = tokens[ends[:rows] - to_go], state[:rows].copy()
-        state[:rows], step_back = step(inputs[current] + before @ u.T, memory[:rows])
+        state[:rows], step_back = step(inputs[current] + before @ carry, memory[:rows])
         trace.appendleft((current, before, step_back))
 
     def back(gradient, grads):
@@ -74,12 +74,12 @@ def last_state(weights: Weights, encoder: str, cells: pa.ListArray, traced_steps
             deltas.append(step_back(gradient[: len(current)], memory_gradient[: len(current)]))
             gradient[: len(current)] = deltas[-1] @ u
         currents, befores, _ = zip(*trace)
-        deltas = np.concatenate(deltas)
-        per_cell = Scatter(np.concatenate(currents), len(used))(deltas)
+        deltas, read = np.concatenate(deltas), np.concatenate(currents)
         grads[f"{encoder}.u"] += deltas.T @ np.concatenate(befores)
-        grads[f"{encoder}.w"] += per_cell.T @ vectors[used]
-        grads[f"{encoder}.b"] += per_cell.sum(axis=0)
         if encoder == "lstm":
-            grads["lstm.emb"] += Scatter(used, len(vectors))(per_cell @ w)
+            deltas, read = Scatter(read, len(used))(deltas), np.arange(len(used))
+            grads["lstm.emb"] += Scatter(used, len(vectors))(deltas @ w)
+        grads[f"{encoder}.w"] += deltas.T @ vectors[used[read]]
+        grads[f"{encoder}.b"] += deltas.sum(axis=0)
 
     return state[np.argsort(order)], back

@@ -1,7 +1,6 @@
 """Fitting the map grid to the complete check-ins, and looking things up by cell."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailcast.operators.cleaning import complete_checkins
 from trailcast.operators.grid import (
@@ -52,9 +51,11 @@ def lookup_cell_checkins(spark: SparkSession, data_dir: str, cell: int = 0, bins
 def cell_place_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bins: int = GRID_BINS
 ) -> DataFrame:
-    """Save the visited places of each cell with their visits, from which recommendations are drawn."""
+    """Save the ``grid`` and its ``place_index``: the visits per place, from which recommendations are drawn."""
+    folder = output_folder(spark, output_dir, "place-index")
     places = visited_places(_complete(spark, data_dir))
     grid = fit_grid(places, bins)
+    grid.save(spark, f"{folder}/grid")
     located = grid.with_cells(places).select("cell", *places.columns)
-    index = located.withColumn("cell_visit_count", per_cell(cell_visits(located, len(grid.cells)), F.col("cell")))
-    return write_and_reload(index, f"{output_folder(spark, output_dir, 'place-index')}/place_index")
+    index = located.withColumn("cell_visit_count", per_cell(cell_visits(located, len(grid.cells)), "cell"))
+    return write_and_reload(index, f"{folder}/place_index")

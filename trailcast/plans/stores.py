@@ -71,13 +71,17 @@ def merge_checkins_into_sequences(
     return store.read()
 
 
+def vector_store(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``upsert_user_vectors`` keeps in its output folder."""
+    return KeyedTable(spark, f"{folder}/vectors", _VECTOR_SCHEMA, ("user_id",))
+
+
 def upsert_user_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the stored user vectors with each user's first view of the last training epoch.
 
     ``change_kind`` records how a row last changed. Applying an epoch to the same store again does nothing.
     """
-    folder = output_folder(spark, output_dir, "vector-store")
-    store = KeyedTable(spark, f"{folder}/vectors", _VECTOR_SCHEMA, ("user_id",))
+    store = vector_store(spark, output_folder(spark, output_dir, "vector-store"))
     vectors = read_table(spark, data_dir, "user_vectors")
     first_rows = vectors.selectExpr("user_id", "train_vec AS vec", "bigint(NULL) AS view_id", "'kept' AS change_kind")
     store.upsert(first_rows, _FIRST_LOAD)

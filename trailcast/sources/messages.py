@@ -17,8 +17,16 @@ _STRICT_JSON = {
 
 
 def _is_one_value(text: Column) -> Column:
-    """``from_json`` ignores whatever follows the first value. Such a tail spoils this two-element list."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit(","), text, F.lit("]"))) == 2
+    """Whether nothing follows the first JSON value, which ``from_json`` does not check.
+
+    That is plain if the first closing brace ends the text. Otherwise the text must count as exactly one
+    element of a list, both alone and with another element after it.
+    """
+
+    def list_length(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
+
+    return ~text.rlike(r"\}[ \t\r\n]*+[^ \t\r\n]") | ((list_length("]") == 1) & (list_length(",0]") == 2))
 
 
 def parse_requests(requests: DataFrame, cell_count: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Data-parallel fitting by local steps and weight averaging (McMahan et al., 2017).
 
-Examples are dealt once into shards of bounded size. In every epoch each shard takes Adam steps from the
+Examples are dealt once into shards of bounded size. In every epoch each shard takes optimiser steps from the
 current weights, and a tree of shuffles averages the results. Several runs over the same examples share
 each epoch's job. Shards follow from the examples and the seed alone, so neither the size of the cluster
 nor a lost executor changes the result.
@@ -32,8 +32,8 @@ Measures = dict[str, tuple[float, float]]
 # Takes weights, a mini-batch, a generator and a dict to which it adds the gradients of the mean loss.
 Objective = Callable[[Weights, pa.RecordBatch, np.random.Generator, dict], Measures]
 
-_ADAM_DECAYS = (0.9, 0.999)
-_ADAM_FLOOR = 1e-8
+_MOMENT_DECAYS = (0.5, 0.999)
+_ENERGY_FLOOR = 1e-8
 # Even a small table is fitted in this many shards, if each then still has two mini-batches.
 _MIN_SHARDS = 8
 # No task, and no final fetch, averages more than this many copies of a tensor.
@@ -48,16 +48,18 @@ class Schedule:
     """How long and how fast to fit.
 
     Fitting ends after ``epochs``, or once the last ``patience`` epochs together have lowered the best
-    training loss by less than the share ``min_gain`` of it for each of them.
+    training loss by less than the share ``min_gain`` of it for each of them. The learning rate shrinks by
+    ``rate_decay`` per epoch, and ``rate_factors`` scales it for the tensors whose name contains a key.
     """
 
     epochs: int
     batch_size: int
     learning_rate: float
     rate_decay: float = 1.0
+    rate_factors: Mapping[str, float] = field(default_factory=dict)
     weight_decay: float = 0.0
-    min_gain: float = 0.01
-    patience: int = 2
+    min_gain: float = 0.05
+    patience: int = 1
     shard_batches: int = 512
 
     def is_done(self, history: list[dict[str, float]]) -> bool:
@@ -66,6 +68,10 @@ class Schedule:
             return len(losses) >= self.epochs
         return min(losses) >= (1 - self.min_gain * self.patience) * min(losses[: -self.patience])
 
+    def rate(self, tensor: str, epoch: int) -> float:
+        factor = next((factor for part, factor in self.rate_factors.items() if part in tensor), 1.0)
+        return self.learning_rate * self.rate_decay**epoch * factor
+
     def shard_count(self, row_count: int) -> int:
         batches = math.ceil(row_count / self.batch_size)
         return max(math.ceil(batches / self.shard_batches), min(_MIN_SHARDS, batches // 2), 1)
@@ -86,23 +92,27 @@ def mean_of(values: np.ndarray) -> tuple[float, float]:
 
 
 def _local_steps(run: Run, rows: pa.RecordBatch, shard: int, schedule: Schedule) -> tuple[Weights, dict]:
-    """One pass over a shard. Returns the tensors that moved and the summed measures."""
+    """One pass over a shard. Returns the tensors that moved and the summed measures.
+
+    The steps are Adam's with one second moment per tensor. Within a tensor they stay proportional to the
+    gradient, so what one shard learns about a rare cell survives averaging with shards that never saw it.
+    """
     epoch = len(run.history)
     rng = np.random.default_rng([run.seed, epoch, shard])
-    rate = schedule.learning_rate * schedule.rate_decay**epoch
     weights, measures = dict(run.weights), defaultdict(lambda: np.zeros(2))
-    (fast, slow), momentum, energy = _ADAM_DECAYS, defaultdict(float), defaultdict(float)
+    (fast, slow), momentum, energy = _MOMENT_DECAYS, defaultdict(float), defaultdict(float)
     batches = np.array_split(rng.permutation(rows.num_rows), math.ceil(rows.num_rows / schedule.batch_size))
     for step, batch in enumerate(batches, start=1):
         grads = defaultdict(float)
         for name, measure in run.objective(weights, rows.take(batch), rng, grads).items():
             measures[name] += measure
-        stride = rate * math.sqrt(1 - slow**step) / (1 - fast**step)
+        warm_up = math.sqrt(1 - slow**step) / (1 - fast**step)
         for name, gradient in grads.items():
+            rate = schedule.rate(name, epoch)
             momentum[name] += (1 - fast) * (gradient - momentum[name])
-            energy[name] += (1 - slow) * (gradient * gradient - energy[name])
-            change = stride * momentum[name] / (np.sqrt(energy[name]) + _ADAM_FLOOR)
-            weights[name] = weights[name] * (1 - rate * schedule.weight_decay) - change
+            energy[name] += (1 - slow) * (float(np.vdot(gradient, gradient)) / gradient.size - energy[name])
+            stride = rate * warm_up / (math.sqrt(energy[name]) + _ENERGY_FLOOR)
+            weights[name] = weights[name] * (1 - rate * schedule.weight_decay) - stride * momentum[name]
     return {name: weights[name] for name in momentum}, measures
 
 

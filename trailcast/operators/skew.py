@@ -15,11 +15,19 @@ from trailcast.operators.numbering import number_rows
 from trailcast.session import HEAVY_KEY_ROWS
 from trailcast.workspace import materialize
 
+_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Store a narrow table that a skewed one will be joined with, and broadcast it if it has few enough rows."""
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= _MAX_BROADCAST_ROWS else stored
+
 
 def heavy_keys(sizes: DataFrame, limit: int) -> DataFrame | None:
     """The rows of a table of keys and their sizes (the last column) above ``limit``; None if there are none."""
     heavy = sizes.where(F.col(sizes.columns[-1]) > limit)
-    return None if heavy.isEmpty() else materialize(heavy)
+    return None if heavy.isEmpty() else as_lookup(heavy)
 
 
 def _split_heavy(df: DataFrame, key: str, sizes: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
@@ -62,6 +70,6 @@ def number_within(
     if heavy is None:
         return numbered
     overall = number_rows(heavy, [key, *order], name).rows
-    firsts = materialize(overall.groupBy(key).agg(F.min(name).alias("_first")))
+    firsts = as_lookup(overall.groupBy(key).agg(F.min(name).alias("_first")))
     shifted = overall.join(firsts, key).withColumn(name, F.col(name) - F.col("_first"))
     return numbered.unionByName(shifted.drop("_first"))

@@ -29,14 +29,14 @@ def log_loss(logit: ColumnOrName, label: ColumnOrName) -> Column:
     return F.greatest(logit, F.lit(0.0)) - logit * as_column(label) + F.log1p(F.exp(-F.abs(logit)))
 
 
-def bin_by_edges(value: ColumnOrName, edges: Sequence[float]) -> Column:
-    """How many of the ascending ``edges`` lie strictly below ``value``, found by binary search."""
-    value = as_column(value)
+def edges_below(value: str, edges: Sequence[float]) -> str:
+    """SQL for how many of the ascending, finite ``edges`` lie strictly below ``value``, by binary search."""
 
-    def search(low: int, high: int) -> Column:
+    def search(low: int, high: int) -> str:
         if low == high:
-            return F.lit(low)
+            return str(low)
         middle = (low + high) // 2
-        return F.when(value > edges[middle], search(middle + 1, high)).otherwise(search(low, middle))
+        edge = f"{edges[middle]}{'D' if isinstance(edges[middle], float) else ''}"
+        return f"if({value} > {edge}, {search(middle + 1, high)}, {search(low, middle)})"
 
     return search(0, len(edges))

@@ -1,6 +1,7 @@
 """Ranks and per-row measures of score lists.
 
 A list holds one score per cell, cell 0 first. Cells rank by score descending, ties to the smaller cell.
+Spark interprets higher-order functions element by element, so work on every score runs on Arrow batches.
 """
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from trailcast.functions import ColumnOrName, as_column
 from trailcast.functions.numbers import is_finite
 from trailcast.functions.vectors import to_lists, to_matrix
+from trailcast.models.layers import softmax_loss
 
 # Each metric's gain, as SQL, for a true cell at ``true_rank``. Beyond the cut-off the gain is 0.
 METRICS = {"hits": "1D", "map": "1D / true_rank", "ndcg": "1D / log2(true_rank + 1)"}
@@ -21,12 +23,21 @@ def all_finite(scores: ColumnOrName) -> Column:
     return is_finite(F.array_max(scores)) & is_finite(F.array_min(scores))
 
 
+def ranks_of(scores: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """The 1-based rank of one cell per row of a score matrix: one more than the number of cells ahead of it."""
+    own = np.take_along_axis(scores, cells[:, None], axis=1)
+    is_ahead = (scores > own) | ((scores == own) & (np.arange(scores.shape[1]) < cells[:, None]))
+    return is_ahead.sum(axis=1, dtype=np.int32) + 1
+
+
 def rank_of(scores: ColumnOrName, cell: ColumnOrName) -> Column:
-    """The 1-based rank of ``cell``: one more than the number of cells ahead of it, so nothing is sorted."""
-    cell = as_column(cell)
-    own = F.get(scores, cell)
-    ahead = F.filter(scores, lambda score, other: F.when(other < cell, score >= own).otherwise(score > own))
-    return F.size(ahead) + 1
+    """The rank of a cell in a list of finite scores."""
+
+    @F.arrow_udf("int")
+    def rank(lists: pa.Array, cells: pa.Array) -> pa.Array:
+        return pa.array(ranks_of(to_matrix(lists), cells.to_numpy()))
+
+    return rank(scores, cell)
 
 
 def best_cell(scores: ColumnOrName) -> Column:
@@ -56,15 +67,11 @@ def top_cells(scores: ColumnOrName, count: int) -> Column:
 def cross_entropy(scores: ColumnOrName, cell: ColumnOrName) -> Column:
     """The softmax loss of ``cell``. Scores are taken relative to the highest, so huge ones stay finite."""
 
-    def running(top: Column, total: Column) -> Column:
-        return F.struct(top.alias("top"), total.alias("total"))
+    @F.arrow_udf("double")
+    def loss(lists: pa.Array, cells: pa.Array) -> pa.Array:
+        return pa.array(softmax_loss(to_matrix(lists, np.float64), cells.to_numpy())[0])
 
-    return F.aggregate(
-        scores,
-        running(F.array_max(scores).cast("double"), F.lit(0.0)),
-        lambda so_far, score: running(so_far.top, so_far.total + F.exp(score - so_far.top)),
-        lambda result: (result.top - F.get(scores, as_column(cell))) + F.log(result.total),
-    )
+    return loss(scores, cell)
 
 
 def hit_ranks(ranked: ColumnOrName, relevant: ColumnOrName) -> Column:

@@ -13,7 +13,8 @@ _SECONDS_PER_DAY = 86_400
 def unix_time(text: ColumnOrName) -> Column:
     """The seconds of a real time written exactly like ``2021-03-01T08:15:00Z``, else null."""
     text = as_column(text)
-    return F.when(text.rlike(_UTC_TIME), F.unix_seconds(text.try_cast("timestamp_ltz")))
+    since_epoch = F.substring(text, 1, 19).try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.when(text.rlike(_UTC_TIME), since_epoch.cast("bigint"))
 
 
 def utc_date(seconds: ColumnOrName) -> Column:

@@ -45,5 +45,11 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def noise_vector(width: int, draws: Draws, *keys: ColumnOrName) -> Column:
-    """``width`` independent uniform values from 0 up to 1."""
-    return F.transform(F.sequence(F.lit(1), F.lit(width)), lambda dimension: draws.uniform(*keys, dimension))
+    """``width`` independent single-precision values, uniform from 0 up to 1."""
+
+    @F.arrow_udf("array<float>")
+    def noise(seeds: pa.Array) -> pa.Array:
+        generators = map(np.random.default_rng, seeds.to_numpy().view(np.uint64))
+        return to_lists(np.stack([rng.random(width, np.float32) for rng in generators]))
+
+    return noise(draws.bits(*keys))

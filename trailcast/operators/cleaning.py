@@ -23,7 +23,7 @@ def normalize_columns(
     return (renamed if keep is None else renamed.select(*keep)).drop(*drop)
 
 
-def with_parsed(df: DataFrame, **columns: Column) -> DataFrame:
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute and will be filtered on.
 
     Catalyst copies a plain column's expression into every predicate that it pushes down. These come out
@@ -51,7 +51,7 @@ def incomplete_rows(df: DataFrame) -> DataFrame:
 
 def timed_checkins(checkins: DataFrame) -> DataFrame:
     """The check-ins with a readable time, which is added as ``unix_time``."""
-    return with_parsed(checkins, unix_time=unix_time("checkin_time")).where(F.col("unix_time").isNotNull())
+    return with_computed(checkins, unix_time=unix_time("checkin_time")).where(F.col("unix_time").isNotNull())
 
 
 def complete_checkins(checkins: DataFrame) -> DataFrame:

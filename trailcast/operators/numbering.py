@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trailcast.functions import ColumnOrName
 from trailcast.functions.arrays import array_literal
+from trailcast.functions.numbers import edges_below
 from trailcast.workspace import materialize
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -82,8 +83,8 @@ class RunningTotal:
         """The rows that cover the given offsets, with their ``start``. Other ranges are not even sorted."""
         ranges = {bisect_right(self._starts, offset) - 1 for offset in offsets}
         rows = self._with_start(self._ranged.where(F.col("_range").isin(*ranges)))
-        start, wanted = F.col("start"), array_literal(offsets, "bigint")
-        return rows.where(F.exists(wanted, lambda offset: (start <= offset) & (offset < start + self._weight)))
+        before_start, before_end = (edges_below(bound, sorted(offsets)) for bound in ("start", "_end"))
+        return rows.withColumn("_end", F.col("start") + self._weight).where(f"{before_start} < {before_end}").drop("_end")
 
     def _with_start(self, ranged: DataFrame) -> DataFrame:
         so_far = Window.partitionBy("_range").orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from trailcast.functions import ColumnOrName, as_column
 from trailcast.functions.arrays import array_literal
-from trailcast.functions.ranking import best_first
+from trailcast.functions.ranking import best_first, ranks_of
 from trailcast.functions.vectors import to_lists, to_matrix
 from trailcast.models.layers import Weights
 from trailcast.models.next_cell import encode, head_scores, normalized_state, probe_scores
 from trailcast.operators.examples import SPLITS
 from trailcast.operators.normalization import column_moments, standardized
-from trailcast.workspace import materialize, spread
+from trailcast.workspace import checkpoint, spread
 
 TOP_CELLS = 10
 
@@ -49,7 +49,7 @@ def encode_splits(examples: DataFrame, model: Weights, encoder: str, normalized:
 
 def node_features(examples: DataFrame, model: Weights) -> DataFrame:
     """Replace both inputs by ``<split>_features``: their ``rec`` states, standardised over all rows of that split."""
-    states = materialize(encode_splits(examples, model, "rec"))
+    states = checkpoint(encode_splits(examples, model, "rec"))
     moments = column_moments(states, [f"{split}_vec" for split in SPLITS])
     features = {f"{split}_features": standardized(f"{split}_vec", moments[f"{split}_vec"]) for split in SPLITS}
     return states.withColumns(features).drop(*moments)
@@ -57,11 +57,9 @@ def node_features(examples: DataFrame, model: Weights) -> DataFrame:
 
 def _ranking(score: Callable[..., np.ndarray], inputs: list, true_cell: ColumnOrName | None, count: int) -> Column:
     def rank(labels: pa.Array, *arrays: pa.Array) -> pa.Array:
-        scores, labels = score(*arrays), labels.to_numpy()[:, None]
-        own = np.take_along_axis(scores, labels, axis=1)
-        ahead = np.where(np.arange(scores.shape[1]) < labels, scores >= own, scores > own)
+        scores = score(*arrays)
         top = best_first(scores, count)
-        fields = ahead.sum(axis=1, dtype=np.int32) + 1, to_lists(top), to_lists(np.take_along_axis(scores, top, 1))
+        fields = ranks_of(scores, labels.to_numpy()), to_lists(top), to_lists(np.take_along_axis(scores, top, 1))
         return pa.StructArray.from_arrays(fields, ["true_rank", "top_cells", "top_scores"])
 
     @F.arrow_udf(_RANKING)

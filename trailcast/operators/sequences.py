@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailcast.functions import ColumnOrName, as_column
 from trailcast.functions.arrays import array_literal, pad_left
-from trailcast.functions.numbers import bin_by_edges
+from trailcast.functions.numbers import edges_below
 from trailcast.functions.times import time_bin
 from trailcast.operators.grid import MAX_BINS
 from trailcast.operators.profiling import value_range
@@ -19,17 +19,25 @@ MAX_EVENTS = 100
 TIME_BINS = 11
 
 _SECONDS_PER_HOUR = 3_600
+_CELL_BITS = (MAX_BINS**2 - 1).bit_length()
+_CELL_LIMIT = 2**_CELL_BITS
 
 
-def as_lists(events: str = "events") -> list[Column]:
-    """``cells`` and ``times`` from a list of ``(unix_time, cell)`` structs."""
-    return [F.col(f"{events}.cell").alias("cells"), F.col(f"{events}.unix_time").alias("times")]
+def pack_event(time: ColumnOrName = "unix_time", cell: ColumnOrName = "cell") -> Column:
+    """An event as one integer that orders by time, then cell. Spark sorts these many times faster than structs."""
+    return as_column(time) * _CELL_LIMIT + as_column(cell)
+
+
+def unpack_events(events: ColumnOrName = "events") -> list[Column]:
+    """``cells`` and ``times`` from a list of packed events."""
+    cells = F.transform(events, lambda event: F.pmod(event, F.lit(_CELL_LIMIT)).cast("int"))
+    times = F.transform(events, lambda event: F.shiftright(event, _CELL_BITS))
+    return [cells.alias("cells"), times.alias("times")]
 
 
 def build_sequences(events: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """List all events of each user by ``unix_time``, then ``cell``. ``sizes`` may give the events per user."""
-    collected = collect_sorted(events, "user_id", F.struct("unix_time", "cell"), "events", sizes)
-    return collected.select("user_id", *as_lists())
+    return collect_sorted(events, "user_id", pack_event(), "events", sizes).select("user_id", *unpack_events())
 
 
 def earliest_events(events: DataFrame, count: int) -> DataFrame:
@@ -37,10 +45,11 @@ def earliest_events(events: DataFrame, count: int) -> DataFrame:
 
     Spark applies the cut before the shuffle too, so a busy user sends ``count`` rows per input partition.
     """
-    event_no = F.row_number().over(Window.partitionBy("user_id").orderBy("unix_time", "cell"))
-    earliest = events.withColumn("event_no", event_no).where(F.col("event_no") <= count)
-    in_order = F.sort_array(F.collect_list(F.struct("unix_time", "cell")))
-    return earliest.groupBy("user_id").agg(in_order.alias("events")).select("user_id", *as_lists())
+    packed = events.select("user_id", pack_event().alias("event"))
+    event_no = F.row_number().over(Window.partitionBy("user_id").orderBy("event"))
+    earliest = packed.withColumn("event_no", event_no).where(F.col("event_no") <= count)
+    lists = earliest.groupBy("user_id").agg(F.sort_array(F.collect_list("event")).alias("events"))
+    return lists.select("user_id", *unpack_events())
 
 
 def with_min_length(sequences: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
@@ -70,12 +79,8 @@ def explode_events(sequences: DataFrame) -> DataFrame:
 
 def gap_bins(cut_hours: Sequence[float]) -> Column:
     """For each of a row's ``times``, how many cut points lie strictly below the hours since the one before."""
-
-    def hours_since_previous(time: Column, index: Column) -> Column:
-        return (time - F.get("times", F.greatest(index - 1, F.lit(0)))) / _SECONDS_PER_HOUR
-
-    gaps = F.transform("times", hours_since_previous)
-    return F.transform(gaps, lambda gap: bin_by_edges(gap, sorted(cut_hours)))
+    gaps = f"transform(times, (time, index) -> (time - times[greatest(index - 1, 0)]) / {_SECONDS_PER_HOUR})"
+    return F.expr(f"transform({gaps}, gap -> {edges_below('gap', sorted(cut_hours))})")
 
 
 def snapshots(
@@ -104,9 +109,9 @@ class Vocabulary:
 
     def __init__(self, sequences: DataFrame):
         distinct = sequences.select(F.explode(F.array_distinct("cells"))).distinct()
-        self.cells = sorted(cell for (cell,) in distinct.take(MAX_BINS**2 + 1))
-        if self.cells and not 0 <= self.cells[0] <= self.cells[-1] < MAX_BINS**2:
-            raise ValueError(f"Cells must be numbers from 0 to {MAX_BINS**2 - 1}.")
+        self.cells = sorted(cell for (cell,) in distinct.take(_CELL_LIMIT + 1))
+        if self.cells and not 0 <= self.cells[0] <= self.cells[-1] < _CELL_LIMIT:
+            raise ValueError(f"Cells must be numbers from 0 to {_CELL_LIMIT - 1}.")
         self._spark = sequences.sparkSession
 
     def __len__(self) -> int:

@@ -51,10 +51,9 @@ def collect_sorted(
     if heavy is None:
         return lists
     # Equal values would share a range however many they are, so they travel as one counted row.
-    counted = heavy.groupBy(key, name).agg(F.count("*").cast("int").alias("copies"))
+    counted = materialize(heavy.groupBy(key, name).agg(F.count("*").cast("int").alias("copies")))
     ranged = counted.repartitionByRange(key, name).withColumn("_range", F.spark_partition_id())
-    ascending = F.sort_array(F.collect_list(F.struct(name, "copies")))
-    piece = F.flatten(F.transform(ascending, lambda entry: F.array_repeat(entry[name], entry.copies)))
+    piece = F.sort_array(F.flatten(F.collect_list(F.array_repeat(name, "copies"))))
     pieces = ranged.groupBy(key, "_range").agg(piece.alias(name))
     joined_up = F.flatten(F.sort_array(F.collect_list(F.struct("_range", name)))[name])
     return lists.unionByName(pieces.groupBy(key).agg(joined_up.alias(name)))

@@ -17,7 +17,7 @@ from trailcast.operators.scoring import pair_scores
 from trailcast.plans.graph import read_friend_graph
 from trailcast.sources.tables import read_table
 from trailcast.sources.weights import load_saved_model
-from trailcast.workspace import materialize, spread
+from trailcast.workspace import checkpoint, materialize, spread
 
 __all__ = [
     "encode_graph_by_mean",
@@ -60,7 +60,7 @@ def infomax_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, kinds = _train_vectors(spark, data_dir), ("real", "corrupt")
     inputs = remap_ids(next_users(vectors), vectors, corrupt="next_user", real="user_id")
     graph = BlockedGraph(read_friend_graph(spark, data_dir, vectors))
-    outputs = materialize(graph.encode(inputs, dict.fromkeys(kinds, scoring_layers(model, "gat"))))
+    outputs = checkpoint(graph.encode(inputs, dict.fromkeys(kinds, scoring_layers(model, "gat"))))
 
     direction = model["infomax.w"] @ layers.sigmoid(column_moments(outputs, ["real"])["real"].mean)
     logits = [map_vectors(kind, lambda matrix: matrix @ direction[:, None])[0] for kind in kinds]

@@ -9,6 +9,7 @@ from trailcast.operators.examples import SHORT_HISTORY, leave_last_out
 from trailcast.operators.sampling import assign_batches, exact_share, is_training_user
 from trailcast.operators.sequences import with_min_length
 from trailcast.sources.tables import read_table
+from trailcast.workspace import spread
 
 __all__ = [
     "split_users",
@@ -25,7 +26,7 @@ _MIN_AUGMENTED_EVENTS = 3
 
 def _augmentable(spark: SparkSession, data_dir: str) -> DataFrame:
     sequences = with_min_length(read_table(spark, data_dir, "user_sequences"), _MIN_AUGMENTED_EVENTS)
-    return sequences.withColumn("event_count", F.size("cells"))
+    return spread(sequences, "user_id").withColumn("event_count", F.size("cells"))
 
 
 def split_users(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -51,7 +52,7 @@ def shuffle_into_batches(
 def delete_random_events(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Corrupt examples for robustness tests by deleting 0, 5, 10 and 15 random events from their inputs."""
     examples = leave_last_out(read_table(spark, data_dir, "user_sequences"), SHORT_HISTORY)
-    thinned = delete_events(examples, DROP_COUNTS, seed).withColumn("seq_len", F.size("kept_positions"))
+    thinned = delete_events(spread(examples, "user_id"), DROP_COUNTS, seed).withColumn("seq_len", F.size("kept_positions"))
     return thinned.select("user_id", "drop_count", "seq_len", "kept_positions", *examples.columns[1:])
 
 

@@ -3,23 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailcast.functions.numbers import int_div
 from trailcast.functions.times import utc_month
 from trailcast.operators.cleaning import complete_checkins
-from trailcast.operators.grid import Grid, cell_key, fit_edges, visited_places
+from trailcast.operators.grid import MAX_BINS, Grid, cell_key, fit_edges, visited_places
+from trailcast.operators.sequences import pack_event, unpack_events
 from trailcast.operators.skew import collect_sorted
 from trailcast.sources.keyed_table import KeyedTable
 from trailcast.sources.tables import read_table
-from trailcast.workspace import materialize, output_folder
+from trailcast.workspace import materialize, output_folder, spread
 
 __all__ = ["merge_checkins_into_sequences", "upsert_user_vectors"]
 
 _FIRST_LOAD = "initial"
-_SEQUENCE_SCHEMA = "user_id bigint, events array<struct<unix_time: bigint, latitude_bin: int, longitude_bin: int>>"
+_SEQUENCE_SCHEMA = "user_id bigint, events array<bigint>"
 _VECTOR_SCHEMA = "user_id bigint, vec array<float>, view_id bigint, change_kind string"
 
 
 class SequenceStore:
-    """Every user's events under a grid that was frozen when the store was started."""
+    """Every user's events under a grid that was frozen when the store was started.
+
+    A later check-in may fall where no early one did, so events are packed with their two bins, not a cell number.
+    """
 
     def __init__(self, table: KeyedTable, grid: Grid):
         self.table, self.grid = table, grid
@@ -45,11 +50,13 @@ class SequenceStore:
         self.table.upsert(both.select("user_id", events.alias("events")), label)
 
     def read(self) -> DataFrame:
-        keys = F.transform("events", lambda event: cell_key(event.latitude_bin, event.longitude_bin))
-        return self.table.read().select("user_id", F.col("events.unix_time").alias("times"), keys.alias("cell_keys"))
+        """Each ``user_id`` with its ``times`` and ``cell_keys``."""
+        keys = F.transform("cells", lambda bins: cell_key(int_div(bins, MAX_BINS), bins % MAX_BINS))
+        unpacked = self.table.read().select("user_id", *unpack_events())
+        return unpacked.select("user_id", "times", keys.alias("cell_keys"))
 
     def _listed(self, checkins: DataFrame) -> DataFrame:
-        event = F.struct("unix_time", "latitude_bin", "longitude_bin")
+        event = pack_event("unix_time", F.col("latitude_bin") * MAX_BINS + F.col("longitude_bin"))
         return collect_sorted(self.grid.with_bins(checkins), "user_id", event, "events")
 
 
@@ -84,7 +91,7 @@ def upsert_user_vectors(spark: SparkSession, data_dir: str, output_dir: str | No
     store = vector_store(spark, output_folder(spark, output_dir, "vector-store"))
     vectors = read_table(spark, data_dir, "user_vectors")
     first_rows = vectors.selectExpr("user_id", "train_vec AS vec", "bigint(NULL) AS view_id", "'kept' AS change_kind")
-    store.upsert(first_rows, _FIRST_LOAD)
+    store.upsert(spread(first_rows, "user_id"), _FIRST_LOAD)
 
     views = read_table(spark, data_dir, "view_vectors")
     (last_epoch,) = views.agg(F.max("epoch_no")).first()

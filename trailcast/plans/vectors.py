@@ -84,7 +84,7 @@ def fuse_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def noise_user_vectors(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw uniform noise in the shape of ``user_vectors``: the control for any job that reads stored vectors."""
     vectors = [
-        noise_vector(WIDTH, Draws(f"{split} noise", seed), "user_id").cast("array<float>").alias(f"{split}_vec")
+        noise_vector(WIDTH, Draws(f"{split} noise", seed), "user_id").alias(f"{split}_vec")
         for split in SPLITS
     ]
     return spread(read_table(spark, data_dir, "user_sequences").select("user_id")).select("user_id", *vectors)
@@ -98,7 +98,7 @@ def normalize_user_vectors(spark: SparkSession, data_dir: str, output_dir: str |
     statistics = {"vectors.mean": moments.mean, "vectors.var": moments.variance}
     save_model(spark, statistics, f"{output_folder(spark, output_dir, 'normalization')}/statistics")
     scaling = moments, model["rec.scale"], model["rec.shift"]
-    return spread(vectors).select(
+    return spread(vectors, "user_id").select(
         "user_id", *[standardized(f"{split}_vec", *scaling).alias(f"{split}_norm") for split in SPLITS]
     )
 
@@ -115,7 +115,7 @@ def label_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all cells from each user's stored test vector with the saved linear head, and keep the ten best."""
-    vectors = spread(read_table(spark, data_dir, "user_vectors").select("user_id", "test_vec"))
+    vectors = spread(read_table(spark, data_dir, "user_vectors").select("user_id", "test_vec"), "user_id")
     ranked = vectors.withColumn("ranking", vector_ranking(load_saved_model(spark, data_dir, "probe"), "test_vec"))
     best = ranked.select("user_id", F.posexplode(F.arrays_zip("ranking.top_cells", "ranking.top_scores")))
     return best.selectExpr("user_id", "pos + 1 AS rank_no", "col.top_cells AS cell", "col.top_scores AS score")

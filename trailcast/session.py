@@ -9,6 +9,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -32,7 +33,7 @@ HEAVY_KEY_ROWS = Setting("spark.trailcast.heavyKeyRows", 200_000)
 # How many friendships one task holds while it applies a graph layer.
 BLOCK_ARCS = Setting("spark.trailcast.blockArcs", 32_768)
 # Component search contracts the graph until no more than this many edges remain.
-CONTRACTED_EDGES = Setting("spark.trailcast.contractedEdges", 200_000)
+CONTRACTED_EDGES = Setting("spark.trailcast.contractedEdges", 100_000)
 # A batch of more views than this is compared tile by tile.
 TILE_VIEWS = Setting("spark.trailcast.tileViews", 256)
 

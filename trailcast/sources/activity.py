@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcast.functions.arrays import is_null_free
-from trailcast.operators.cleaning import normalize_columns, with_parsed
+from trailcast.operators.cleaning import normalize_columns, with_computed
 from trailcast.sources.delimited import read_csv_text, write_csv
 
 _FLAT_LIST = r"\A[ \t\r\n]*\[[^\[\]]*\][ \t\r\n]*\z"
@@ -59,7 +59,7 @@ def read_activity_csv(
 
 def parse_activity_rows(rows: DataFrame) -> DataFrame:
     """Turn the two text lists into ``cells`` and ``times``, leaving out rows that are not well formed."""
-    parsed = with_parsed(rows, cells=_integer_list("location_id_bin"), times=_integer_list("checkin_time"))
+    parsed = with_computed(rows, cells=_integer_list("location_id_bin"), times=_integer_list("checkin_time"))
     return _well_formed(parsed).drop("location_id_bin", "checkin_time")
 
 
@@ -80,7 +80,7 @@ def parse_activity_lines(lines: DataFrame) -> DataFrame:
     def numbers(pattern: str) -> Column:
         return F.regexp_extract_all("line_text", F.lit(pattern)).try_cast("array<bigint>")
 
-    parsed = with_parsed(
+    parsed = with_computed(
         lines.where(F.col("line_text").rlike(_ACTIVITY_LINE)),
         user_id=F.regexp_extract("line_text", r"(\d+)", 1).try_cast("bigint"),
         cells=numbers(r"\s(\d+):\d+"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcast.sources import files
+from trailcast.workspace import materialize
 
 _MARKER = re.compile(r"/version=(\d+)/_applied-(snapshot|changes)-([^/]+)\Z")
 
@@ -47,7 +48,8 @@ class KeyedTable:
             return
         compact = not self.append_only and len(self._live(versions)) > self.max_changes
         if compact:
-            rows = self._overlay(self.read(), rows)
+            changes = materialize(rows)
+            rows = self._overlay(self.read(), changes, changes)
         folder = self._folder(versions[-1].number + 1 if versions else 0)
         rows.write.parquet(folder, mode="overwrite")
         kind = "snapshot" if compact or not versions else "changes"
@@ -64,13 +66,13 @@ class KeyedTable:
         changes = reader.parquet(*[self._folder(version.number) for version in live[1:]])
         if self.append_only:
             return snapshot.unionByName(changes.drop("version"))
-        if len(live) > 2:
-            newest = F.max_by(F.struct(*snapshot.columns), "version").alias("newest")
-            changes = changes.groupBy(*self.key).agg(newest).select("newest.*")
-        return self._overlay(snapshot, changes)
+        if len(live) == 2:
+            return self._overlay(snapshot, changes, changes)
+        newest = changes.groupBy(*self.key).agg(F.max("version").alias("version"))
+        return self._overlay(snapshot, changes.join(newest, newest.columns, "left_semi"), newest)
 
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = stored.join(changes, list(self.key), "left_anti")
+    def _overlay(self, stored: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
+        untouched = stored.join(changed_keys, list(self.key), "left_anti")
         return changes.select(*stored.columns).unionByName(untouched)
 
     def _folder(self, number: int) -> str:

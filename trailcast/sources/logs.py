@@ -6,8 +6,10 @@ The parsers take one row per file (``log_path``, ``study``, ``log_text``) and ne
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailcast.functions import ColumnOrName
 from trailcast.functions.numbers import is_finite
 from trailcast.functions.ranking import METRICS
+from trailcast.operators.cleaning import with_computed
 from trailcast.sources import files
 
 # Try number i is run with the seed 10 * i.
@@ -42,24 +44,29 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _entries(text: Column) -> Column:
-    """The ``metric@k: number`` entries of a text, in order."""
+def _entry_texts(text: ColumnOrName) -> Column:
+    return F.regexp_extract_all(text, F.lit(_ENTRY))
+
+
+def _entry_fields(entry: Column) -> Column:
+    """The parts of a ``metric@k: number`` text."""
+    cutoff = F.substring_index(F.substring_index(entry, ":", 1), "@", -1)
+    return F.struct(
+        F.substring_index(entry, "@", 1).alias("metric"),
+        cutoff.try_cast("int").alias("k"),
+        F.substring_index(entry, " ", -1).try_cast("double").alias("metric_value"),
+    )
 
-    def fields(entry: Column) -> Column:
-        cutoff = F.substring_index(F.substring_index(entry, ":", 1), "@", -1)
-        return F.struct(
-            F.substring_index(entry, "@", 1).alias("metric"),
-            cutoff.try_cast("int").alias("k"),
-            F.substring_index(entry, " ", -1).try_cast("double").alias("metric_value"),
-        )
 
-    entries = F.transform(F.regexp_extract_all(text, F.lit(_ENTRY)), fields)
-    return F.filter(entries, lambda entry: entry.k.isNotNull() & is_finite(entry.metric_value))
+def _is_in_range(entry: Column) -> Column:
+    return entry.k.isNotNull() & is_finite(entry.metric_value)
 
 
 def metric_values(logs: DataFrame) -> DataFrame:
     """One row per entry: ``log_path``, ``study``, ``metric``, ``k`` and ``metric_value``."""
-    return logs.select("log_path", "study", F.inline(_entries(F.col("log_text"))))
+    texts = logs.select("log_path", "study", F.explode(_entry_texts("log_text")).alias("text"))
+    entries = with_computed(texts, entry=_entry_fields(F.col("text")))
+    return entries.where(_is_in_range(F.col("entry"))).select("log_path", "study", "entry.*")
 
 
 def metric_entries(logs: DataFrame) -> DataFrame:
@@ -69,7 +76,7 @@ def metric_entries(logs: DataFrame) -> DataFrame:
         return F.struct(
             F.regexp_extract(block, rf"\A{_HEADER}", 1).try_cast("int").alias("try_no"),
             F.regexp_extract(block, rf"\A{_HEADER}", 2).try_cast("bigint").alias("run_seed"),
-            _entries(block).alias("entries"),
+            F.filter(F.transform(_entry_texts(block), _entry_fields), _is_in_range).alias("entries"),
         )
 
     def under_header(block: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcast.functions.arrays import first_n, is_null_free
-from trailcast.operators.cleaning import with_parsed
+from trailcast.operators.cleaning import with_computed
 
 REQUEST_SCHEMA = "user bigint, items array<int>, timestamps array<bigint>, seq_len int"
 RESPONSE_SCHEMA = "user bigint, recommendations array<struct<latitude: double, longitude: double>>"
@@ -48,7 +48,7 @@ def parse_requests(requests: DataFrame, cell_count: int) -> DataFrame:
         & is_null_free(items)
         & is_null_free(request.timestamps)
     )
-    parsed = with_parsed(requests, request=F.when(_is_one_value(F.col("body")), body))
+    parsed = with_computed(requests, request=F.when(_is_one_value(F.col("body")), body))
     fields = {"user_id": F.when(valid, request.user), "cells": F.when(valid, first_n(items, request.seq_len))}
     return parsed.withColumns(fields).drop("body", "request")
 

@@ -7,7 +7,7 @@ from trailcast.functions.arrays import first_n
 from trailcast.functions.times import utc_date
 from trailcast.operators.cleaning import complete_checkins, timed_checkins
 from trailcast.operators.grid import Grid
-from trailcast.operators.sequences import MAX_EVENTS, earliest_events
+from trailcast.operators.sequences import MAX_EVENTS, earliest_events, pack_event, unpack_events
 from trailcast.sources.keyed_table import KeyedTable
 from trailcast.streaming.live_table import LiveTable
 
@@ -38,11 +38,13 @@ def live_histories(checkins: DataFrame, grid: Grid, path: str, max_events: int =
 
     def merged(events: DataFrame) -> DataFrame:
         arrived = earliest_events(events, max_events).join(events.groupBy("user_id").count(), "user_id")
-        stored = table.read().select("user_id", "event_count", F.arrays_zip("times", "cells").alias("stored"))
-        in_order = F.sort_array(F.concat(F.coalesce("stored", F.array()), F.arrays_zip("times", "cells")))
-        both = arrived.join(stored, "user_id", "left").withColumns(
-            {"event_count": F.col("count") + F.zeroifnull("event_count"), "earliest": first_n(in_order, max_events)}
+        packed = F.zip_with("times", "cells", pack_event)
+        stored = table.read().select("user_id", "event_count", packed.alias("stored"))
+        both = arrived.join(stored, "user_id", "left").select(
+            "user_id",
+            (F.col("count") + F.zeroifnull("event_count")).alias("event_count"),
+            first_n(F.sort_array(F.concat(F.coalesce("stored", F.array()), packed)), max_events).alias("events"),
         )
-        return both.select("user_id", "event_count", "earliest.cells", "earliest.times")
+        return both.select("user_id", "event_count", *unpack_events())
 
     return LiveTable(grid.with_cells(complete_checkins(checkins)).select("user_id", "unix_time", "cell"), table, merged)

@@ -54,10 +54,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of ``df`` ahead of costly per-row work.
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for tables of dense vectors, which Parquet encodes slowly and cannot compress."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return df.checkpoint()
 
-    Input that already comes in at least one file per core is left alone, so large tables pay no shuffle.
+
+def spread(df: DataFrame, *unique_key: str) -> DataFrame:
+    """Give every core a share of ``df`` ahead of costly per-row work. Naming a key spares a local sort.
+
+    Only input that comes in fewer files than there are cores is dealt out, so large tables pay no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.isStreaming or len(df.inputFiles()) >= cores else df.repartition(cores)
+    is_narrow = not df.isStreaming and 0 < len(df.inputFiles()) < cores
+    return df.repartition(cores, *unique_key) if is_narrow else df

@@ -89,7 +89,7 @@ def _views(rng: np.random.Generator) -> list[tuple]:
 
 def _scores(rng: np.random.Generator) -> list[tuple]:
     rows = [
-        (experiment, try_no, epoch_no, n // 5, USERS[n % 9], int(rng.integers(225)), rng.normal(size=225).round(0).tolist())
+        (experiment, try_no, epoch_no, n // 5, USERS[n % 9], int(rng.integers(225)), rng.normal(size=225).round())
         for experiment in ("b", "a/1 é", "B")
         for try_no, epoch_no in ((0, 0), (0, 2), (10, 1), (2, 0))
         for n in range(12)
@@ -126,9 +126,9 @@ def tables() -> dict[str, list[tuple]]:
     vectors[4], vectors[6], vectors[:, :, 17] = 0, vectors[5], 0.1
     lists = ["[1, 2]", " [ 1 ,2,\t3 ] ", f"[-1, {BIGGEST}]", f"[1, {2**63}]", "[1]", "[]", "", None, "[1, 2", "1, 2"]
     lists += ["[1, null]", "[1, nan]", "[1, 2.0]", '[1, "2"]', "[1, 2] x", "[1, 2,]", "[01, 2]", "[[1], [2]]"]
-    lines = ["5: 1:10 0:20 3:30 ", "\t 5:\t1:10  02:20\x0b3:30 4:40\r", "5: 1:10 2:20", "5:1:10 2:20 3:30 4:40", "", None]
+    lines = ["5: 1:10 0:20 3:30 ", "\t 5:\t1:10  02:20\x0b3:30 4:40\r", "5: 1:10 2:20", "5:1:10 2:20 3:30 4:40"]
     lines += ["5: 1:10 2:20 3:", "1:10 2:20 3:30 4:40", "5: 1:10 2:20 -3:30", f"{2**63}: 1:1 2:2 3:3", "5: ١:1 2:2 3:3"]
-    lines += [f"{BIGGEST}:" + " 7:8" * 20_000, "6:" + " 7:8" * 150 + f" 1:{2**63}"]
+    lines += [f"{BIGGEST}:" + " 7:8" * 20_000, "6:" + " 7:8" * 150 + f" 1:{2**63}", "", None]
     return {
         "checkins": _checkins(rng),
         "friendships": _friendships(rng),

@@ -41,8 +41,8 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
 def test_split_tables_from_the_command_line(spark, tmp_path, caplog):
     export = ',Client,LOCATION_ID_BIN,Check-in Time\n0,7,"[5, 6, 7, 8, 9]","[1, 2, 3, 4, 5]"\n1,8,[1],[1]\n'
     (tmp_path / "export.csv").write_text(export)
-    options = {"data-dir": tmp_path, "export-name": "export.csv", "user-column": "client", "time-column": "check-in time"}
-    options |= {"output-dir": tmp_path, "test-targets": tmp_path / "elsewhere", "result": tmp_path / "result"}
+    options = {"data-dir": tmp_path, "export-name": "export.csv", "user-column": "client", "output-dir": tmp_path}
+    options |= {"time-column": "check-in time", "test-targets": tmp_path / "elsewhere", "result": tmp_path / "result"}
     for _ in range(2):
         cli.main(["split_activity_export", *[f"--{name}={value}" for name, value in options.items()]])
     expected = {
@@ -92,4 +92,5 @@ def test_metric_logs_are_read_back_by_the_statistics_jobs(spark, awkward_dir, tm
         if row["experiment"] == "b":
             final[row["try_no"], row["metric"], row["k"]] = row["metric_value"]
     entries = rows_of(statistics.parse_metric_logs(spark, str(tmp_path / "data")).where("log_path LIKE '%=b/%'"))
-    assert {(row["try_no"], row["metric"], row["k"]): row["metric_value"] for row in entries} == pytest.approx(final, abs=1e-6)
+    parsed = {(row["try_no"], row["metric"], row["k"]): row["metric_value"] for row in entries}
+    assert parsed == pytest.approx(final, abs=1e-6)

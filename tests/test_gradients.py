@@ -108,7 +108,8 @@ def test_next_event(rng):
 
 
 def test_transformer_sees_neither_later_events_nor_padding(rng):
-    weights = {name: rng.normal(0, 0.5, tensor.shape) for name, tensor in transformer.new_transformer(rng, CELLS, WIDTH).items()}
+    start = transformer.new_transformer(rng, CELLS, WIDTH)
+    weights = {name: rng.normal(0, 0.5, tensor.shape) for name, tensor in start.items()}
     cells = rng.integers(CELLS, size=60)
     prefixes = pa.array([cells[:length] for length in range(1, 61)])
     assert_allclose(encode(weights, "transformer", prefixes), transformer.outputs(weights, cells[None])[0], atol=1e-10)

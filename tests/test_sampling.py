@@ -39,7 +39,8 @@ def test_each_epoch_is_its_own_permutation(spark, data_dir):
     users = sorted(by_hand.histories(data_dir))
     rows = by_key(sampling.shuffle_into_batches(spark, data_dir), "epoch_no", "user_id")
     assert len(rows) == 20 * len(users) and max(row["slot_no"] for row in rows.values()) == 63
-    orders = [[64 * rows[epoch, user]["batch_no"] + rows[epoch, user]["slot_no"] for user in users] for epoch in range(20)]
+    places = {key: 64 * row["batch_no"] + row["slot_no"] for key, row in rows.items()}
+    orders = [[places[epoch, user] for user in users] for epoch in range(20)]
     assert all(sorted(order) == list(range(len(users))) for order in orders)
     assert np.abs(np.corrcoef([range(len(users)), *orders]) - np.eye(21)).max() < 5 / math.sqrt(len(users))
 
@@ -69,14 +70,16 @@ def test_dropout_loses_one_event_in_a_hundred(spark, data_dir):
     assert rows.keys() == originals.keys()
     for user, row in rows.items():
         assert row["kept_positions"] == sorted(set(row["kept_positions"]))
-        assert all(row[name] == [originals[user][name][n - 1] for n in row["kept_positions"]] for name in ("cells", "times"))
+        for name in ("cells", "times"):
+            assert row[name] == [originals[user][name][n - 1] for n in row["kept_positions"]]
     events = sum(row["event_count"] for row in rows.values())
     dropped = events - sum(len(row["cells"]) for row in rows.values())
     assert 0 < dropped and abs(dropped - events / 100) <= 5 * math.sqrt(0.0099 * events)
 
 
 def test_views_are_slices_of_the_history(spark, data_dir):
-    originals, rows = augmentable(data_dir), by_key(sampling.sample_sequence_views(spark, data_dir), "user_id", "view_no")
+    originals = augmentable(data_dir)
+    rows = by_key(sampling.sample_sequence_views(spark, data_dir), "user_id", "view_no")
     assert rows.keys() == {(user, number) for user in originals for number in (1, 2, 3)}
     for (user, _), row in rows.items():
         start, length = row["start_position"] - 1, len(row["cells"])

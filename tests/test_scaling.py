@@ -1,15 +1,20 @@
 """The plans that matter at scale: hot keys are split, cuts come before shuffles, filters reach the scan."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import final_plan
+from trailcast.operators.graph.links import with_end_vectors
 from trailcast.operators.graph.structure import FriendGraph, edges_among, undirected_edges
 from trailcast.operators.grid import fit_grid, visited_places
 from trailcast.operators.numbering import dense_ids, number_rows, remap_ids
 from trailcast.operators.sequences import earliest_events
+from trailcast.operators.significance import pair_samples
 from trailcast.operators.skew import collect_sorted, number_within
 from trailcast.plans import grid, profiling
+from trailcast.session import HEAVY_KEY_ROWS
 from trailcast.workspace import materialize, shared_folder
 
 ROWS = 60_000
@@ -51,6 +56,21 @@ def test_a_hot_list_is_whole_and_sorted_even_with_copies(skewed):
     assert row["values"] == sorted(row.value for row in values.where("user_id = 0").collect())
 
 
+def test_vectors_are_attached_to_a_hub_by_many_tasks(spark, skewed, configure):
+    configure({HEAVY_KEY_ROWS.key: 1_000, "spark.sql.adaptive.skewJoin.enabled": False})
+    vectors = spark.range(ROWS).selectExpr("id AS user_id", "-id AS vec")
+    joined = with_end_vectors(skewed.toDF("dst_user", "src_user"), vectors)
+    right = joined.where("src_vec = -src_user AND dst_vec = -dst_user")
+    sizes = [row["count"] for row in right.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS - 1 and max(sizes) < ROWS / 5
+
+
+def test_a_study_with_very_many_arms_has_each_pair_once(spark):
+    moments = spark.range(150).selectExpr("0 study", "id arm", "2 n", "0 mean", "0 range", "0 squares")
+    pairs = pair_samples(moments, ["study"], "arm", min_size=2).select("arm_a", "arm_b")
+    assert sorted(pairs.collect()) == list(combinations(range(150), 2))
+
+
 def test_global_numbering_has_no_single_partition(skewed):
     numbered, total = number_rows(skewed, [F.desc("friend_id")], "number")
     assert total == ROWS - 1 and numbered.where(F.col("number") != total - F.col("friend_id")).isEmpty()

@@ -43,7 +43,7 @@ def planted_dir(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("planted"),
         user_sequences=[(user, cells, range(len(cells))) for user, cells in enumerate(histories)],
         friendships=friendships + [(1, 1), (2, None), (3, USERS), *[(4, user) for user in range(0, 540, 5)]],
-        user_vectors=[(user, *(centres[user % COMMUNITIES] + numbers.normal(size=(2, 128)))) for user in range(5, USERS)],
+        user_vectors=[(user, *numbers.normal(centres[user % COMMUNITIES], size=(2, 128))) for user in range(5, USERS)],
         checkins=[
             (user, datetime.fromtimestamp(step, UTC).strftime("%Y-%m-%dT%H:%M:%SZ"), cell // 8, cell % 8, "place")
             for user, cells in enumerate(histories)
@@ -127,7 +127,8 @@ def test_pretrained_vectors_bring_a_community_together(spark, planted_dir, tmp_p
 def test_transformer_vectors_come_from_the_saved_encoder(spark, awkward_dir, tmp_path):
     first = by_key(pretraining.embed_sequences_transformer(spark, awkward_dir, str(tmp_path)), "user_id")
     encoder_path = str(tmp_path / "encoder")
-    assert by_key(pretraining.embed_sequences_transformer(spark, awkward_dir, encoder_path=encoder_path), "user_id") == first
+    again = pretraining.embed_sequences_transformer(spark, awkward_dir, encoder_path=encoder_path)
+    assert by_key(again, "user_id") == first
     encoder = load_model(spark, encoder_path)
     for user, cells in by_hand.histories(awkward_dir).items():
         assert_allclose(first[user]["vec"], encode(encoder, "transformer", pa.array([cells]))[0], atol=1e-10)
@@ -168,7 +169,8 @@ def test_the_whole_flow_resumes_from_its_saved_stages(spark, planted_dir, tmp_pa
 def fitted_weights(examples, epochs: int = 2, batch_size: int = 64, **options) -> np.ndarray:
     task = NextCellTask(validate=True)
     schedule = replace(NEXT_CELL_SCHEDULE, epochs=epochs, batch_size=batch_size)
-    run = fitting.fit(examples, "user_id", {"run": fitting.Run(task.start(60), task.objective)}, schedule, **options)["run"]
+    start = fitting.Run(task.start(60), task.objective)
+    run = fitting.fit(examples, "user_id", {"run": start}, schedule, **options)["run"]
     assert len(run.history) == epochs
     return np.concatenate([run.weights[name].ravel() for name in sorted(run.weights)])
 

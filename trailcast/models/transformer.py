@@ -10,8 +10,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 
-from trailcast.models.layers import WIDTH, Applied, Scatter, Weights, chain, filled, linear, new_matrix
-from trailcast.models.layers import normalize, relu, softmax, uniform
+from trailcast.models.layers import (
+    WIDTH,
+    Applied,
+    Scatter,
+    Weights,
+    chain,
+    filled,
+    linear,
+    new_matrix,
+    normalize,
+    relu,
+    uniform,
+)
 
 LAYERS = 2
 HEADS = 4
@@ -25,7 +36,8 @@ _START_BOUND = 0.03
 
 def new_transformer(rng: np.random.Generator, cell_count: int, width: int = WIDTH) -> Weights:
     weights = {"emb": new_matrix(rng, cell_count, width), "head_b": filled(cell_count)}
-    shapes = {"qkv": (3 * width, width), "mix": (width, width), "up": (INNER_WIDTH, width), "down": (width, INNER_WIDTH)}
+    shapes = {"qkv": (3 * width, width), "mix": (width, width)}
+    shapes |= {"up": (INNER_WIDTH, width), "down": (width, INNER_WIDTH)}
     norms = ["final_"]
     for layer in range(LAYERS):
         norms += [f"attend{layer}_", f"feed{layer}_"]
@@ -52,9 +64,15 @@ def padded_slabs(cells: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray,
 def _attend(length: int, x: np.ndarray) -> Applied:
     query, key, value = x.reshape(len(x) // length, length, 3, HEADS, -1).transpose(2, 0, 3, 1, 4)
     scale = query.shape[-1] ** -0.5
-    behind = np.subtract.outer(*[np.arange(length, dtype=x.dtype)] * 2)
     slopes = 2 ** (-8 * np.arange(1, HEADS + 1, dtype=x.dtype) / HEADS)
-    shares = softmax(query * scale @ key.mT - slopes[:, None, None] * np.where(behind < 0, np.inf, behind))
+    # Under a softmax, a bonus for a late position equals a penalty for distance.
+    shares = query * scale @ key.mT
+    shares += slopes[:, None, None] * np.arange(length, dtype=x.dtype)
+    is_visible = np.tri(length, dtype=bool)
+    shares -= shares.max(axis=-1, keepdims=True, where=is_visible, initial=-np.inf)
+    np.exp(shares, out=shares, where=is_visible)
+    np.copyto(shares, 0, where=~is_visible)
+    shares /= shares.sum(axis=-1, keepdims=True)
 
     def back(gradient, grads):
         gradient = gradient.reshape(len(query), length, HEADS, -1).transpose(0, 2, 1, 3)

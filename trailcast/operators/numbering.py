@@ -4,7 +4,6 @@ Rows are range-partitioned and stored, which pins the ranges. Each range is numb
 total per range is fetched to shift the numbers into place.
 """
 
-from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from trailcast.functions import ColumnOrName
 from trailcast.functions.arrays import array_literal
-from trailcast.functions.numbers import edges_below
 from trailcast.workspace import materialize
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -66,27 +64,9 @@ def next_users(users: DataFrame) -> DataFrame:
     return numbered.join(followers, "dense_id").select("user_id", "next_user")
 
 
-class RunningTotal:
-    """Rows laid end to end in ``order``, each as long as its positive integer ``weight``."""
-
-    def __init__(self, df: DataFrame, order: Sequence[str], weight: str):
-        self._order, self._weight = order, F.col(weight)
-        self._ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-        self._starts = _range_starts(self._ranged, self._weight)
-        self.total = self._starts[-1]
-
-    def rows(self) -> DataFrame:
-        """Every row with its ``start``, the total weight of the rows before it."""
-        return self._with_start(self._ranged)
-
-    def rows_at(self, offsets: Sequence[int]) -> DataFrame:
-        """The rows that cover the given offsets, with their ``start``. Other ranges are not even sorted."""
-        ranges = {bisect_right(self._starts, offset) - 1 for offset in offsets}
-        rows = self._with_start(self._ranged.where(F.col("_range").isin(*ranges)))
-        before_start, before_end = (edges_below(bound, sorted(offsets)) for bound in ("start", "_end"))
-        return rows.withColumn("_end", F.col("start") + self._weight).where(f"{before_start} < {before_end}").drop("_end")
-
-    def _with_start(self, ranged: DataFrame) -> DataFrame:
-        so_far = Window.partitionBy("_range").orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
-        start = _range_start(self._starts) + F.sum(self._weight).over(so_far) - self._weight
-        return ranged.withColumn("start", start).drop("_range")
+def running_starts(df: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
+    """Add ``start``, the total integer ``weight`` of the rows that come before each row in the unique ``order``."""
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    start = _range_start(_range_starts(ranged, F.col(weight))) + F.sum(weight).over(so_far) - F.col(weight)
+    return ranged.withColumn("start", start).drop("_range")

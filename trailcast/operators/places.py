@@ -10,7 +10,7 @@ from trailcast.functions import ColumnOrName, as_column
 from trailcast.functions.arrays import array_literal
 from trailcast.functions.draws import Draws
 from trailcast.functions.numbers import int_div
-from trailcast.operators.numbering import RunningTotal
+from trailcast.operators.numbering import running_starts
 from trailcast.workspace import materialize
 
 RECOMMENDED_PLACES = 10
@@ -47,7 +47,7 @@ class PlaceSampler:
         """Index distinct ``cell``, ``latitude`` and ``longitude`` rows with their ``visit_count``."""
         known = places.where(F.col("cell").between(0, cell_count - 1))
         order = ["cell", "latitude", "longitude"]
-        line = RunningTotal(known.select(*order, "visit_count"), order, "visit_count").rows()
+        line = running_starts(known.select(*order, "visit_count"), order, "visit_count")
         spans = line.withColumn("last", F.col("start") + F.col("visit_count") - 1)
         first_page, last_page = int_div("start", _PAGE_VISITS), int_div("last", _PAGE_VISITS)
         runs = spans.withColumn("run", F.explode(F.sequence(first_page, last_page, F.lit(_PAGE_RUN))))

@@ -82,8 +82,5 @@ def estimate_distinct(df: DataFrame, period: str, columns: Mapping[str, str], ov
     sketches = df.groupBy(period).agg(
         F.count("*").alias("row_count"), *[sketch(source).alias(name) for name, source in columns.items()]
     )
-    both = sketches.withColumn(period, F.explode(F.array(period, F.lit(overall))))
-    return both.groupBy(period).agg(
-        F.sum("row_count").alias("row_count"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in columns],
-    )
+    merged = sketches.agg(F.lit(overall), F.zeroifnull(F.sum("row_count")), *map(F.hll_union_agg, columns))
+    return sketches.union(merged).withColumns({name: F.hll_sketch_estimate(name) for name in columns})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trailcast.functions.draws import Draws
 from trailcast.functions.numbers import int_div
 from trailcast.operators.numbering import dense_ids, number_rows
+from trailcast.session import concurrently
 
 TRAINING_SHARE = 0.8
 
@@ -60,8 +61,12 @@ def assign_batches(df: DataFrame, keys: Sequence[str], size: int, epochs: int, d
 def random_donors(users: DataFrame, draws: Draws) -> DataFrame:
     """Pair each ``user_id`` with a ``donor_id``, the donors being a uniformly random permutation of the users."""
     donors = users.select(F.col("user_id").alias("donor_id"))
-    shuffled = number_rows(donors, [draws.bits("donor_id"), "donor_id"], "dense_id").rows
-    return dense_ids(users).rows.join(shuffled, "dense_id").select("user_id", "donor_id")
+    in_order, shuffled = concurrently(
+        users.sparkSession,
+        lambda: dense_ids(users).rows,
+        lambda: number_rows(donors, [draws.bits("donor_id"), "donor_id"], "dense_id").rows,
+    )
+    return in_order.join(shuffled, "dense_id").select("user_id", "donor_id")
 
 
 def is_training_user(users: DataFrame, seed: int) -> Column:

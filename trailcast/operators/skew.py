@@ -1,4 +1,4 @@
-"""Per-key sorting and numbering that stays parallel when one key holds much of the table.
+"""Per-key sorting, numbering and joining that stay parallel when one key holds much of the table.
 
 Aggregates combine before the shuffle and adaptive execution splits skewed joins, but a window or a
 collected list puts all rows of a key into one task. Here the heavy keys are found first and take a
@@ -7,7 +7,7 @@ range-partitioned route with the same result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailcast.functions import ColumnOrName, as_column
@@ -16,6 +16,7 @@ from trailcast.session import HEAVY_KEY_ROWS
 from trailcast.workspace import materialize
 
 _MAX_BROADCAST_ROWS = 1_000_000
+_MIN_SALTS = 16
 
 
 def as_lookup(df: DataFrame) -> DataFrame:
@@ -72,3 +73,17 @@ def number_within(
     firsts = as_lookup(overall.groupBy(key).agg(F.min(name).alias("_first")))
     shifted = overall.join(firsts, key).withColumn(name, F.col(name) - F.col("_first"))
     return numbered.unionByName(shifted.drop("_first"))
+
+
+def salted_join(df: DataFrame, table: DataFrame, key: str, heavy: DataFrame | None, scatter: Column) -> DataFrame:
+    """Inner-join a ``table`` with one row per ``key``, dealing the rows of ``heavy_keys`` out by ``scatter``.
+
+    Adaptive execution judges a partition by its input. This is for joins whose output is far wider.
+    """
+    if heavy is None:
+        return df.join(table, key)
+    sizes = heavy.toDF(key, "_rows")
+    salts = F.coalesce(F.ceil(F.col("_rows") * _MIN_SALTS / HEAVY_KEY_ROWS.get(df.sparkSession)), F.lit(1))
+    dealt = df.join(sizes, key, "left").withColumn("_salt", F.pmod(scatter, salts))
+    copied = table.join(sizes, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"]).drop("_rows", "_salt")

@@ -1,13 +1,16 @@
 """Moving data between the file formats that neighbouring tools read and write."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailcast.operators.cohort import dense_friendships
 from trailcast.operators.examples import SPLITS, timed_examples
-from trailcast.operators.numbering import dense_ids, remap_ids
+from trailcast.operators.numbering import dense_ids
 from trailcast.operators.sequences import Vocabulary, with_min_length
+from trailcast.session import concurrently
 from trailcast.sources.activity import parse_activity_rows, read_activity_csv, read_lines, write_activity_text
 from trailcast.sources.delimited import read_checkin_dump, read_csv, read_friendship_dump, write_csv, write_dump
 from trailcast.sources.tables import SCHEMAS, read_table
@@ -59,16 +62,15 @@ def split_activity_export(
     examples = timed_examples(usable).toDF(
         "row_index", "user_id", "split_name", "location_id_bin", "event_time", "location_id_target", "target_time"
     )
-    targets = {"location_id_bin": F.array("location_id_target"), "event_time": F.array("target_time")}
-    for split, feature_path, target_path in zip(SPLITS, (train_features, test_features), (train_targets, test_targets)):
-        rows = examples.where(F.col("split_name") == split).drop("split_name")
-        tables = {
-            feature_path or f"{folder}/{split}_features": rows.drop("target_time"),
-            target_path or f"{folder}/{split}_targets": rows.withColumns(targets).drop("location_id_target", "target_time"),
-        }
-        for path, table in tables.items():
-            table.write.parquet(path, mode="overwrite", compression="snappy")
-    log.info("Read %d rows and wrote %d to each of the four tables", export.count(), usable.count())
+    as_lists = F.array("location_id_target").alias("location_id_bin"), F.array("target_time").alias("event_time")
+    tables = {}
+    for split, features, targets in zip(SPLITS, (train_features, test_features), (train_targets, test_targets)):
+        rows = examples.where(F.col("split_name") == split)
+        tables[features or f"{folder}/{split}_features"] = rows.drop("split_name", "target_time")
+        tables[targets or f"{folder}/{split}_targets"] = rows.select("row_index", "user_id", *as_lists)
+    writes = [partial(table.write.parquet, path, "overwrite", compression="snappy") for path, table in tables.items()]
+    read, written, *_ = concurrently(spark, export.count, usable.count, *writes)
+    log.info("Read %d rows and wrote %d to each of the four tables", read, written)
     return examples
 
 
@@ -79,17 +81,18 @@ def export_outside_model_files(spark: SparkSession, data_dir: str, output_dir: s
     """
     folder = output_folder(spark, output_dir, "outside-model")
     sequences = read_table(spark, data_dir, "user_sequences")
-    user_map, vocabulary = dense_ids(sequences).rows, Vocabulary(sequences)
-    user_map.write.parquet(f"{folder}/user_map", mode="overwrite")
-    vocabulary.table().write.parquet(f"{folder}/vocabulary", mode="overwrite")
-
-    renumbered = spread(sequences.join(user_map, "user_id")).select(
+    user_map, vocabulary = concurrently(spark, lambda: dense_ids(sequences).rows, lambda: Vocabulary(sequences))
+    renumbered = spread(sequences.join(user_map, "user_id"), "user_id").select(
         F.col("dense_id").alias("user_id"), F.transform("cells", vocabulary.number).alias("cells"), "times"
     )
-    write_activity_text(renumbered, f"{folder}/activity")
-    edges = remap_ids(read_table(spark, data_dir, "friendships"), user_map, src="first_friend", dst="second_friend")
-    write_dump(edges.select("src", "dst"), f"{folder}/graph", separator=" ")
-
+    edges = dense_friendships(read_table(spark, data_dir, "friendships"), user_map)
+    concurrently(
+        spark,
+        lambda: write_activity_text(renumbered, f"{folder}/activity"),
+        lambda: write_dump(edges, f"{folder}/graph", separator=" "),
+        lambda: user_map.write.parquet(f"{folder}/user_map", mode="overwrite"),
+        lambda: vocabulary.table().write.parquet(f"{folder}/vocabulary", mode="overwrite"),
+    )
     activity, graph = (
         read_lines(spark, f"{folder}/{kind}").select(F.lit(kind).alias("file_kind"), "line_text")
         for kind in ("activity", "graph")

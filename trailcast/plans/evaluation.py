@@ -69,7 +69,8 @@ def epoch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well dumped rankings recover all the cells that a user has ever visited."""
-    visited = read_table(spark, data_dir, "user_sequences").select("user_id", F.array_distinct("cells").alias("relevant"))
+    sequences = read_table(spark, data_dir, "user_sequences")
+    visited = sequences.select("user_id", F.array_distinct("cells").alias("relevant"))
     return mean_average_precision(_scores(spark, data_dir), visited, EPOCH_KEYS)
 
 

@@ -13,6 +13,7 @@ from trailcast.operators.graph.clustering import (
 from trailcast.operators.graph.components import component_labels, components
 from trailcast.operators.graph.structure import FriendGraph, undirected_edges, with_friend_lists
 from trailcast.operators.numbering import dense_ids, remap_ids
+from trailcast.session import concurrently
 from trailcast.sources.tables import read_table
 from trailcast.workspace import output_folder, write_and_reload
 
@@ -75,9 +76,10 @@ def graph_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = read_friend_graph(spark, data_dir)
     loops = read_table(spark, data_dir, "friendships").where("first_friend = second_friend")
     looped = graph.nodes.join(loops.selectExpr("first_friend AS user_id").distinct(), "user_id", "left_semi")
-    sizes = component_labels(graph).groupBy("label").count()
+    labels, clustered = concurrently(spark, lambda: component_labels(graph), lambda: clustering_coefficients(graph))
+    sizes = labels.groupBy("label").count()
     overview = _side_by_side(
-        clustering_coefficients(graph).selectExpr(
+        clustered.selectExpr(
             "count(*) AS node_count",
             "zeroifnull(sum(degree)) div 2 AS edge_count",
             "count_if(degree = 0) AS isolated_count",

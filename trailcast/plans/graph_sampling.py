@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailcast.functions.draws import Draws
 from trailcast.operators.graph.links import corrupted_pairs, is_supervision, link_batches
-from trailcast.operators.graph.neighborhoods import neighborhood_picks
+from trailcast.operators.graph.neighborhoods import batch_subgraphs, neighborhood_picks
 from trailcast.operators.graph.structure import (
     DROP_PROBABILITY,
     EDGE_COLUMNS,
@@ -18,6 +18,7 @@ from trailcast.operators.graph.walks import WALK_NODES, induced_edges, random_wa
 from trailcast.operators.numbering import dense_ids, remap_ids
 from trailcast.operators.sampling import random_donors
 from trailcast.plans.graph import read_friend_graph
+from trailcast.session import concurrently
 from trailcast.sources.tables import read_table
 from trailcast.workspace import output_folder, spread, write_and_reload
 
@@ -93,10 +94,20 @@ def sample_neighborhoods(
 ) -> DataFrame:
     """Sample every user's three-hop neighbourhood as ``picks``, and deliver link batches as ``batch_pairs``.
 
-    Together the two tables give each batch's subgraph through ``batch_subgraphs``. They are stored apart
+    Together the two tables give each batch's subgraph through ``read_link_batches``. They are stored apart
     because a hub's neighbourhood belongs to very many batches.
     """
     graph = read_friend_graph(spark, data_dir)
     folder = output_folder(spark, output_dir, "neighborhoods")
-    link_batches(graph, seed).write.parquet(f"{folder}/batch_pairs", mode="overwrite")
-    return write_and_reload(neighborhood_picks(graph, seed), f"{folder}/picks")
+    picks, _ = concurrently(
+        spark,
+        lambda: write_and_reload(neighborhood_picks(graph, seed), f"{folder}/picks"),
+        lambda: link_batches(graph, seed).write.parquet(f"{folder}/batch_pairs", mode="overwrite"),
+    )
+    return picks
+
+
+def read_link_batches(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The labelled pairs and the subgraph of every ``batch_no`` that ``sample_neighborhoods`` delivered."""
+    pairs, picks = (spark.read.parquet(f"{folder}/{name}") for name in ("batch_pairs", "picks"))
+    return pairs, batch_subgraphs(pairs, picks)

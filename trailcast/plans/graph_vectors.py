@@ -15,9 +15,10 @@ from trailcast.operators.normalization import column_moments
 from trailcast.operators.numbering import next_users, remap_ids
 from trailcast.operators.scoring import pair_scores
 from trailcast.plans.graph import read_friend_graph
+from trailcast.session import concurrently
 from trailcast.sources.tables import read_table
 from trailcast.sources.weights import load_saved_model
-from trailcast.workspace import checkpoint, materialize, spread
+from trailcast.workspace import checkpoint, materialize
 
 __all__ = [
     "encode_graph_by_mean",
@@ -58,8 +59,10 @@ def infomax_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = load_saved_model(spark, data_dir, "gat", "infomax")
     vectors, kinds = _train_vectors(spark, data_dir), ("real", "corrupt")
-    inputs = remap_ids(next_users(vectors), vectors, corrupt="next_user", real="user_id")
-    graph = BlockedGraph(read_friend_graph(spark, data_dir, vectors))
+    graph, followers = concurrently(
+        spark, lambda: BlockedGraph(read_friend_graph(spark, data_dir, vectors)), lambda: next_users(vectors)
+    )
+    inputs = remap_ids(followers, vectors, corrupt="next_user", real="user_id")
     outputs = checkpoint(graph.encode(inputs, dict.fromkeys(kinds, scoring_layers(model, "gat"))))
 
     direction = model["infomax.w"] @ layers.sigmoid(column_moments(outputs, ["real"])["real"].mean)
@@ -73,7 +76,7 @@ def infomax_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_friend_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every listed friendship from its users' train vectors, by dot product and by the saved link head."""
     model = load_saved_model(spark, data_dir, "link")
-    pairs = spread(read_table(spark, data_dir, "friendships").distinct())
+    pairs = read_table(spark, data_dir, "friendships").dropna().distinct()
     ends = with_end_vectors(pairs, _train_vectors(spark, data_dir), FRIEND_COLUMNS)
     scores = ends.select(*FRIEND_COLUMNS, pair_scores(model, "src_vec", "dst_vec").alias("scores"))
     return scores.select(*FRIEND_COLUMNS, "scores.*")
@@ -82,7 +85,7 @@ def score_friend_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_link_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by log-loss and accuracy how well dot products of stored vectors tell friends from other pairs."""
     vectors = read_table(spark, data_dir, "user_vectors")
-    pairs = with_end_vectors(spread(shifted_pairs(read_friend_graph(spark, data_dir, vectors))), vectors)
+    pairs = with_end_vectors(shifted_pairs(read_friend_graph(spark, data_dir, vectors)), vectors)
     logits = pairs.select("link_label", *[dot(f"src_{split}_vec", f"dst_{split}_vec").alias(split) for split in SPLITS])
     quality = logits.agg(*[F.struct(*link_quality(F.col(split))).alias(f"{split}_quality") for split in SPLITS])
     return stack_splits(quality, [], quality="quality").select("split_name", "quality.*")

@@ -26,9 +26,10 @@ from trailcast.operators.sequences import (
     time_span,
     with_min_length,
 )
+from trailcast.session import concurrently
 from trailcast.sources.activity import parse_activity_lines, write_activity_csv, write_activity_text
 from trailcast.sources.delimited import write_csv
-from trailcast.sources.tables import read_table
+from trailcast.sources.tables import read_table, table_path
 from trailcast.workspace import output_folder, spread, write_and_reload
 
 __all__ = [
@@ -66,23 +67,28 @@ def prepare_research_dataset(
 ) -> DataFrame:
     """Turn raw check-ins and friendships into cell sequences, targets, edges and id maps for users with friends.
 
-    The grid is fitted before any user is removed. Writes ``sequences``, ``activity`` (CSV),
+    The grid is fitted before any user is removed. Writes the table ``user_sequences``, ``activity`` (CSV),
     ``activity_text``, ``targets``, ``edges``, ``user_map`` and ``grid``, which is also the cell map.
     """
     folder = output_folder(spark, output_dir, "research-dataset")
     complete = complete_checkins(read_table(spark, data_dir, "checkins"))
-    grid = fit_grid(visited_places(complete), bins)
-    grid.save(spark, f"{folder}/grid")
-    activity = user_activity(complete)
-    user_map, _ = _save_users_and_edges(activity, read_table(spark, data_dir, "friendships"), folder, max_id)
+    friendships = read_table(spark, data_dir, "friendships")
+    places, activity = concurrently(spark, lambda: visited_places(complete), lambda: user_activity(complete))
+    grid, (user_map, _) = concurrently(
+        spark, lambda: fit_grid(places, bins), lambda: _save_users_and_edges(activity, friendships, folder, max_id)
+    )
 
     targets = {f"target_{split}": split_label("cells", split) for split in SPLITS}
     sequences = user_map.join(build_sequences(grid.with_cells(complete), activity), "user_id")
-    dataset = write_and_reload(sequences.withColumns(targets), f"{folder}/sequences")
+    dataset = write_and_reload(sequences.withColumns(targets), table_path(folder, "user_sequences"))
     renumbered = dataset.withColumn("user_id", F.col("dense_id"))
-    write_activity_csv(renumbered, f"{folder}/activity")
-    write_activity_text(renumbered, f"{folder}/activity_text")
-    write_csv(renumbered.select("user_id", *targets), f"{folder}/targets")
+    concurrently(
+        spark,
+        lambda: write_activity_csv(renumbered, f"{folder}/activity"),
+        lambda: write_activity_text(renumbered, f"{folder}/activity_text"),
+        lambda: write_csv(renumbered.select("user_id", *targets), f"{folder}/targets"),
+        lambda: grid.save(spark, f"{folder}/grid"),
+    )
     return dataset
 
 

@@ -52,8 +52,9 @@ def shuffle_into_batches(
 def delete_random_events(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Corrupt examples for robustness tests by deleting 0, 5, 10 and 15 random events from their inputs."""
     examples = leave_last_out(read_table(spark, data_dir, "user_sequences"), SHORT_HISTORY)
-    thinned = delete_events(spread(examples, "user_id"), DROP_COUNTS, seed).withColumn("seq_len", F.size("kept_positions"))
-    return thinned.select("user_id", "drop_count", "seq_len", "kept_positions", *examples.columns[1:])
+    thinned = delete_events(spread(examples, "user_id"), DROP_COUNTS, seed)
+    length = F.size("kept_positions").alias("seq_len")
+    return thinned.select("user_id", "drop_count", length, "kept_positions", *examples.columns[1:])
 
 
 def event_dropout(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

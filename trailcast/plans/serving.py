@@ -15,6 +15,7 @@ from trailcast.operators.profiling import value_range
 from trailcast.operators.recommender import Recommender
 from trailcast.operators.scoring import history_ranking, predicted_cell
 from trailcast.operators.sequences import MAX_EVENTS, earliest_events, time_bins, with_min_length
+from trailcast.session import concurrently
 from trailcast.sources import files
 from trailcast.sources.logs import write_training_log
 from trailcast.sources.messages import write_requests, write_responses
@@ -30,8 +31,12 @@ def _model_inputs(complete: DataFrame, grid: Grid) -> DataFrame:
     return with_min_length(earliest_events(grid.with_cells(complete), MAX_EVENTS))
 
 
-def _deliver(recommended: DataFrame, folder: str) -> DataFrame:
-    stored = write_and_reload(recommended, f"{folder}/recommendations")
+def _recommend(predictions: DataFrame, places: DataFrame, cell_count: int, folder: str, seed: int) -> DataFrame:
+    """Draw places for each user's ``best_cell``, store the result and write it as JSON responses."""
+    predicted, sampler = concurrently(
+        places.sparkSession, lambda: materialize(predictions), lambda: PlaceSampler.build(places, cell_count)
+    )
+    stored = write_and_reload(sampler.recommend(predicted, "user_id", seed=seed), f"{folder}/recommendations")
     write_responses(stored, f"{folder}/responses")
     return stored
 
@@ -39,10 +44,17 @@ def _deliver(recommended: DataFrame, folder: str) -> DataFrame:
 def build_user_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw check-ins into one request per active user, and write the ``requests`` as JSON lines."""
     complete = complete_checkins(read_table(spark, data_dir, "checkins"))
-    users = active_users(user_activity(complete))
-    histories = dense_ids(users).rows.join(_model_inputs(complete, fit_grid(visited_places(complete))), "user_id")
-    bins = time_bins(value_range(users, "first_time", "last_time"))
-    requests = materialize(histories.withColumns({"time_bins": bins, "seq_len": F.size("cells")}).drop("times"))
+    places, activity = concurrently(spark, lambda: visited_places(complete), lambda: user_activity(complete))
+    users = active_users(activity)
+    grid, user_map, span = concurrently(
+        spark,
+        lambda: fit_grid(places),
+        lambda: dense_ids(users).rows,
+        lambda: value_range(users, "first_time", "last_time"),
+    )
+    histories = user_map.join(_model_inputs(complete, grid), "user_id")
+    fields = {"time_bins": time_bins(span), "seq_len": F.size("cells")}
+    requests = materialize(histories.withColumns(fields).drop("times"))
     write_requests(requests, f"{output_folder(spark, output_dir, 'requests')}/requests")
     return requests
 
@@ -52,18 +64,20 @@ def recommend_from_checkins(
 ) -> DataFrame:
     """Go from raw check-ins to ten places per active user with the saved model, and write the ``responses``."""
     complete = complete_checkins(read_table(spark, data_dir, "checkins"))
-    places = visited_places(complete)
+    places, model = concurrently(
+        spark, lambda: visited_places(complete), lambda: load_saved_model(spark, data_dir, "rec")
+    )
     grid = fit_grid(places)
-    best = predicted_cell(load_saved_model(spark, data_dir, "rec"), "cells", len(grid.cells))
+    best = predicted_cell(model, "cells", len(grid.cells))
     predictions = spread(_model_inputs(complete, grid)).select("user_id", best.alias("best_cell"))
-    sampler = PlaceSampler.build(grid.with_cells(places), len(grid.cells))
     folder = output_folder(spark, output_dir, "recommendations")
-    return _deliver(sampler.recommend(predictions, "user_id", seed=seed), folder)
+    return _recommend(predictions, grid.with_cells(places), len(grid.cells), folder, seed)
 
 
 def load_recommender(spark: SparkSession, data_dir: str, seed: int = 0) -> Recommender:
     """The recommender for a data folder's saved model and place index."""
-    return Recommender.build(load_saved_model(spark, data_dir, "rec"), read_table(spark, data_dir, "sector_places"), seed)
+    visits = read_table(spark, data_dir, "sector_places")
+    return Recommender.build(load_saved_model(spark, data_dir, "rec"), visits, seed)
 
 
 def answer_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
@@ -117,5 +131,4 @@ def train_and_recommend(
         history_ranking(model, split_input("cells", "test"), true_cell, count=1).true_rank.alias("true_rank"),
         predicted_cell(model, "cells").alias("best_cell"),
     )
-    sampler = PlaceSampler.build(spark.read.parquet(f"{folder}/place_index"), cell_count)
-    return _deliver(sampler.recommend(predictions, "user_id", seed=seed), folder)
+    return _recommend(predictions, spark.read.parquet(f"{folder}/place_index"), cell_count, folder, seed)

@@ -1,7 +1,10 @@
 """The Spark session that the command line uses, and the library's own settings."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Joins against a hot key rely on adaptive execution to split the oversized partition.
@@ -32,7 +35,7 @@ class Setting:
 HEAVY_KEY_ROWS = Setting("spark.trailcast.heavyKeyRows", 200_000)
 # How many friendships one task holds while it applies a graph layer.
 BLOCK_ARCS = Setting("spark.trailcast.blockArcs", 32_768)
-# Component search contracts the graph until no more than this many edges remain.
+# Component search shrinks the graph until no more than this many edges remain.
 CONTRACTED_EDGES = Setting("spark.trailcast.contractedEdges", 100_000)
 # A batch of more views than this is compared tile by tile.
 TILE_VIEWS = Setting("spark.trailcast.tileViews", 256)
@@ -42,3 +45,10 @@ def build_session(app_name: str, master: str | None = None, settings: dict | Non
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that the last tasks of one leave no cores idle; return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -16,7 +16,6 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailcast.functions.draws import Draws
 from trailcast.functions.numbers import int_div
@@ -47,9 +46,12 @@ _PART_KEYS = ["run", "name", "is_measure"]
 class Schedule:
     """How long and how fast to fit.
 
-    Fitting ends after ``epochs``, or once the last ``patience`` epochs together have lowered the best
-    training loss by less than the share ``min_gain`` of it for each of them. The learning rate shrinks by
-    ``rate_decay`` per epoch, and ``rate_factors`` scales it for the tensors whose name contains a key.
+    Fitting ends after ``epochs``, or once the last ``patience`` epochs have on average lowered the best
+    training loss by less than the share ``min_gain``. The more examples there are, the fewer passes they
+    need: from the second epoch on, fitting also ends once each shard has taken ``enough_steps``.
+
+    The learning rate shrinks by ``rate_decay`` per epoch, and ``rate_factors`` scales it for the tensors whose
+    name contains a key. A shard holds at most about ``shard_batches`` mini-batches.
     """
 
     epochs: int
@@ -60,7 +62,8 @@ class Schedule:
     weight_decay: float = 0.0
     min_gain: float = 0.05
     patience: int = 1
-    shard_batches: int = 512
+    enough_steps: int = 256
+    shard_batches: int = 256
 
     def is_done(self, history: list[dict[str, float]]) -> bool:
         losses = [measures.get("loss", 0.0) for measures in history]
@@ -76,6 +79,11 @@ class Schedule:
         batches = math.ceil(row_count / self.batch_size)
         return max(math.ceil(batches / self.shard_batches), min(_MIN_SHARDS, batches // 2), 1)
 
+    def for_rows(self, row_count: int) -> "Schedule":
+        """This schedule with no more epochs than so many examples need."""
+        steps_per_epoch = max(row_count / self.shard_count(row_count) / self.batch_size, 1)
+        return replace(self, epochs=min(self.epochs, max(math.ceil(self.enough_steps / steps_per_epoch), 2)))
+
 
 @dataclass(frozen=True)
 class Run:
@@ -167,7 +175,7 @@ def _run_epoch(shards: DataFrame, shard_count: int, runs: Mapping[str, Run], sch
 
 
 def _save_checkpoint(spark: SparkSession, run: Run, folder: str) -> None:
-    """The history is written last, so a checkpoint that has one is complete."""
+    """A checkpoint counts only once its marker, which is written last, exists."""
     folder = f"{folder}/epoch-{len(run.history):05d}"
     save_model(spark, run.weights, f"{folder}/weights")
     files.write_text(spark, f"{folder}/history.json", json.dumps(run.history))
@@ -199,14 +207,16 @@ def fit(
     spark, runs = examples.sparkSession, dict(runs)
     if checkpoint_dir:
         runs = {name: _resume(spark, run, f"{checkpoint_dir}/{name}") for name, run in runs.items()}
-    shard_count = schedule.shard_count(examples.count())
+    row_count = examples.count()
+    schedule, shard_count = schedule.for_rows(row_count), schedule.shard_count(row_count)
     dealt = examples.withColumn("_shard", Draws("shard", 0).below(shard_count, key).cast("int"))
     shards = dealt.repartitionById(shard_count, "_shard").sortWithinPartitions(key).persist()
     try:
         while waiting := {name: run for name, run in runs.items() if not schedule.is_done(run.history)}:
             epoch = min(len(run.history) for run in waiting.values())
             due = {name: run for name, run in waiting.items() if len(run.history) == epoch}
-            for name, run in _run_epoch(augment(shards, epoch) if augment else shards, shard_count, due, schedule).items():
+            rows = augment(shards, epoch) if augment else shards
+            for name, run in _run_epoch(rows, shard_count, due, schedule).items():
                 runs[name] = run
                 log.info("%s: %s", name, epoch_line(epoch, run.history[-1]))
                 if checkpoint_dir:

@@ -8,10 +8,10 @@ import pytest
 from tests.awkward import BIGGEST, LOCATIONS
 from tests.helpers import assert_same_rows, by_key, lines_in, rows_of, sql_rows
 from trailcast import cli
-from trailcast.operators.grid import Grid
 from trailcast.plans import conversion, evaluation, preparation, preparation_sql, statistics
 from trailcast.sources.activity import parse_activity_rows, read_activity_csv, read_activity_text
 from trailcast.sources.delimited import read_csv, write_dump
+from trailcast.sources.grids import load_grid
 from trailcast.sources.tables import SCHEMAS
 from trailcast.streaming.jobs_sql import STREAM_RANKING_REPORT
 
@@ -74,7 +74,9 @@ def test_research_dataset_files_agree_with_the_result(spark, awkward_dir, tmp_pa
     assert holds(spark.read.parquet(str(tmp_path / "user_map")), "user_id", "dense_id")
     edges = [row for row in sql_rows(awkward_dir, preparation_sql.PREPARE_RESEARCH_EDGES) if max(row.values()) <= 5]
     assert_same_rows(read_csv(spark, str(tmp_path / "edges"), "first_id bigint, second_id bigint"), edges)
-    assert max(max(row.cells) for row in dataset) < len(Grid.load(spark, str(tmp_path / "grid")).cells) <= 9
+    cells = load_grid(spark, str(tmp_path / "grid")).cells
+    assert max(max(row.cells) for row in dataset) < len(cells) <= 9
+    assert spark.read.parquet(str(tmp_path / "cell_map")).collect() == [(str(bins), n) for n, bins in enumerate(cells)]
 
 
 def test_metric_logs_are_read_back_by_the_statistics_jobs(spark, awkward_dir, tmp_path):

@@ -16,8 +16,10 @@ from trailcast.plans import graph_sampling, sampling
 
 
 def test_every_set_of_distinct_draws_is_equally_likely(spark):
-    drawn = spark.range(20_000).select(F.sort_array(Draws("test", 0).distinct_below(F.lit(6), 3, "id")))
-    assert_evenly_spread(Counter(tuple(row[0]) for row in drawn.collect()), combinations(range(6), 3))
+    rows = spark.range(20_000).withColumn("bound", F.lit(6))
+    drawn = operators.distinct_draws(rows, ["id"], "bound", 3, Draws("test", 0), "draw")
+    sets = drawn.groupBy("id").agg(F.sort_array(F.collect_list("draw"))).collect()
+    assert_evenly_spread(Counter(tuple(members) for _, members in sets), combinations(range(6), 3))
 
 
 @pytest.mark.parametrize(("share", "expected"), [(0.0, 0), (0.29, 29_000), (1.0, 100_000)])

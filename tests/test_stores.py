@@ -9,6 +9,7 @@ from trailcast.operators.cleaning import complete_checkins
 from trailcast.plans import stores, stores_sql
 from trailcast.sources import files
 from trailcast.sources.keyed_table import KeyedTable
+from trailcast.sources.sequence_store import SequenceStore
 from trailcast.sources.tables import read_table
 
 
@@ -44,16 +45,16 @@ def test_merge_resumes_and_takes_months_in_any_order(spark, awkward_dir, tmp_pat
     stop_before_marker("2022-07")
     with pytest.raises(RuntimeError, match="stopped"):
         stores.merge_checkins_into_sequences(spark, awkward_dir, str(tmp_path))
-    august = complete_checkins(read_table(spark, awkward_dir, "checkins")).where(utc_month("unix_time") == "2022-08")
+    august = complete_checkins(read_table(spark, awkward_dir, "checkins")).where(utc_month("checkin_time") == "2022-08")
     for _ in range(2):
-        stores.SequenceStore.open(str(tmp_path), august).merge(august, "2022-08")
+        SequenceStore.open(str(tmp_path), august).merge(august, "2022-08")
     merged = stores.merge_checkins_into_sequences(spark, awkward_dir, str(tmp_path))
     assert_same_rows(merged, sql_rows(awkward_dir, stores_sql.MERGE_CHECKINS_INTO_SEQUENCES))
 
 
-def test_a_store_started_without_rows_has_one_cell(spark, small_dir):
+def test_a_store_started_without_rows_has_one_cell(spark, small_dir, tmp_path):
     first = complete_checkins(read_table(spark, small_dir, "checkins"))
-    store = stores.SequenceStore.open(stores.output_folder(spark, None, "test"), first.limit(0))
+    store = SequenceStore.open(str(tmp_path), first.limit(0))
     store.merge(first, "everything")
     assert store.read().select(F.explode("cell_keys")).groupBy("col").count().collect() == [("(0, 0)", first.count())]
 

@@ -34,19 +34,3 @@ class Draws:
     def between(self, low: Column | int, high: Column | int, *keys: ColumnOrName) -> Column:
         """A 32-bit integer from ``low`` to ``high``, both included."""
         return (low + self.below(high - low + 1, *keys)).cast("int")
-
-    def distinct_below(self, bound: Column, count: Column | int, *keys: ColumnOrName) -> Column:
-        """A list of ``count`` different integers below ``bound``, or of all if there are fewer.
-
-        Floyd's algorithm makes every set equally likely with one draw per member, however large the bound.
-        """
-        bound = bound.cast("bigint")
-        size = F.least(bound, F.lit(count)).cast("int")
-        ceilings = F.slice(F.sequence(bound - size, bound), 1, size)
-
-        def add(chosen: Column, ceiling: Column) -> Column:
-            drawn = self.below(ceiling + 1, *keys, ceiling)
-            return F.concat(chosen, F.array(F.when(F.array_contains(chosen, drawn), ceiling).otherwise(drawn)))
-
-        sampled = F.aggregate(ceilings, F.array().cast("array<bigint>"), add)
-        return F.when(size == bound, ceilings).otherwise(sampled)

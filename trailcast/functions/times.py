@@ -21,9 +21,9 @@ def utc_date(seconds: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(as_column(seconds) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_month(seconds: ColumnOrName) -> Column:
-    """The month as text, like ``2021-03``."""
-    return F.substring(utc_date(seconds).cast("string"), 1, 7)
+def utc_month(text: ColumnOrName) -> Column:
+    """The month, like ``2021-03``, of a time that ``unix_time`` can read."""
+    return F.substring(text, 1, 7)
 
 
 def time_bin(seconds: ColumnOrName, first: int, last: int, bins: int) -> Column:

@@ -118,16 +118,21 @@ def logistic_loss(logits: np.ndarray, labels: np.ndarray | bool) -> tuple[np.nda
 
 
 class Scatter:
-    """Sums rows by their index. The k-th rows of all groups are added at once, which beats ``np.add.at``."""
+    """Sums rows by their index, several times faster than ``np.add.at``.
+
+    With the groups lined up largest first, the k-th rows of all groups are added as one contiguous block.
+    """
 
     def __init__(self, index: np.ndarray, size: int):
-        by_group = np.argsort(index, kind="stable")
-        place = np.arange(len(index)) - np.searchsorted(index[by_group], index[by_group])
-        waves = np.split(by_group[np.argsort(place, kind="stable")], np.cumsum(np.bincount(place))[:-1])
-        self._waves, self._size = [(rows, index[rows]) for rows in waves], size
+        counts, by_group = np.bincount(index, minlength=size), np.argsort(index, kind="stable")
+        largest_first = np.argsort(-counts, kind="stable")
+        starts = (np.cumsum(counts) - counts)[largest_first]
+        widths = np.searchsorted(-counts[largest_first], -np.arange(counts.max(initial=0)))
+        self._waves = [by_group[starts[:width] + k] for k, width in enumerate(widths)]
+        self._places = np.argsort(largest_first)
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
-        sums = np.zeros((self._size, values.shape[1]), values.dtype)
-        for rows, groups in self._waves:
-            sums[groups] += values[rows]
-        return sums
+        sums = np.zeros((len(self._places), values.shape[1]), values.dtype)
+        for rows in self._waves:
+            sums[: len(rows)] += values.take(rows, axis=0)
+        return sums.take(self._places, axis=0)

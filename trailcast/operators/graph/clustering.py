@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailcast.functions.draws import Draws
 from trailcast.operators.graph.structure import EDGE_COLUMNS, FriendGraph
+from trailcast.operators.sampling import distinct_draws
 from trailcast.operators.skew import number_within
 
 
@@ -46,9 +47,9 @@ def estimate_mean_clustering(
     centres = eligible.where(is_centre)
 
     wedges = centres.withColumn("wedge_no", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(wedges_per_node)))))
-    two_slots = Draws("wedge ends", seed).distinct_below(F.col("degree"), 2, "user_id", "wedge_no")
+    two_slots = distinct_draws(wedges, ["user_id", "wedge_no"], "degree", 2, Draws("wedge ends", seed), "slot")
     slots = number_within(graph.arcs.where(is_centre), "user_id", ["friend_id"], "slot", centres)
-    ends = wedges.withColumn("slot", F.explode(two_slots)).join(slots, ["user_id", "slot"])
+    ends = two_slots.join(slots, ["user_id", "slot"])
     pairs = ends.groupBy("user_id", "wedge_no").agg(
         F.min("friend_id").alias("low_user"), F.max("friend_id").alias("high_user")
     )

@@ -45,6 +45,22 @@ def exact_share(df: DataFrame, keys: Sequence[str], share: float, draws: Draws)
             return F.struct(bits.alias("bits"), *keys) < pivot
 
 
+def distinct_draws(df: DataFrame, keys: Sequence[str], bound: str, count: int, draws: Draws, name: str) -> DataFrame:
+    """For each row, its ``keys`` with ``count`` different integers below ``bound``, or all if there are fewer.
+
+    Floyd's algorithm makes every set equally likely with one draw per member, however large the bound. It is
+    unrolled into plain columns, which Spark compiles.
+    """
+    size, chosen = F.least(bound, F.lit(count)), []
+    for draw_no in range(count):
+        ceiling = F.col(bound) - size + draw_no
+        drawn = draws.below(ceiling + 1, *keys, F.lit(draw_no))
+        is_taken = drawn.isin(*map(F.col, chosen))
+        chosen.append(f"_draw{draw_no}")
+        df = df.withColumn(chosen[-1], F.when(is_taken, ceiling).otherwise(drawn))
+    return df.select(*keys, F.explode(F.slice(F.array(*chosen), 1, size)).alias(name))
+
+
 def assign_batches(df: DataFrame, keys: Sequence[str], size: int, epochs: int, draws: Draws) -> DataFrame:
     """Shuffle the rows afresh for each ``epoch_no`` and give each its ``batch_no`` and ``slot_no``."""
     repeated = df.withColumn("epoch_no", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))

@@ -1,4 +1,4 @@
-"""Applying fitted models. Each is a column expression that runs on Arrow batches and needs no shuffle."""
+"""Applying fitted models to rows where they lie, an Arrow batch at a time."""
 
 from collections.abc import Callable
 

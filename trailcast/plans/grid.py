@@ -13,6 +13,7 @@ from trailcast.operators.grid import (
     visited_places,
 )
 from trailcast.operators.places import cell_visits, per_cell
+from trailcast.sources.grids import save_grid
 from trailcast.sources.tables import read_table
 from trailcast.workspace import output_folder, write_and_reload
 
@@ -55,7 +56,7 @@ def cell_place_index(
     folder = output_folder(spark, output_dir, "place-index")
     places = visited_places(_complete(spark, data_dir))
     grid = fit_grid(places, bins)
-    grid.save(spark, f"{folder}/grid")
+    save_grid(spark, grid, f"{folder}/grid")
     located = grid.with_cells(places).select("cell", *places.columns)
     index = located.withColumn("cell_visit_count", per_cell(cell_visits(located, len(grid.cells)), "cell"))
     return write_and_reload(index, f"{folder}/place_index")

@@ -29,6 +29,7 @@ from trailcast.operators.sequences import (
 from trailcast.session import concurrently
 from trailcast.sources.activity import parse_activity_lines, write_activity_csv, write_activity_text
 from trailcast.sources.delimited import write_csv
+from trailcast.sources.grids import save_cell_map, save_grid
 from trailcast.sources.tables import read_table, table_path
 from trailcast.workspace import output_folder, spread, write_and_reload
 
@@ -68,7 +69,7 @@ def prepare_research_dataset(
     """Turn raw check-ins and friendships into cell sequences, targets, edges and id maps for users with friends.
 
     The grid is fitted before any user is removed. Writes the table ``user_sequences``, ``activity`` (CSV),
-    ``activity_text``, ``targets``, ``edges``, ``user_map`` and ``grid``, which is also the cell map.
+    ``activity_text``, ``targets``, ``edges``, ``user_map``, ``cell_map`` and ``grid``.
     """
     folder = output_folder(spark, output_dir, "research-dataset")
     complete = complete_checkins(read_table(spark, data_dir, "checkins"))
@@ -87,7 +88,8 @@ def prepare_research_dataset(
         lambda: write_activity_csv(renumbered, f"{folder}/activity"),
         lambda: write_activity_text(renumbered, f"{folder}/activity_text"),
         lambda: write_csv(renumbered.select("user_id", *targets), f"{folder}/targets"),
-        lambda: grid.save(spark, f"{folder}/grid"),
+        lambda: save_grid(spark, grid, f"{folder}/grid"),
+        lambda: save_cell_map(spark, grid, f"{folder}/cell_map"),
     )
     return dataset
 

@@ -62,8 +62,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "latitude_count": "latitude",
         "longitude_count": "longitude",
     }
-    estimates = estimate_distinct(complete.withColumn("period_name", utc_month("unix_time")), "period_name", counted)
-    return estimates.withColumnRenamed("row_count", "checkin_count")
+    dated = complete.withColumn("period_name", utc_month("checkin_time"))
+    return estimate_distinct(dated, "period_name", counted).withColumnRenamed("row_count", "checkin_count")
 
 
 def friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from trailcast.operators.scoring import history_ranking, predicted_cell
 from trailcast.operators.sequences import MAX_EVENTS, earliest_events, time_bins, with_min_length
 from trailcast.session import concurrently
 from trailcast.sources import files
+from trailcast.sources.grids import load_grid, save_grid
 from trailcast.sources.logs import write_training_log
 from trailcast.sources.messages import write_requests, write_responses
 from trailcast.sources.tables import SCHEMAS, read_table
@@ -109,7 +110,7 @@ def train_and_recommend(
         complete = complete_checkins(read_table(spark, data_dir, "checkins"))
         places = visited_places(complete)
         grid = fit_grid(places, bins)
-        grid.save(spark, f"{folder}/grid")
+        save_grid(spark, grid, f"{folder}/grid")
         _model_inputs(complete, grid).write.parquet(f"{folder}/sequences", mode="overwrite")
         index = grid.with_cells(places).select("cell", *places.columns)
         index.write.parquet(f"{folder}/place_index", mode="overwrite")
@@ -121,7 +122,7 @@ def train_and_recommend(
 
     run_once(prepare)
     sequences = spark.read.schema(SCHEMAS["user_sequences"]).parquet(f"{folder}/sequences")
-    cell_count = len(Grid.load(spark, f"{folder}/grid").cells)
+    cell_count = len(load_grid(spark, f"{folder}/grid").cells)
     run_once(train)
 
     model, true_cell = load_model(spark, f"{folder}/model"), split_label("cells", "test")

@@ -3,75 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcast.functions.numbers import int_div
 from trailcast.functions.times import utc_month
 from trailcast.operators.cleaning import complete_checkins
-from trailcast.operators.grid import MAX_BINS, Grid, cell_key, fit_edges, visited_places
-from trailcast.operators.sequences import pack_event, unpack_events
-from trailcast.operators.skew import collect_sorted
-from trailcast.sources.keyed_table import KeyedTable
+from trailcast.sources.keyed_table import FIRST_LOAD, KeyedTable
+from trailcast.sources.sequence_store import SequenceStore
 from trailcast.sources.tables import read_table
 from trailcast.workspace import materialize, output_folder, spread
 
 __all__ = ["merge_checkins_into_sequences", "upsert_user_vectors"]
 
-_FIRST_LOAD = "initial"
-_SEQUENCE_SCHEMA = "user_id bigint, events array<bigint>"
 _VECTOR_SCHEMA = "user_id bigint, vec array<float>, view_id bigint, change_kind string"
 
 
-class SequenceStore:
-    """Every user's events under a grid that was frozen when the store was started.
-
-    A later check-in may fall where no early one did, so events are packed with their two bins, not a cell number.
-    """
-
-    def __init__(self, table: KeyedTable, grid: Grid):
-        self.table, self.grid = table, grid
-
-    @classmethod
-    def open(cls, folder: str, first_checkins: DataFrame) -> "SequenceStore":
-        """Open the store in ``folder``. If there is none, these complete check-ins fix its grid and start it."""
-        spark = first_checkins.sparkSession
-        table = KeyedTable(spark, f"{folder}/sequences", _SEQUENCE_SCHEMA, ("user_id",))
-        if _FIRST_LOAD in table.applied():
-            return cls(table, Grid.load(spark, f"{folder}/grid"))
-        store = cls(table, fit_edges(visited_places(first_checkins)))
-        store.grid.save(spark, f"{folder}/grid")
-        table.upsert(store._listed(first_checkins), _FIRST_LOAD)
-        return store
-
-    def merge(self, checkins: DataFrame, label: str) -> None:
-        """Add a delivery of complete check-ins, rewriting only its users. A known ``label`` is skipped."""
-        if label in self.table.applied():
-            return
-        both = self._listed(checkins).join(self.table.read().toDF("user_id", "stored"), "user_id", "left")
-        events = F.sort_array(F.concat(F.coalesce("stored", F.array()), "events"))
-        self.table.upsert(both.select("user_id", events.alias("events")), label)
-
-    def read(self) -> DataFrame:
-        """Each ``user_id`` with its ``times`` and ``cell_keys``."""
-        keys = F.transform("cells", lambda bins: cell_key(int_div(bins, MAX_BINS), bins % MAX_BINS))
-        unpacked = self.table.read().select("user_id", *unpack_events())
-        return unpacked.select("user_id", "times", keys.alias("cell_keys"))
-
-    def _listed(self, checkins: DataFrame) -> DataFrame:
-        event = pack_event("unix_time", F.col("latitude_bin") * MAX_BINS + F.col("longitude_bin"))
-        return collect_sorted(self.grid.with_bins(checkins), "user_id", event, "events")
-
-
 def merge_checkins_into_sequences(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_delivery: str = "2022-07"
 ) -> DataFrame:
     """Merge monthly deliveries of check-ins into stored user sequences under a frozen grid.
 
     The months before ``first_delivery`` start the store. Started again on the same ``output_dir``, the job
-    merges only the months that the store lacks.
+    merges only the months that the store lacks; rows that come late for a merged month are a delivery of
+    their own for ``SequenceStore.merge``.
     """
-    dated = complete_checkins(read_table(spark, data_dir, "checkins")).withColumn("month", utc_month("unix_time"))
-    month = F.col("month")
-    store = SequenceStore.open(output_folder(spark, output_dir, "sequence-store"), dated.where(month < first_delivery))
-    waiting = dated.where((month >= first_delivery) & ~month.isin(*store.table.applied()))
+    # Times sort as text, so these bounds reach the file scan.
+    complete, time = complete_checkins(read_table(spark, data_dir, "checkins")), F.col("checkin_time")
+    folder, month = output_folder(spark, output_dir, "sequence-store"), F.col("month")
+    store = SequenceStore.open(folder, complete.where(time < first_delivery))
+    later = complete.where(time >= first_delivery).withColumn("month", utc_month(time))
+    waiting = later.where(~month.isin(*store.table.applied()))
     deliveries = materialize(waiting.drop("checkin_time", "location_id").sortWithinPartitions("month"))
     for (label,) in sorted(deliveries.select("month").distinct().collect()):
         store.merge(deliveries.where(month == label), label)
@@ -91,7 +49,7 @@ def upsert_user_vectors(spark: SparkSession, data_dir: str, output_dir: str | No
     store = vector_store(spark, output_folder(spark, output_dir, "vector-store"))
     vectors = read_table(spark, data_dir, "user_vectors")
     first_rows = vectors.selectExpr("user_id", "train_vec AS vec", "bigint(NULL) AS view_id", "'kept' AS change_kind")
-    store.upsert(spread(first_rows, "user_id"), _FIRST_LOAD)
+    store.upsert(spread(first_rows, "user_id"), FIRST_LOAD)
 
     views = read_table(spark, data_dir, "view_vectors")
     (last_epoch,) = views.agg(F.max("epoch_no")).first()

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from trailcast.sources import files
 from trailcast.workspace import materialize
 
+# The usual label of the rows that a table starts with.
+FIRST_LOAD = "initial"
+
 _MARKER = re.compile(r"/version=(\d+)/_applied-(snapshot|changes)-([^/]+)\Z")
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Stored sequences, scores and saved models number the cells of a 15 by 15 grid.
 CELL_COUNT = 225
+# A stream works off a backlog in micro-batches of at most this many files.
+_FILES_PER_BATCH = 10_000
 
 SCHEMAS = {
     "checkins": "user_id bigint, checkin_time string, latitude double, longitude double, location_id string",
@@ -32,9 +34,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """Read the Parquet files that arrive in ``inbox`` as a stream of rows of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", _FILES_PER_BATCH).parquet(inbox)

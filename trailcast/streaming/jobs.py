@@ -5,8 +5,8 @@ Run one again with the same ``output_dir`` whenever more files have arrived.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailcast.operators.grid import Grid
 from trailcast.plans.serving import load_recommender
+from trailcast.sources.grids import load_grid
 from trailcast.sources.tables import stream_table
 from trailcast.sources.weights import load_saved_model
 from trailcast.streaming.checkins import live_daily_counts, live_histories
@@ -29,7 +29,7 @@ def stream_daily_counts(spark: SparkSession, inbox: str, output_dir: str) -> Dat
 
 def stream_user_histories(spark: SparkSession, inbox: str, grid_path: str, output_dir: str) -> DataFrame:
     """Keep each user's model input current under a saved grid as check-ins arrive out of order."""
-    return live_histories(stream_table(spark, inbox, "checkins"), Grid.load(spark, grid_path), output_dir).catch_up()
+    return live_histories(stream_table(spark, inbox, "checkins"), load_grid(spark, grid_path), output_dir).catch_up()
 
 
 def stream_ranking_report(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Examples are dealt once into shards of bounded size. In every epoch each shard takes optimiser steps from the
 current weights, and a tree of shuffles averages the results. Several runs over the same examples share
-each epoch's job. Shards follow from the examples and the seed alone, so neither the size of the cluster
+each epoch's job. Shards follow from the examples alone, so neither the size of the cluster
 nor a lost executor changes the result.
 """
 
@@ -33,8 +33,8 @@ Objective = Callable[[Weights, pa.RecordBatch, np.random.Generator, dict], Measu
 
 _MOMENT_DECAYS = (0.5, 0.999)
 _ENERGY_FLOOR = 1e-8
-# Even a small table is fitted in this many shards, if each then still has two mini-batches.
-_MIN_SHARDS = 8
+# Shards come in multiples of this, as long as each then has two mini-batches.
+_SHARD_MULTIPLE = 8
 # No task, and no final fetch, averages more than this many copies of a tensor.
 _FAN_IN = 16
 
@@ -67,9 +67,9 @@ class Schedule:
 
     def is_done(self, history: list[dict[str, float]]) -> bool:
         losses = [measures.get("loss", 0.0) for measures in history]
-        if len(losses) >= self.epochs or len(losses) <= self.patience:
-            return len(losses) >= self.epochs
-        return min(losses) >= (1 - self.min_gain * self.patience) * min(losses[: -self.patience])
+        earlier = losses[: -self.patience]
+        has_stalled = bool(earlier) and min(losses) >= (1 - self.min_gain * self.patience) * min(earlier)
+        return has_stalled or len(losses) >= self.epochs
 
     def rate(self, tensor: str, epoch: int) -> float:
         factor = next((factor for part, factor in self.rate_factors.items() if part in tensor), 1.0)
@@ -77,7 +77,7 @@ class Schedule:
 
     def shard_count(self, row_count: int) -> int:
         batches = math.ceil(row_count / self.batch_size)
-        return max(math.ceil(batches / self.shard_batches), min(_MIN_SHARDS, batches // 2), 1)
+        return max(min(_SHARD_MULTIPLE * math.ceil(batches / self.shard_batches / _SHARD_MULTIPLE), batches // 2), 1)
 
     def for_rows(self, row_count: int) -> "Schedule":
         """This schedule with no more epochs than so many examples need."""

@@ -66,7 +66,11 @@ def configure(spark):
 def act_large(configure):
     """A switch that makes small tables take the routes meant for huge, skewed ones."""
     limits = {HEAVY_KEY_ROWS.key: 6, BLOCK_ARCS.key: 24, CONTRACTED_EDGES.key: 3, TILE_VIEWS.key: 5}
-    planning = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    planning = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 3,
+    }
     return lambda: configure(limits | planning)
 
 

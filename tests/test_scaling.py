@@ -26,6 +26,7 @@ def skewed(spark, act_large, configure):
     act_large()
     configure(
         {
+            "spark.sql.shuffle.partitions": 8,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 3,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",

@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose
 
 from tests import by_hand
 from tests.helpers import by_key, rows_of
+from trailcast.operators.graph import propagation
 from trailcast.plans import evaluation, graph_vectors, vectors
 from trailcast.sources.weights import load_model
 
@@ -81,7 +82,8 @@ def test_saved_model_metrics(spark, data_dir):
         (graph_vectors.encode_graph_by_attention, by_hand.attention_encoding),
     ],
 )
-def test_graph_layers(spark, data_dir, job, encoding):
+def test_graph_layers(spark, data_dir, monkeypatch, job, encoding):
+    monkeypatch.setattr(propagation, "_MERGED_PARTS", 3)
     inputs = by_hand.stored_vectors(data_dir)
     expected = encoding(by_hand.saved_weights(data_dir), by_hand.friends_of(data_dir, inputs), inputs)
     assert_vectors(by_key(job(spark, data_dir), "user_id"), "vec", expected)

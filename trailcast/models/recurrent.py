@@ -9,6 +9,8 @@ from trailcast.models.layers import WIDTH, Applied, Scatter, Weights, filled, ne
 
 # Gradients flow back through at most this many steps, which bounds the memory that a long history takes.
 TRACED_STEPS = 128
+# A saved LSTM is applied to at most this many of a user's latest events.
+LSTM_CONTEXT_EVENTS = 64_000
 
 
 def new_recurrent(rng: np.random.Generator, encoder: str, cell_count: int, width: int = WIDTH) -> Weights:
@@ -24,7 +26,7 @@ def new_recurrent(rng: np.random.Generator, encoder: str, cell_count: int, width
 
 
 def _tanh_step(inputs: np.ndarray, memory: np.ndarray):
-    state = np.tanh(inputs)
+    state = np.tanh(inputs, out=inputs)
     return state, lambda gradient, memory_gradient: gradient * (1 - state * state)
 
 
@@ -61,25 +63,29 @@ def last_state(weights: Weights, encoder: str, cells: pa.ListArray, traced_steps
     inputs, carry = vectors[used] @ w.T + bias, np.ascontiguousarray(u.T)
     remaining = np.arange(lengths.max(initial=0), 0, -1)
 
-    state, memory = np.zeros((2, len(cells), u.shape[1]), u.dtype)
+    state, memory = np.zeros((0, u.shape[1]), u.dtype), np.zeros((len(cells), u.shape[1]), u.dtype)
     trace = deque(maxlen=traced_steps)
     for to_go, rows in zip(remaining, np.searchsorted(-lengths[order], -remaining, side="right")):
-        current, before = tokens[ends[:rows] - to_go], state[:rows].copy()
-        state[:rows], step_back = step(inputs[current] + before @ carry, memory[:rows])
+        current, before = tokens[ends[:rows] - to_go], state
+        summed = inputs.take(current, axis=0)
+        summed[: len(before)] += before @ carry
+        state, step_back = step(summed, memory[:rows])
         trace.appendleft((current, before, step_back))
 
     def back(gradient, grads):
-        gradient, memory_gradient, deltas = gradient[order], np.zeros_like(memory), []
-        for current, _, step_back in trace:
-            deltas.append(step_back(gradient[: len(current)], memory_gradient[: len(current)]))
-            gradient[: len(current)] = deltas[-1] @ u
+        gradient, memory_gradient, deltas, carried = gradient[order[: len(state)]], np.zeros_like(memory), [], []
+        for current, before, step_back in trace:
+            deltas.append(step_back(gradient, memory_gradient[: len(current)]))
+            carried.append(deltas[-1][: len(before)])
+            gradient = carried[-1] @ u
         currents, befores, _ = zip(*trace)
-        deltas, read = np.concatenate(deltas), np.concatenate(currents)
-        grads[f"{encoder}.u"] += deltas.T @ np.concatenate(befores)
+        grads[f"{encoder}.u"] += np.concatenate(carried).T @ np.concatenate(befores)
+        per_cell = Scatter(np.concatenate(currents), len(used))(np.concatenate(deltas))
+        grads[f"{encoder}.w"] += per_cell.T @ vectors[used]
+        grads[f"{encoder}.b"] += per_cell.sum(axis=0)
         if encoder == "lstm":
-            deltas, read = Scatter(read, len(used))(deltas), np.arange(len(used))
-            grads["lstm.emb"] += Scatter(used, len(vectors))(deltas @ w)
-        grads[f"{encoder}.w"] += deltas.T @ vectors[used[read]]
-        grads[f"{encoder}.b"] += deltas.sum(axis=0)
+            grads["lstm.emb"] += Scatter(used, len(vectors))(per_cell @ w)
 
-    return state[np.argsort(order)], back
+    result = np.zeros_like(memory)
+    result[order[: len(state)]] = state
+    return result, back

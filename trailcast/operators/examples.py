@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailcast.functions import ColumnOrName
-from trailcast.functions.arrays import first_n
+from trailcast.functions.arrays import first_n, last_n
 from trailcast.operators.sequences import MIN_EVENTS, with_min_length
 
 SPLITS = ("train", "test")
@@ -40,6 +40,11 @@ def leave_last_out(
     )
 
 
+def latest_inputs(examples: DataFrame, count: int) -> DataFrame:
+    """Cut both inputs to their last ``count`` events, the context that an encoder reads."""
+    return examples.withColumns({f"{split}_cells": last_n(f"{split}_cells", count) for split in SPLITS})
+
+
 def timed_examples(sequences: DataFrame) -> DataFrame:
     """Two rows per sequence: ``split_name``, the input ``cells`` and ``times``, ``label_cell``, ``label_time``."""
     examples = [

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trailcast.functions.draws import Draws
 from trailcast.operators.graph.structure import EDGE_COLUMNS, FriendGraph
 from trailcast.operators.numbering import remap_ids
+from trailcast.operators.skew import as_lookup
 from trailcast.session import CONTRACTED_EDGES
 from trailcast.workspace import materialize
 
@@ -67,4 +68,4 @@ def components(graph: FriendGraph) -> DataFrame:
     """Every node's ``component_id``, the least ``user_id`` connected to it, and ``component_size``."""
     labels = materialize(component_labels(graph))
     summary = F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
-    return labels.join(materialize(labels.groupBy("label").agg(*summary)), "label").drop("label")
+    return labels.join(as_lookup(labels.groupBy("label").agg(*summary)), "label").drop("label")

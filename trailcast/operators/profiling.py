@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailcast.functions import ColumnOrName
 from trailcast.operators.cleaning import FLOATING_TYPES, missing_as_null
+from trailcast.operators.skew import as_lookup
 from trailcast.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8%, so a miss of 5% is six standard errors away.
@@ -57,7 +58,7 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     histogram = counts.groupBy("column_name", "count").agg(F.count("*").alias("values"))
     down_to_here = F.sum("values").over(Window.partitionBy("column_name").orderBy(F.desc("count")))
     ranks = histogram.select("column_name", "count", (down_to_here - F.col("values") + 1).alias("count_rank"))
-    return counts.join(ranks, ["column_name", "count"]).select(*counts.columns, "count_rank")
+    return counts.join(as_lookup(ranks), ["column_name", "count"]).select(*counts.columns, "count_rank")
 
 
 def value_range(df: DataFrame, lowest: ColumnOrName, highest: ColumnOrName) -> tuple[int, int]:

@@ -16,6 +16,7 @@ from trailcast.functions.ranking import (
     rank_of,
     top_cells,
 )
+from trailcast.operators.skew import as_lookup
 
 TRY_KEYS = ("experiment", "try_no")
 EPOCH_KEYS = (*TRY_KEYS, "epoch_no")
@@ -57,7 +58,7 @@ def batched_ranking_metrics(ranked: DataFrame, keys: Sequence[str], batch: str)
 def final_epochs(df: DataFrame) -> DataFrame:
     """The rows of the greatest ``epoch_no`` of each experiment and try. ``df`` is read twice."""
     last = df.groupBy(*TRY_KEYS).agg(F.max("epoch_no").alias("epoch_no"))
-    return df.join(last, list(EPOCH_KEYS), "left_semi")
+    return df.join(as_lookup(last), list(EPOCH_KEYS), "left_semi")
 
 
 def learning_summary(scores: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from trailcast.functions.arrays import first_n, last_n, one_hot
 from trailcast.functions.draws import Draws
 from trailcast.functions.vectors import noise_vector
 from trailcast.models.layers import WIDTH
+from trailcast.models.recurrent import LSTM_CONTEXT_EVENTS
 from trailcast.operators.examples import (
     SHORT_HISTORY,
     SPLITS,
@@ -35,9 +36,6 @@ __all__ = [
     "score_user_vectors",
 ]
 
-# The LSTM encoder reads at most this many of a user's latest events.
-LSTM_CONTEXT_EVENTS = 64_000
-
 
 def embed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every event's cell by its vector in the saved next-cell model, as input for outside encoders."""

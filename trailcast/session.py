@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Joins against a hot key rely on adaptive execution to split the oversized partition.
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -38,12 +38,12 @@ BLOCK_ARCS = Setting("spark.trailcast.blockArcs", 32_768)
 # Component search shrinks the graph until no more than this many edges remain.
 CONTRACTED_EDGES = Setting("spark.trailcast.contractedEdges", 100_000)
 # A batch of more views than this is compared tile by tile.
-TILE_VIEWS = Setting("spark.trailcast.tileViews", 256)
+TILE_VIEWS = Setting("spark.trailcast.tileViews", 4_096)
 
 
 def build_session(app_name: str, master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

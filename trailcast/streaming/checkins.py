@@ -9,7 +9,7 @@ from trailcast.operators.cleaning import complete_checkins, timed_checkins
 from trailcast.operators.grid import Grid
 from trailcast.operators.sequences import MAX_EVENTS, earliest_events, pack_event, unpack_events
 from trailcast.sources.keyed_table import KeyedTable
-from trailcast.streaming.live_table import LiveTable
+from trailcast.streaming.live_table import LiveTable, first_arrivals
 
 _DAILY_SCHEMA = "event_date date, checkin_count bigint, user_count bigint"
 _HISTORY_SCHEMA = "user_id bigint, event_count bigint, cells array<int>, times array<bigint>"
@@ -21,7 +21,7 @@ def live_daily_counts(checkins: DataFrame, path: str) -> LiveTable:
     The state holds one small entry per day and user, so no day's users are ever gathered in one place.
     """
     dated = timed_checkins(checkins).select(utc_date("unix_time").alias("event_date"), "user_id")
-    first_visits = dated.where(F.col("user_id").isNotNull()).distinct()
+    first_visits = first_arrivals(dated.where(F.col("user_id").isNotNull()), dated.columns)
     marks = dated.withColumn("is_checkin", F.lit(True)).unionByName(first_visits.withColumn("is_checkin", F.lit(False)))
     counts = marks.groupBy("event_date").agg(
         F.count_if("is_checkin").alias("checkin_count"), F.count_if(~F.col("is_checkin")).alias("user_count")

@@ -1,14 +1,32 @@
 """A stream together with the stored table that it maintains."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trailcast.sources.keyed_table import KeyedTable
 
 
+def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
+    """The first row of each ``key`` that the stream ever delivers.
+
+    Spark's deduplication of a stream does not combine before its shuffle, so each task first drops the copies
+    that it holds, and a flood of one row cannot swamp one partition of the state.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table([*batch.select(key).columns, np.arange(len(batch))], [*key, "row"])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(key)
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """``changes`` turns each micro-batch of ``stream`` into the rows to upsert into ``table``."""

@@ -1,9 +1,5 @@
 """Live tables over a stream of recommendation requests that are delivered at least once."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +8,15 @@ from trailcast.operators.recommender import ANSWER_SCHEMA, Recommender
 from trailcast.operators.scoring import predicted_cell
 from trailcast.sources.keyed_table import KeyedTable
 from trailcast.sources.messages import parse_requests
-from trailcast.streaming.live_table import LiveTable
+from trailcast.streaming.live_table import LiveTable, first_arrivals
 
 _PREDICTION_SCHEMA = "user_id bigint, request_id bigint, sent_at timestamp, best_cell int"
 
 
-def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's deduplication does not combine before its shuffle, so a flood of one request is thinned first."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
-
-
 def live_answers(requests: DataFrame, recommender: Recommender, path: str) -> LiveTable:
     """One answer per ``request_id``, appended when the request first arrives."""
     table = KeyedTable(requests.sparkSession, path, ANSWER_SCHEMA, ("request_id",), append_only=True)
-    thinned = requests.mapInArrow(_without_local_copies, requests.schema)
-    return LiveTable(thinned.dropDuplicates(["request_id"]), table, recommender.answer)
+    return LiveTable(first_arrivals(requests, ["request_id"]), table, recommender.answer)
 
 
 def live_predictions(requests: DataFrame, model: Weights, path: str) -> LiveTable:

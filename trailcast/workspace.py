@@ -62,6 +62,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a join side that holds computed vectors, whose size the planner would far underestimate."""
+    return df.hint("merge")
+
+
 def spread(df: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of ``df`` ahead of costly per-row work. Naming a key spares a local sort.
 

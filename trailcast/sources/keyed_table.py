@@ -13,7 +13,7 @@ from trailcast.workspace import materialize
 # The usual label of the rows that a table starts with.
 FIRST_LOAD = "initial"
 
-_MARKER = re.compile(r"/version=(\d+)/_applied-(snapshot|changes)-([^/]+)\Z")
+_MARKER = re.compile(r"/_applied/(\d+)-(snapshot|changes)-([^/]+)\Z")
 
 
 class _Version(NamedTuple):
@@ -53,10 +53,10 @@ class KeyedTable:
         if compact:
             changes = materialize(rows)
             rows = self._overlay(self.read(), changes, changes)
-        folder = self._folder(versions[-1].number + 1 if versions else 0)
-        rows.write.parquet(folder, mode="overwrite")
+        number = versions[-1].number + 1 if versions else 0
+        rows.write.parquet(self._folder(number), mode="overwrite")
         kind = "snapshot" if compact or not versions else "changes"
-        files.write_text(self.spark, f"{folder}/_applied-{kind}-{label}")
+        files.write_text(self.spark, f"{self.path}/_applied/{number}-{kind}-{label}")
 
     def read(self) -> DataFrame:
         live = self._live(self._versions())
@@ -82,7 +82,7 @@ class KeyedTable:
         return f"{self.path}/version={number}"
 
     def _versions(self) -> list[_Version]:
-        markers = map(_MARKER.search, files.matching(self.spark, f"{self.path}/version=*/_applied-*"))
+        markers = map(_MARKER.search, files.matching(self.spark, f"{self.path}/_applied/*"))
         return sorted(_Version(int(found[1]), found[2] == "snapshot", found[3]) for found in markers)
 
     @staticmethod

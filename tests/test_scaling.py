@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import final_plan
+from trailcast.functions.arrays import array_literal
 from trailcast.operators.graph.links import with_end_vectors
 from trailcast.operators.graph.structure import FriendGraph, edges_among, undirected_edges
 from trailcast.operators.grid import fit_grid, visited_places
@@ -89,6 +90,12 @@ def test_scans_are_pruned_and_filtered(spark, small_dir, configure):
     assert "LessThanOrEqual(latitude" in final_plan(grid.lookup_cell_checkins(spark, small_dir))
 
 
+def test_long_lookup_lists_are_constants_of_the_plan(spark):
+    looked_up = spark.range(3).select(F.get(array_literal([7, None, 9] * 20_000, "int"), F.col("id").cast("int")))
+    assert looked_up.collect() == [(7,), (None,), (9,)]
+    assert "from_json" not in final_plan(looked_up.toDF("value"))
+
+
 def test_halving_a_grid_equals_fitting_half_the_bins(skewed):
     places = visited_places(skewed.selectExpr("sin(user_id) AS latitude", "cos(user_id) AS longitude"))
     assert fit_grid(places, 24).halved() == fit_grid(places, 12)

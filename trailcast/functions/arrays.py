@@ -1,5 +1,6 @@
 """Cutting, padding and indexing lists. Positions count from 1, as in Spark."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from trailcast.functions import ColumnOrName
 
 
+def array_sql(values: Iterable, element_type: str) -> str:
+    """SQL for a constant list of numbers, in which None is null. It folds to one literal however long it is."""
+    return f"from_json('{json.dumps(list(values))}', 'array<{element_type}>')"
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
-    """A constant list of numbers, in which None is null. It folds to one literal however long it is."""
-    text = ",".join(map(str, values))
-    return (F.split(F.lit(text), ",") if text else F.array()).try_cast(f"array<{element_type}>")
+    return F.expr(array_sql(values, element_type))
 
 
 def is_null_free(values: ColumnOrName) -> Column:

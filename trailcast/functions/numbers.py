@@ -1,7 +1,6 @@
 """Scalar arithmetic that stays finite and exact where the plain formula would not."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,16 +26,3 @@ def log_loss(logit: ColumnOrName, label: ColumnOrName) -> Column:
     """Binary cross-entropy of a logit, finite however large the logit is."""
     logit = as_column(logit)
     return F.greatest(logit, F.lit(0.0)) - logit * as_column(label) + F.log1p(F.exp(-F.abs(logit)))
-
-
-def edges_below(value: str, edges: Sequence[float]) -> str:
-    """SQL for how many of the ascending, finite ``edges`` lie strictly below ``value``, by binary search."""
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        edge = f"{edges[middle]}{'D' if isinstance(edges[middle], float) else ''}"
-        return f"if({value} > {edge}, {search(middle + 1, high)}, {search(low, middle)})"
-
-    return search(0, len(edges))

@@ -20,9 +20,8 @@ _PAGE_RUN = 65_536
 
 
 def cell_visits(places: DataFrame, cell_count: int) -> list[int]:
-    """The total ``visit_count`` of each cell from 0 to ``cell_count - 1``."""
-    known = places.where(F.col("cell").between(0, cell_count - 1))
-    totals = dict(known.groupBy("cell").agg(F.sum("visit_count")).collect())
+    """The total ``visit_count`` of each cell; all must lie from 0 to ``cell_count - 1``."""
+    totals = dict(places.groupBy("cell").agg(F.sum("visit_count")).collect())
     return [totals.get(cell, 0) for cell in range(cell_count)]
 
 
@@ -45,9 +44,8 @@ class PlaceSampler:
     @classmethod
     def build(cls, places: DataFrame, cell_count: int) -> "PlaceSampler":
         """Index distinct ``cell``, ``latitude`` and ``longitude`` rows with their ``visit_count``."""
-        known = places.where(F.col("cell").between(0, cell_count - 1))
         order = ["cell", "latitude", "longitude"]
-        line = running_starts(known.select(*order, "visit_count"), order, "visit_count")
+        line = running_starts(places.select(*order, "visit_count"), order, "visit_count")
         spans = line.withColumn("last", F.col("start") + F.col("visit_count") - 1)
         first_page, last_page = int_div("start", _PAGE_VISITS), int_div("last", _PAGE_VISITS)
         runs = spans.withColumn("run", F.explode(F.sequence(first_page, last_page, F.lit(_PAGE_RUN))))

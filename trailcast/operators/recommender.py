@@ -25,8 +25,10 @@ class Recommender:
     @classmethod
     def build(cls, model: Weights, visits: DataFrame, seed: int = 0) -> "Recommender":
         """``visits`` has one row of ``cell``, ``latitude`` and ``longitude`` per past check-in."""
-        places = visits.groupBy("cell", "latitude", "longitude").agg(F.count("*").alias("visit_count"))
-        return cls(model, PlaceSampler.build(places, len(model["rec.emb"])), seed)
+        cell_count = len(model["rec.emb"])
+        known = visits.where(F.col("cell").between(0, cell_count - 1))
+        places = known.groupBy("cell", "latitude", "longitude").agg(F.count("*").alias("visit_count"))
+        return cls(model, PlaceSampler.build(places, cell_count), seed)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """One row of ``ANSWER_SCHEMA`` per request, whose ``request_id`` must be unique.

@@ -26,9 +26,9 @@ _SCORED_ROWS = 2_048
 
 def cell_vector(model: Weights, encoder: str, cell: ColumnOrName) -> Column:
     """The vector that stands for a cell in the input of an encoder."""
-    vectors = model[f"{encoder}.emb"].astype(np.float32)
+    vectors = model[f"{encoder}.emb"]
     width = vectors.shape[1]
-    return F.slice(array_literal(vectors.ravel(), "float"), as_column(cell) * width + 1, width)
+    return F.slice(array_literal(vectors.ravel().tolist(), "float"), as_column(cell) * width + 1, width)
 
 
 def history_vector(model: Weights, encoder: str, cells: ColumnOrName, normalized: bool = False) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trailcast.functions import ColumnOrName, as_column
 from trailcast.functions.arrays import array_literal, pad_left
-from trailcast.functions.numbers import edges_below
 from trailcast.functions.times import time_bin
 from trailcast.operators.grid import MAX_BINS
 from trailcast.operators.profiling import value_range
@@ -44,9 +43,10 @@ def earliest_events(events: DataFrame, count: int) -> DataFrame:
     """List each user's first ``count`` events by ``unix_time``, then ``cell``.
 
     Spark applies the cut before the shuffle too, so a busy user sends ``count`` rows per input partition.
+    Events without a cell are not listed.
     """
     packed = events.select("user_id", pack_event().alias("event"))
-    event_no = F.row_number().over(Window.partitionBy("user_id").orderBy("event"))
+    event_no = F.row_number().over(Window.partitionBy("user_id").orderBy(F.asc_nulls_last("event")))
     earliest = packed.withColumn("event_no", event_no).where(F.col("event_no") <= count)
     lists = earliest.groupBy("user_id").agg(F.sort_array(F.collect_list("event")).alias("events"))
     return lists.select("user_id", *unpack_events())
@@ -79,8 +79,12 @@ def explode_events(sequences: DataFrame) -> DataFrame:
 
 def gap_bins(cut_hours: Sequence[float]) -> Column:
     """For each of a row's ``times``, how many cut points lie strictly below the hours since the one before."""
-    gaps = f"transform(times, (time, index) -> (time - times[greatest(index - 1, 0)]) / {_SECONDS_PER_HOUR})"
-    return F.expr(f"transform({gaps}, gap -> {edges_below('gap', sorted(cut_hours))})")
+
+    def hours_since_previous(time: Column, index: Column) -> Column:
+        return (time - F.get("times", F.greatest(index - 1, F.lit(0)))) / _SECONDS_PER_HOUR
+
+    gaps = F.transform("times", hours_since_previous)
+    return F.transform(gaps, lambda gap: sum(((gap > cut).cast("int") for cut in cut_hours), F.lit(0)))
 
 
 def snapshots(

@@ -136,7 +136,8 @@ def bin_event_times(spark: SparkSession, data_dir: str, bins: int = TIME_BINS) -
 
 def bin_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the hours between a user's events into categories."""
-    return read_table(spark, data_dir, "user_sequences").select("user_id", gap_bins(GAP_CUT_HOURS).alias("gap_bins"))
+    sequences = spread(read_table(spark, data_dir, "user_sequences"), "user_id")
+    return sequences.select("user_id", gap_bins(GAP_CUT_HOURS).alias("gap_bins"))
 
 
 def history_snapshots(spark: SparkSession, data_dir: str, context: int = 128) -> DataFrame:

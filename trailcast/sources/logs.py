@@ -91,16 +91,18 @@ def metric_entries(logs: DataFrame) -> DataFrame:
 
 def learning_curves(logs: DataFrame) -> DataFrame:
     """One row per ``Epoch:`` line, with a column for each of ``EPOCH_LABELS``."""
+
+    def value_after(label: str) -> Column:
+        # An absent label gives empty text, and a failing cast is slow.
+        return F.nullif(F.regexp_extract("line", f"{label}: ({_NUMBER})?", 1), F.lit("")).try_cast("double")
+
     patterns = {**EPOCH_LABELS, "hits_at_1": "[Hh]its@1"}
     lines = logs.select("log_path", F.posexplode(F.split("log_text", "\n")).alias("pos", "line"))
     return lines.where(F.col("line").rlike(r"\AEpoch: \d")).select(
         "log_path",
         (F.col("pos") + 1).alias("line_no"),
         F.regexp_extract("line", r"(\d+)", 1).try_cast("int").alias("epoch_no"),
-        *[
-            F.regexp_extract("line", f"{label}: ({_NUMBER})?", 1).try_cast("double").alias(name)
-            for name, label in patterns.items()
-        ],
+        *[value_after(label).alias(name) for name, label in patterns.items()],
     )
 
 

@@ -33,6 +33,7 @@ def live_histories(checkins: DataFrame, grid: Grid, path: str, max_events: int =
     """Each user's number of complete check-ins and the earliest ``max_events`` of them, under a fixed grid.
 
     The stored rows are the state. Each micro-batch is cut to a bounded list per user before it meets them.
+    A check-in where the grid has no cell is counted but not listed.
     """
     table = KeyedTable(checkins.sparkSession, path, _HISTORY_SCHEMA, ("user_id",))
 

@@ -11,7 +11,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.helpers import by_key, lines_in, rows_of, write_tables
+from tests.helpers import assert_same_rows, by_key, lines_in, rows_of, write_tables
 from trailcast.models.next_cell import encode
 from trailcast.plans import pretraining, serving, studies, training
 from trailcast.sources.logs import learning_curves, read_log_files
@@ -134,8 +134,11 @@ def test_transformer_vectors_come_from_the_saved_encoder(spark, awkward_dir, tmp
         assert_allclose(first[user]["vec"], encode(encoder, "transformer", pa.array([cells]))[0], atol=1e-10)
 
 
-def test_side_vector_study(spark, planted_dir, tmp_path):
-    assert_sound_metrics(rows_of(studies.side_vector_study(spark, planted_dir, str(tmp_path))), 9, USERS)
+def test_side_vector_study_is_repeatable(spark, planted_dir, tmp_path, act_large):
+    rows = rows_of(studies.side_vector_study(spark, planted_dir, str(tmp_path)))
+    assert_sound_metrics(rows, 9, USERS)
+    act_large()
+    assert_same_rows(studies.side_vector_study(spark, planted_dir, tries=1), [row for row in rows if not row["try_no"]])
     headers = lines_in(tmp_path / "metrics" / "experiment=noise")[::7]
     assert headers == ["Try: 0, Seed: 0", "Try: 1, Seed: 10", "Try: 2, Seed: 20"]
 

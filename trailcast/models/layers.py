@@ -28,6 +28,11 @@ def filled(length: int, value: float = 0.0) -> np.ndarray:
     return np.full(length, value, np.float32)
 
 
+def in_double_precision(weights: Weights) -> Weights:
+    """Weights whose results, once cut back to single precision, do not depend on how rows were batched."""
+    return {name: tensor.astype(np.float64) for name, tensor in weights.items()}
+
+
 def chain(x, *layers: Callable[..., Applied]) -> Applied:
     backs = []
     for layer in layers:

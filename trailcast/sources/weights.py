@@ -10,10 +10,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from trailcast.models.layers import Weights
+from trailcast.sources import files
 from trailcast.sources.tables import SCHEMAS, table_path
 
-MAX_TENSORS = 64
-MAX_TENSOR_VALUES = 8_000_000
+MAX_MODEL_BYTES = 256 * 2**20
+
+
+def check_model_size(byte_count: int) -> None:
+    if byte_count > MAX_MODEL_BYTES:
+        raise ValueError(f"Weights of {byte_count} bytes are too large to send to every task.")
 
 
 def save_model(spark: SparkSession, weights: Weights, path: str) -> None:
@@ -29,13 +34,11 @@ def save_model(spark: SparkSession, weights: Weights, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str, *parts: str) -> Weights:
     """Load the tensors named ``<part>.*`` for the given parts, or all, in double precision."""
+    check_model_size(files.size_of(spark, path))
     tensors = spark.read.schema(SCHEMAS["model_weights"]).parquet(path)
     if parts:
         tensors = tensors.where(F.substring_index("tensor", ".", 1).isin(*parts))
-    bounded = F.when(F.size("weights") <= MAX_TENSOR_VALUES, F.col("weights")).alias("weights")
-    table = tensors.select("tensor", "shape", bounded).limit(MAX_TENSORS + 1).toArrow()
-    if table.num_rows > MAX_TENSORS or table["weights"].null_count:
-        raise ValueError(f"The model at {path} is too large to send to every task.")
+    table = tensors.toArrow()
     names = table["tensor"].to_pylist()
     if absent := set(parts) - {name.partition(".")[0] for name in names}:
         raise ValueError(f"The model at {path} has no tensors for {sorted(absent)}.")

@@ -22,7 +22,7 @@ from trailcast.functions.numbers import int_div
 from trailcast.models.layers import Weights
 from trailcast.sources import files
 from trailcast.sources.logs import epoch_line
-from trailcast.sources.weights import load_model, save_model
+from trailcast.sources.weights import MAX_MODEL_BYTES, check_model_size, load_model, save_model
 
 log = logging.getLogger(__name__)
 
@@ -143,6 +143,8 @@ def _average(parts: pa.Table) -> pa.Table:
 
 
 def _run_epoch(shards: DataFrame, shard_count: int, runs: Mapping[str, Run], schedule: Schedule) -> dict[str, Run]:
+    byte_count = sum(tensor.nbytes for run in runs.values() for tensor in run.weights.values())
+    check_model_size(byte_count)
     shared = shards.sparkSession.sparkContext.broadcast({name: run.weights for name, run in runs.items()})
     bare = {name: replace(run, weights={}) for name, run in runs.items()}
 
@@ -158,7 +160,7 @@ def _run_epoch(shards: DataFrame, shard_count: int, runs: Mapping[str, Run], sch
                     yield pa.RecordBatch.from_pylist(parts)
 
     parts = shards.mapInArrow(train, _PARTS)
-    while shard_count > _FAN_IN:
+    while shard_count > min(_FAN_IN, MAX_MODEL_BYTES // byte_count):
         parts = parts.groupBy(*_PART_KEYS, int_div("shard", _FAN_IN)).applyInArrow(_average, _PARTS)
         shard_count = math.ceil(shard_count / _FAN_IN)
     averaged = _average(parts.toArrow()).to_pylist()
@@ -167,6 +169,8 @@ def _run_epoch(shards: DataFrame, shard_count: int, runs: Mapping[str, Run], sch
     after = {name: replace(run, weights=dict(run.weights), history=[*run.history, {}]) for name, run in runs.items()}
     for part in averaged:
         run, values = after[part["run"]], np.frombuffer(part["content"], np.float32)
+        if not np.isfinite(values).all():
+            raise FloatingPointError(f"Fitting {part['run']} has diverged: {part['name']} is not finite.")
         if part["is_measure"]:
             run.history[-1][part["name"]] = float(values[0])
         else:

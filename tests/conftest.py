@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         # Not UTC, so that a job that leans on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("trailcast tests", "local[*]", settings)
+    session = build_session("trailcast tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

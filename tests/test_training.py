@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import by_hand
@@ -187,6 +188,17 @@ def test_a_fit_depends_on_neither_partitioning_nor_test_labels_nor_stops(spark,
     assert (fitted_weights(examples.limit(0), checkpoint_dir=str(tmp_path)) == expected).all()
 
 
+def test_a_fit_survives_failing_tasks(spark, planted_dir):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            raise RuntimeError("lost")
+
+    examples = pretraining.short_examples(spark, planted_dir)
+    shaken = fitted_weights(examples, augment=lambda shards, _: shards.mapInArrow(fail_on_first_attempt, shards.schema))
+    assert (shaken == fitted_weights(examples)).all()
+
+
 def test_a_tree_of_averages_equals_one_average(spark, planted_dir, monkeypatch):
     examples = pretraining.short_examples(spark, planted_dir)
     flat = fitted_weights(examples, epochs=1, batch_size=16)

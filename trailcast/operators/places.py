@@ -15,7 +15,7 @@ from trailcast.workspace import materialize
 
 RECOMMENDED_PLACES = 10
 _PAGE_VISITS = 32
-# The pages of a very busy place are listed in runs of this many, so that no single list grows with it.
+# The pages of a very busy place are listed in runs of this many, which different tasks write.
 _PAGE_RUN = 65_536
 
 
@@ -49,9 +49,12 @@ class PlaceSampler:
         spans = line.withColumn("last", F.col("start") + F.col("visit_count") - 1)
         first_page, last_page = int_div("start", _PAGE_VISITS), int_div("last", _PAGE_VISITS)
         runs = spans.withColumn("run", F.explode(F.sequence(first_page, last_page, F.lit(_PAGE_RUN))))
+        visits = cell_visits(line, cell_count)
+        if max(visits, default=0) > _PAGE_VISITS * _PAGE_RUN:
+            runs = runs.repartition(places.sparkSession.sparkContext.defaultParallelism, "run")
         page = F.explode(F.sequence("run", F.least(F.col("run") + _PAGE_RUN - 1, last_page)))
         pages = runs.select(page.alias("page"), "start", "last", F.struct("latitude", "longitude").alias("place"))
-        return cls(materialize(pages), cell_visits(line, cell_count))
+        return cls(materialize(pages), visits)
 
     def recommend(
         self, predictions: DataFrame, key: str, count: int = RECOMMENDED_PLACES, seed: int = 0

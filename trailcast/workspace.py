@@ -1,25 +1,35 @@
 """The shared folder in which jobs cut their lineage and, by default, leave their outputs."""
 
 import logging
-import tempfile
+import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailcast.sources.files import locate
+from trailcast.sources.files import locate, size_of
 
 log = logging.getLogger(__name__)
 
+LOCAL_FOLDER_VARIABLE = "TRAILCAST_LOCAL_DIR"
+
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It then uses ``TRAILCAST_LOCAL_DIR``, or else its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="trailcast-"))
-        folder = context.getCheckpointDir()
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 
@@ -44,18 +54,34 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table in the shared folder and return a scan of it.
 
-    The table outlives any executor, ends the lineage and tells the planner its true size, so it is
-    broadcast only when it really is small. It is removed when the application ends.
+    The table outlives any executor, ends the lineage and tells the planner its true size, so it is broadcast
+    only when it really is small. It is removed when the enclosing ``scratch_scope`` or the application ends.
     """
     path = fresh_folder(df.sparkSession, "scratch")
+    _scoped_tables.get([]).append(path)
     stored = write_and_reload(df, path)
     file_system, location = locate(df.sparkSession, path)
     file_system.deleteOnExit(location)
     return stored
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the scratch tables that ``materialize`` made inside it."""
+    made: list[str] = []
+    token = _scoped_tables.set(made)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for path in made:
+            file_system, location = locate(spark, path)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, for tables of dense vectors, which Parquet encodes slowly and cannot compress."""
+    """Like ``materialize``, in Spark's own row format, which suits dense vectors. No scope removes it."""
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
@@ -67,11 +93,19 @@ def never_broadcast(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def _has_few_splits(df: DataFrame, cores: int) -> bool:
+    files = [] if df.isStreaming else df.inputFiles()
+    if not 0 < len(files) < cores:
+        return False
+    conf = df.sparkSession._jsparkSession.sessionState().conf()
+    smallest_split = min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes())
+    return sum(size_of(df.sparkSession, unquote(file)) for file in files) < cores * smallest_split
+
+
 def spread(df: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of ``df`` ahead of costly per-row work. Naming a key spares a local sort.
 
-    Only input that comes in fewer files than there are cores is dealt out, so large tables pay no shuffle.
+    Only input with too few bytes for one split per core is dealt out, so large tables pay no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    is_narrow = not df.isStreaming and 0 < len(df.inputFiles()) < cores
-    return df.repartition(cores, *unique_key) if is_narrow else df
+    return df.repartition(cores, *unique_key) if _has_few_splits(df, cores) else df

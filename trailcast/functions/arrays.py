@@ -10,7 +10,7 @@ from trailcast.functions import ColumnOrName
 
 
 def array_sql(values: Iterable, element_type: str) -> str:
-    """SQL for a constant list of numbers, in which None is null. It folds to one literal however long it is."""
+    """SQL for a constant list of numbers or plain words; None is null. It folds to one literal however long it is."""
     return f"from_json('{json.dumps(list(values))}', 'array<{element_type}>')"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trailcast.functions.draws import Draws
 from trailcast.operators.graph.structure import EDGE_COLUMNS, FriendGraph
 from trailcast.operators.numbering import remap_ids
-from trailcast.operators.skew import as_lookup
+from trailcast.operators.skew import hot_keys, salted_join, with_group_values
 from trailcast.session import CONTRACTED_EDGES
 from trailcast.workspace import materialize
 
@@ -40,32 +40,37 @@ def _label_remainder(edges: pa.Table) -> pa.Table:
 
 
 def _follow(labels: DataFrame, later: DataFrame) -> DataFrame:
-    """Replace each label by what a later pass merged it into, if anything."""
-    joined = labels.join(later.toDF("label", "later_label"), "label", "left")
+    """Replace each label by what a later pass merged it into, if anything. A lucky hub's label is a hot key."""
+    later, hot = later.toDF("label", "later_label"), hot_keys(labels, ["label"])
+    joined = salted_join(labels, later, "label", hot, F.xxhash64("user_id"), "left")
     return joined.select("user_id", F.coalesce("later_label", "label").alias("label"))
 
 
-def component_labels(graph: FriendGraph) -> DataFrame:
-    """``user_id`` and a ``label`` that two nodes share exactly when they are connected.
+def label_linked_nodes(edges: DataFrame) -> DataFrame:
+    """For every end of a stored two-column table of edges: the node, and one node of its component as ``label``.
 
     The last passes of a contraction cost a shuffle each for a handful of edges, so once the contracted
     graph is within ``CONTRACTED_EDGES``, one task finishes it.
     """
-    limit = CONTRACTED_EDGES.get(graph.edges.sparkSession)
-    passes, edges = [graph.nodes.withColumn("label", F.col("user_id"))], graph.edges
-    while True:
-        labels, edges = _contract(edges, len(passes))
+    limit = CONTRACTED_EDGES.get(edges.sparkSession)
+    passes, edges = [], edges.toDF(*EDGE_COLUMNS)
+    while not passes or edges.count() > limit:
+        labels, edges = _contract(edges, len(passes) + 1)
         passes.append(labels)
-        if edges.count() <= limit:
-            break
     final = edges.groupBy().applyInArrow(_label_remainder, "user_id bigint, label bigint")
     for labels in reversed(passes):
         final = _follow(labels, final)
     return final
 
 
+def component_labels(graph: FriendGraph) -> DataFrame:
+    """``user_id`` and a ``label`` that two nodes share exactly when they are connected."""
+    labelled = graph.nodes.join(label_linked_nodes(graph.edges), "user_id", "left")
+    return labelled.withColumn("label", F.coalesce("label", "user_id"))
+
+
 def components(graph: FriendGraph) -> DataFrame:
     """Every node's ``component_id``, the least ``user_id`` connected to it, and ``component_size``."""
     labels = materialize(component_labels(graph))
-    summary = F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
-    return labels.join(as_lookup(labels.groupBy("label").agg(*summary)), "label").drop("label")
+    summary = {"component_id": F.min("user_id"), "component_size": F.count("*")}
+    return with_group_values(labels, ["label"], **summary).drop("label")

@@ -17,6 +17,10 @@ from trailcast.workspace import materialize
 
 _MAX_BROADCAST_ROWS = 1_000_000
 _MIN_SALTS = 16
+# Hot keys are told from one row in so many. They have at least so many rows, and there are at most so many.
+_SAMPLE_EVERY = 16
+_MIN_HOT_ROWS = 64
+_MAX_HOT_KEYS = 100_000
 
 
 def as_lookup(df: DataFrame) -> DataFrame:
@@ -75,15 +79,54 @@ def number_within(
     return numbered.unionByName(shifted.drop("_first"))
 
 
-def salted_join(df: DataFrame, table: DataFrame, key: str, heavy: DataFrame | None, scatter: Column) -> DataFrame:
-    """Inner-join a ``table`` with one row per ``key``, dealing the rows of ``heavy_keys`` out by ``scatter``.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that hold a noticeable share of a sample of ``df``, with their estimated ``_rows``, for broadcast.
 
-    Adaptive execution judges a partition by its input. This is for joins whose output is far wider.
+    Each holds over 1 / ``_MAX_HOT_KEYS`` of the sample, which bounds their number. The sample is a hash of
+    the rows, so every reader sees the same keys. It only decides how rows are dealt out, never a result.
+    """
+    sample = df.where(F.pmod(F.xxhash64(F.lit("hot keys"), "*"), F.lit(_SAMPLE_EVERY)) == 0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") * _SAMPLE_EVERY).alias("_rows"))
+    least = sizes.agg(F.greatest(F.sum("_rows") / _MAX_HOT_KEYS, F.lit(_MIN_HOT_ROWS))).scalar()
+    return F.broadcast(sizes.where(F.col("_rows") > least))
+
+
+def with_group_values(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Give every row the named aggregates of the rows that share its null-free ``keys``, in one shuffle.
+
+    This is a window over the keys, except that hot keys are aggregated before the shuffle and their rows
+    scattered. ``df`` is read three times, so it should be a stored table or a cheap view of one.
+    """
+    hot_values = [aggregate.alias(f"_{name}") for name, aggregate in aggregates.items()]
+    hot = df.join(hot_keys(df, keys), list(keys), "left_semi").groupBy(*keys).agg(*hot_values)
+    marked = df.join(F.broadcast(hot.withColumn("_is_hot", F.lit(True))), list(keys), "left")
+    is_hot = F.col("_is_hot")
+    group = Window.partitionBy(*keys, F.when(is_hot, F.hash(*df.columns)))
+    values = [
+        F.when(is_hot, F.col(f"_{name}")).otherwise(aggregate.over(group)).alias(name)
+        for name, aggregate in aggregates.items()
+    ]
+    return marked.select(*df.columns, *values)
+
+
+def salted_join(
+    df: DataFrame,
+    table: DataFrame,
+    key: str,
+    heavy: DataFrame | None,
+    scatter: Column,
+    how: str = "inner",
+    salt_rows: int | None = None,
+) -> DataFrame:
+    """Join a ``table`` with one row per ``key``, dealing the rows of ``heavy`` keys out by ``scatter``.
+
+    ``heavy`` comes from ``heavy_keys`` or ``hot_keys``. About ``salt_rows`` rows of such a key stay together.
     """
     if heavy is None:
-        return df.join(table, key)
+        return df.join(table, key, how)
     sizes = heavy.toDF(key, "_rows")
-    salts = F.coalesce(F.ceil(F.col("_rows") * _MIN_SALTS / HEAVY_KEY_ROWS.get(df.sparkSession)), F.lit(1))
+    salt_rows = salt_rows or HEAVY_KEY_ROWS.get(df.sparkSession) / _MIN_SALTS
+    salts = F.coalesce(F.ceil(F.col("_rows") / salt_rows), F.lit(1))
     dealt = df.join(sizes, key, "left").withColumn("_salt", F.pmod(scatter, salts))
     copied = table.join(sizes, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"]).drop("_rows", "_salt")
+    return dealt.join(copied, [key, "_salt"], how).drop("_rows", "_salt")

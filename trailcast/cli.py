@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from trailcast.plans import (
     conversion,
@@ -47,10 +47,10 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="trailcast", description="Run one job of the next-place recommender.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="trailcast", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -60,12 +60,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     name, result_path, master = (options.pop(key) for key in ("job", "result", "master"))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("trailcast").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"trailcast {name}", master), **options)
+    result = jobs[name](build_session(f"trailcast {name}", master), **options)
     if result_path:
         result.write.parquet(result_path, mode="overwrite")
     else:

@@ -1,6 +1,7 @@
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from tests.llm.corpora import documents, in_order
 from trailcast.llm.bpe import BytePairCodec
 from trailcast.llm.jobs import BYTE_TOKENIZER, PACKING_TOKENIZER
 from trailcast.llm.token_automaton import compile_merges
-from trailcast.llm.word_cache import encode_words, id_buffer, read_tokenizer
+from trailcast.llm.word_cache import WordCache, id_buffer, read_tokenizer
 
 # Made-up scraps of text at which tokenizers tend to differ.
 SCRAPS = [*" \t\n\r\x0b\x1c\x00\x85\xa0 　'sd1².,é́İΣ中🙂࢏\U00011de0", "  ", "'ll", "the", " The", "<|endoftext|>"]
@@ -70,15 +71,21 @@ def test_any_ids_decode_as_in_the_library(spark, codec):
     assert buffers.select(codec.decode("ids")).collect() == expected
 
 
-def test_a_full_cache_forgets_but_stays_right(monkeypatch):
-    monkeypatch.setattr("trailcast.llm.word_cache._MAX_WORDS", 4)
-    cache, words = {}, [*"abcdefabc", "x" * 99]
+def test_a_full_cache_forgets_its_newer_words_but_stays_right():
+    asked = []
+
+    def encode_new(words: list[str]) -> list[bytes]:
+        asked.append("".join(words))
+        return [word.upper().encode() for word in words]
+
+    cache = WordCache(encode_new, max_bytes=50)
     for _ in range(2):
-        assert encode_words(words, cache, lambda new: [word.encode() for word in new]) == "".join(words).encode()
-        assert len(cache) <= 4
+        assert cache.encode(pa.array([list("abcdefab"), [], ["c"]])).to_pylist() == [b"ABCDEFAB", b"", b"C"]
+    assert asked == ["abcdef", "def"]
 
 
 def test_an_empty_table_and_an_unsupported_file(spark, codec):
     assert documents(spark, []).select(codec.encode("text")).collect() == []
+    assert documents(spark, [(1, None)]).select(codec.encode("text")).collect() == [(b"",)]
     with pytest.raises(ValueError, match="byte-level"):
         BytePairCodec(spark, PACKING_TOKENIZER)

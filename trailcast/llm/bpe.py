@@ -1,21 +1,24 @@
 """Byte-level BPE as column functions, on the automaton that is compiled from a tokenizer file."""
 
 import json
-from functools import partial
+import re
+import string
+from collections.abc import Callable
 
 import numpy as np
-import regex
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from trailcast.functions import ColumnOrName
-from trailcast.llm.documents import sliced_udf, whole_text
+from trailcast.llm.documents import sliced_udf, value_udf, whole_text
 from trailcast.llm.token_automaton import TokenAutomaton, compile_merges
-from trailcast.llm.word_cache import ID_TYPE, encode_words, id_buffer, read_tokenizer
+from trailcast.llm.word_cache import ID_TYPE, TEXTS_AT_ONCE, WordCache, id_buffer, read_tokenizer
 
-# The tokenizer's words never cross these chunks, so the ids of a chunk can be remembered.
-_CHUNK = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
+_ASCII_SPACES = string.whitespace.encode()
+# In UTF-8, all other white space starts with one of these bytes.
+_WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Tokenizer files write the other bytes as the characters from U+0100 on.
 _ESCAPED_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), start=0x100))
@@ -28,21 +31,47 @@ def _as_bytes(token: str) -> bytes:
 def _check_supported(config: dict) -> None:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras = list(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+    extras += [re.search(r"\s", token["content"]) for token in config["added_tokens"]]
     extras += [token[name] for token in config["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
     has_all_bytes = model["type"] == "BPE" and model["vocab"].keys() >= set(ByteLevel.alphabet())
     if not (is_byte_level and has_all_bytes) or config["normalizer"] or any(extras):
         raise ValueError("Only plain byte-level BPE without a normaliser can be compiled.")
 
 
-def _encode_chunks(chunks: list[str], automaton: TokenAutomaton, splitter: ByteLevel) -> list[bytes]:
-    def ids(chunk: str) -> list[int]:
-        if chunk.removeprefix(" ").isalpha():
-            return automaton.encode(chunk.encode())
-        spans = [span for _, span in splitter.pre_tokenize_str(chunk)]
-        return [token for start, end in spans for token in automaton.encode(chunk[start:end].encode())]
+def _chunks(texts: pa.Array, no_cut_before: bytes) -> pa.ListArray:
+    """Cut each text ahead of the last character of every run of white space, where a word is sure to begin."""
+    texts = pa.concat_arrays([texts.cast(pa.string())])
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
+    content = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])
+    is_space, forbids_cut = (np.isin(np.arange(256), list(values)) for values in (_ASCII_SPACES, no_cut_before))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[:-2] = is_space[content[:-1]] & ~forbids_cut[content[1:]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
+    return pa.ListArray.from_arrays(cuts.searchsorted(offsets), chunks)
 
-    return [id_buffer(ids(chunk)) for chunk in chunks]
+
+def _text_encoder(automaton: TokenAutomaton, specials: dict[str, int]) -> Callable[[pa.Array], pa.Array]:
+    """Only a chunk that is new to this worker is split into words and run through the automaton."""
+    splitter = ByteLevel(add_prefix_space=False)
+    special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True))) or '(?!)'})")
+    no_cut_before = _ASCII_SPACES + _WIDE_SPACE_STARTS + b"".join(content.encode()[:1] for content in specials)
+
+    def ids(part: str) -> list[int]:
+        if part in specials:
+            return [specials[part]]
+        if part.removeprefix(" ").isalpha():
+            return automaton.encode(part.encode())
+        words = [part[start:end] for _, (start, end) in splitter.pre_tokenize_str(part)]
+        return [token for word in words for token in automaton.encode(word.encode())]
+
+    def encode_new(chunks: list[str]) -> list[bytes]:
+        return [id_buffer([token for part in special.split(chunk) for token in ids(part)]) for chunk in chunks]
+
+    cache = WordCache(encode_new)
+    return lambda texts: cache.encode(_chunks(texts, no_cut_before))
 
 
 class BytePairCodec:
@@ -64,35 +93,26 @@ class BytePairCodec:
         for content, token in self._specials.items():
             labels[token] = content.encode()
         self._labels = spark.sparkContext.broadcast(labels)
-        # A worker keeps a broadcast value between tasks, and with it the words that it has learnt.
-        self._tables_and_cache = spark.sparkContext.broadcast((tuple(automaton), {}))
+        # A worker keeps a broadcast value between tasks, and with it the encoder that it has built.
+        self._tables = spark.sparkContext.broadcast({"tables": tuple(automaton)})
 
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of a whole text; none for a null or empty one. The string of a special token becomes its id."""
-        shared, specials = self._tables_and_cache, self._specials
-        longest_first = sorted(specials, key=len, reverse=True)
-        special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-
-        def encode_texts(texts: list[str]) -> list[bytes]:
-            tables, cache = shared.value
-            splitter = ByteLevel(add_prefix_space=False)
-            encode_new = partial(_encode_chunks, automaton=TokenAutomaton(*tables), splitter=splitter)
-
-            def encode_part(part: str) -> bytes:
-                if part in specials:
-                    return id_buffer([specials[part]])
-                return encode_words(_CHUNK.findall(part, concurrent=False), cache, encode_new)
+        shared, specials = self._tables, self._specials
 
-            return [b"".join(map(encode_part, special.split(text))) for text in texts]
+        def encode_texts(texts: pa.Array) -> pa.Array:
+            if "encode" not in shared.value:
+                shared.value["encode"] = _text_encoder(TokenAutomaton(*shared.value["tables"]), specials)
+            return shared.value["encode"](texts)
 
-        return sliced_udf(encode_texts, "binary")(whole_text(text))
+        return sliced_udf(encode_texts, "binary", TEXTS_AT_ONCE)(whole_text(text))
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text that the arcs spell; empty for null. Unknown ids spell nothing, broken UTF-8 becomes U+FFFD."""
         shared = self._labels
 
-        def decode_buffers(buffers: list[bytes]) -> list[str]:
-            spelled = (shared.value.take(np.frombuffer(buffer, ID_TYPE), mode="clip") for buffer in buffers)
-            return [b"".join(labels.tolist()).decode(errors="replace") for labels in spelled]
+        def spell(buffer: bytes) -> str:
+            labels = shared.value.take(np.frombuffer(buffer, ID_TYPE), mode="clip")
+            return b"".join(labels.tolist()).decode(errors="replace")
 
-        return sliced_udf(decode_buffers, "string")(F.coalesce(ids, F.lit(b"")))
+        return value_udf(spell, "string")(F.coalesce(ids, F.lit(b"")))

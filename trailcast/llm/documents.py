@@ -4,7 +4,7 @@ A null text counts as empty throughout. Ids may be null or repeated, so a row is
 a hash of its text. Further columns travel inside one struct, where no working column can clash with them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,8 @@ from pyspark.sql.types import DataType
 
 from trailcast.functions import ColumnOrName
 
+ColumnFunction = Callable[[ColumnOrName], Column]
+
 _LAST_ID = 2**63 - 1
 # So many values at a time are turned into Python objects.
 _SLICE_ROWS = 256
@@ -44,22 +46,25 @@ def unpacked(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*(fields | {name: column.alias(name) for name, column in columns.items()}).values())
 
 
-def sliced_udf(function: Callable[[list], list], return_type: str) -> Callable[[ColumnOrName], Column]:
-    """An Arrow UDF that maps short lists of values, so that a task never holds a whole batch as Python objects.
+def slices(batches: Iterable, rows: int = _SLICE_ROWS) -> Iterator:
+    """Arrow arrays or record batches, cut into pieces of at most ``rows`` rows."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
+def sliced_udf(function: Callable[[pa.Array], pa.Array], return_type: str, rows: int = _SLICE_ROWS) -> ColumnFunction:
+    """An Arrow UDF that works on ``rows`` values at a time, which bounds its memory whatever the batch size is.
 
     It is marked as non-deterministic only to keep the optimiser from evaluating it more than once.
     """
-    arrow_type = to_arrow_type(DataType.fromDDL(return_type))
 
     @F.arrow_udf(return_type)
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch), _SLICE_ROWS):
-                yield pa.array(function(batch.slice(start, _SLICE_ROWS).to_pylist()), arrow_type)
+        yield from map(function, slices(batches, rows))
 
     return mapped.asNondeterministic()
 
 
-def value_udf(function: Callable, return_type: str) -> Callable[[ColumnOrName], Column]:
-    """A ``sliced_udf`` from a function of one value."""
-    return sliced_udf(lambda values: list(map(function, values)), return_type)
+def value_udf(function: Callable, return_type: str) -> ColumnFunction:
+    """A ``sliced_udf`` from a function of one Python value."""
+    arrow_type = to_arrow_type(DataType.fromDDL(return_type))
+    return sliced_udf(lambda values: pa.array(list(map(function, values.to_pylist())), arrow_type), return_type)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailcast.llm.documents import packed, row_key, unpacked, value_udf, whole_text
+from trailcast.llm.documents import packed, row_key, slices, unpacked, value_udf, whole_text
 from trailcast.llm.minhash import Similarity, TensoredBanding
 from trailcast.llm.prefix_filter import prefix_candidates
 from trailcast.operators.graph.components import label_linked_nodes
@@ -28,7 +28,6 @@ MISS_CHANCE = 1e-6
 _SMALL_BUCKET = 8
 # About so many comparisons with one partner stay in one task.
 _PARTNER_ROWS = 64
-_SLICE_ROWS = 256
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for rows in (batch.slice(at, _SLICE_ROWS) for batch in batches for at in range(0, len(batch), _SLICE_ROWS)):
+        for rows in slices(batches):
             verdicts = []
             for row in rows.to_pylist():
                 shingles, is_partner = similarity.shingles(row["text"]), row["node"] == row["partner"]

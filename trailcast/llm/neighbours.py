@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from trailcast.functions.draws import Draws
 from trailcast.functions.numbers import is_finite
 from trailcast.llm.centroid_graph import CentroidGraph, unit_rows
+from trailcast.llm.documents import slices
 from trailcast.llm.vector_scan import exact_matrix, scan_lists
 from trailcast.workspace import materialize, spread
 
@@ -33,7 +34,6 @@ _MIN_SAMPLE_PER_LIST = 8
 _MAX_COPIES = 8
 _BOUNDARY_RATIO = 1.25
 _MIN_BEAM = 32
-_SLAB_ROWS = 256
 
 
 class Probing(NamedTuple):
@@ -91,9 +91,8 @@ class VectorIndex:
         @F.arrow_udf("array<int>")
         def lists_of(embeddings: pa.Array) -> pa.Array:
             lists, graph = [], CentroidGraph(*shared.value)
-            for start in range(0, len(embeddings), _SLAB_ROWS):
-                slab = unit_rows(exact_matrix(embeddings.slice(start, _SLAB_ROWS)))
-                nearest, joins = graph.assign(slab, _MAX_COPIES, _BOUNDARY_RATIO)
+            for slab in slices([embeddings]):
+                nearest, joins = graph.assign(unit_rows(exact_matrix(slab)), _MAX_COPIES, _BOUNDARY_RATIO)
                 offsets = np.append(0, joins.sum(axis=1).cumsum())
                 lists.append(pa.ListArray.from_arrays(offsets, nearest[joins].astype(np.int32)))
             return pa.concat_arrays(lists)

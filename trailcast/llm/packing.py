@@ -12,15 +12,16 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trailcast.functions.arrays import array_literal
 from trailcast.functions.numbers import int_div
-from trailcast.llm.documents import whole_text
-from trailcast.llm.word_cache import ID_BYTES, encode_words, id_buffer, read_tokenizer
+from trailcast.llm.documents import slices, whole_text
+from trailcast.llm.word_cache import ID_BYTES, TEXTS_AT_ONCE, WordCache, id_buffer, read_tokenizer
 from trailcast.workspace import materialize, spread
 
 SEQUENCE_TOKENS = 4096
@@ -46,22 +47,21 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     return all(_ids(tokenizer, space.join(["", "It's", "12,", "", ",so", ""])) == apart for space in string.whitespace)
 
 
-def _word_buffers(words: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
-    """One call for all words costs far less than one each; the tokens' offsets tell whose they are."""
-    spelled = [word.decode() for word in words]
-    encoding = tokenizer.encode(" ".join(spelled), add_special_tokens=False)
-    word_starts = [0, *accumulate(len(word) + 1 for word in spelled)]
+def _word_buffers(words: list[str], tokenizer: Tokenizer) -> list[bytes]:
+    """One call for all words costs less than one each; the tokens' offsets tell whose they are."""
+    encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    word_starts = [0, *accumulate(len(word) + 1 for word in words)]
     cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_BYTES
     buffer = id_buffer(encoding.ids)
     return [buffer[start:end] for start, end in pairwise(cuts.tolist())]
 
 
-def _text_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
+def _text_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer = _load(tokenizer_json)
     if not _drops_white_space(tokenizer):
-        return lambda text: id_buffer(_ids(tokenizer, text.decode()))
-    cache, encode_new = {}, partial(_word_buffers, tokenizer=tokenizer)
-    return lambda text: encode_words(text.split(), cache, encode_new)
+        return lambda texts: pa.array([id_buffer(_ids(tokenizer, text.as_py())) for text in texts], pa.binary())
+    cache = WordCache(partial(_word_buffers, tokenizer=tokenizer))
+    return lambda texts: cache.encode(pc.ascii_split_whitespace(texts.cast(pa.string())))
 
 
 def _token_stream(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -74,15 +74,15 @@ def _token_stream(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
         if "encode" not in shared.value:
             shared.value["encode"] = _text_encoder(shared.value["json"])
         encode, block, total = shared.value["encode"], TaskContext.get().partitionId(), 0
-        for rows in (batch.slice(at, _SLICE_ROWS) for batch in batches for at in range(0, len(batch), _SLICE_ROWS)):
-            buffers = [encode(text) + end for text in rows["text"].to_pylist()]
-            counts = np.array([len(buffer) // ID_BYTES for buffer in buffers])
-            columns = {"doc_id": rows["doc_id"], "ids": pa.array(buffers, pa.binary()), "doc_tokens": counts}
+        for rows in slices(batches, TEXTS_AT_ONCE):
+            ids = pc.binary_join_element_wise(encode(rows["text"]), end, b"")
+            counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
+            columns = {"doc_id": rows["doc_id"], "ids": ids, "doc_tokens": counts}
             place = {"block": np.full(len(rows), block, np.int32), "block_offset": total + counts.cumsum() - counts}
             yield pa.record_batch(columns | place)
             total += counts.sum()
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     return materialize(spread(texts, "doc_id").mapInArrow(tokenize, _STREAM))
 
 
@@ -103,16 +103,18 @@ def pack_documents(
 
     first, doc_tokens = F.col("first"), F.col("doc_tokens")
     windows = F.sequence(int_div(first, sequence_tokens), int_div(first + doc_tokens - 1, sequence_tokens))
-
-    def piece(sequence_id: Column) -> Column:
-        start = F.greatest(sequence_id * sequence_tokens - first, F.lit(0))
-        length = F.least((sequence_id + 1) * sequence_tokens - first, doc_tokens) - start
-        ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
-        offset = (first + start) % sequence_tokens
-        fields = dict(start=start, length=length, ids=ids, doc_tokens=doc_tokens, sequence_id=sequence_id, offset=offset)
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-    return placed.select("doc_id", F.inline(F.transform(windows, piece)))
+    sequence_start = F.col("sequence_id") * sequence_tokens
+    start = F.greatest(sequence_start - first, F.lit(0))
+    length = F.least(sequence_start + sequence_tokens - first, doc_tokens) - start
+    return placed.withColumn("sequence_id", F.explode(windows)).select(
+        "doc_id",
+        start.alias("start"),
+        length.alias("length"),
+        F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")).alias("ids"),
+        "doc_tokens",
+        "sequence_id",
+        (first + start - sequence_start).alias("offset"),
+    )
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -5,11 +5,17 @@ import struct
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 ID_BYTES = 4
 ID_TYPE = "<u4"
+# So many texts at a time are split and looked up.
+TEXTS_AT_ONCE = 2_048
 
-_MAX_WORDS = 700_000
-_MAX_WORD_LENGTH = 64
+_MAX_CACHE_BYTES = 64 * 2**20
+_NEW_AT_ONCE = 128
 
 
 def id_buffer(ids: Sequence[int]) -> bytes:
@@ -21,19 +27,30 @@ def read_tokenizer(path: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
 
 
-def encode_words(words: list, cache: dict, encode_new: Callable[[list], Sequence[bytes]]) -> bytes:
-    """The joined buffers of ``words``; ``encode_new`` gives one for each word that ``cache`` lacks.
+class WordCache:
+    """The buffers of the words that one Python worker has met. Known words never become Python objects.
 
-    A full cache forgets its newer half: the common words were met early and stay. Long words never stay.
+    A full cache forgets its newer half: the common words were met early and stay.
     """
-    new = list(set(words).difference(cache))
-    if new:
-        cache.update(zip(new, encode_new(new)))
-    joined = b"".join(map(cache.__getitem__, words))
-    for word in new:
-        if len(word) > _MAX_WORD_LENGTH:
-            del cache[word]
-    if len(cache) > _MAX_WORDS:
-        for _ in range(len(cache) - _MAX_WORDS // 2):
-            cache.popitem()
-    return joined
+
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], max_bytes: int = _MAX_CACHE_BYTES):
+        self._encode_new, self._max_bytes = encode_new, max_bytes
+        self._words, self._buffers = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, texts: pa.ListArray) -> pa.Array:
+        """One buffer for each list of words."""
+        words = texts.flatten().dictionary_encode()
+        buffers = self._look_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, buffers), pa.scalar(b""))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        while self._words.nbytes + self._buffers.nbytes > self._max_bytes:
+            self._words, self._buffers = (values[: len(values) // 2] for values in (self._words, self._buffers))
+        wanted_as, places = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        groups = (new[at : at + _NEW_AT_ONCE].to_pylist() for at in range(0, len(new), _NEW_AT_ONCE))
+        encoded = [pa.array(self._encode_new(group), pa.binary()) for group in groups]
+        self._words, self._buffers = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._buffers, *encoded])
+        return self._buffers.take(places)

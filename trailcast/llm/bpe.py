@@ -78,7 +78,7 @@ class BytePairCodec:
     """Encodes and decodes as the ``tokenizers`` library does with the same file, without truncation or padding.
 
     The file is compiled once and broadcast; its size follows from the vocabulary alone. Ids are binary buffers
-    of little-endian unsigned 32-bit integers. Both functions treat every row on its own and need no shuffle.
+    of little-endian unsigned 32-bit integers. All functions treat every row on its own and need no shuffle.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str):
@@ -96,8 +96,7 @@ class BytePairCodec:
         # A worker keeps a broadcast value between tasks, and with it the encoder that it has built.
         self._tables = spark.sparkContext.broadcast({"tables": tuple(automaton)})
 
-    def encode(self, text: ColumnOrName) -> Column:
-        """The ids of a whole text; none for a null or empty one. The string of a special token becomes its id."""
+    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
         shared, specials = self._tables, self._specials
 
         def encode_texts(texts: pa.Array) -> pa.Array:
@@ -105,14 +104,31 @@ class BytePairCodec:
                 shared.value["encode"] = _text_encoder(TokenAutomaton(*shared.value["tables"]), specials)
             return shared.value["encode"](texts)
 
-        return sliced_udf(encode_texts, "binary", TEXTS_AT_ONCE)(whole_text(text))
+        return encode_texts
 
-    def decode(self, ids: ColumnOrName) -> Column:
-        """The text that the arcs spell; empty for null. Unknown ids spell nothing, broken UTF-8 becomes U+FFFD."""
+    def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         shared = self._labels
 
-        def spell(buffer: bytes) -> str:
-            labels = shared.value.take(np.frombuffer(buffer, ID_TYPE), mode="clip")
+        def spell(buffer: pa.Scalar) -> str:
+            labels = shared.value.take(np.frombuffer(buffer.as_py(), ID_TYPE), mode="clip")
             return b"".join(labels.tolist()).decode(errors="replace")
 
-        return value_udf(spell, "string")(F.coalesce(ids, F.lit(b"")))
+        return lambda buffers: pa.array(list(map(spell, buffers)), pa.string())
+
+    def encode(self, text: ColumnOrName) -> Column:
+        """The ids of a whole text; none for a null or empty one. The string of a special token becomes its id."""
+        return sliced_udf(self._encoder(), "binary", TEXTS_AT_ONCE)(whole_text(text))
+
+    def decode(self, ids: ColumnOrName) -> Column:
+        """The text that the arcs spell; empty for null. Unknown ids spell nothing, broken UTF-8 becomes U+FFFD."""
+        return sliced_udf(self._decoder(), "string")(F.coalesce(ids, F.lit(b"")))
+
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A struct of a text's ``ids`` and the text ``decoded`` from them, for the price of one Python worker."""
+        encode, decode = self._encoder(), self._decoder()
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+        return sliced_udf(both, "struct<ids binary, decoded string>", TEXTS_AT_ONCE)(whole_text(text))

@@ -132,9 +132,9 @@ def pack_sequences(
 
 def round_trip_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str = BYTE_TOKENIZER) -> DataFrame:
     """Encode every text with byte-level BPE, decode the ids again and report the digests of both."""
-    codec = BytePairCodec(spark, tokenizer_path)
-    encoded = spread(_texts(spark, data_dir), "doc_id").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.withColumn("decoded", codec.decode("ids")).select(
+    trip = BytePairCodec(spark, tokenizer_path).round_trip("text")
+    coded = spread(_texts(spark, data_dir), "doc_id").withColumn("trip", trip).select("doc_id", "trip.*")
+    return coded.select(
         "doc_id",
         (F.length("ids") / ID_BYTES).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

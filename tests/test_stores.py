@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, sql_rows
+from tests.helpers import assert_same_rows, sql_rows, write_tables
 from trailcast.functions.times import utc_month
 from trailcast.operators.cleaning import complete_checkins
 from trailcast.plans import stores, stores_sql
@@ -20,7 +20,7 @@ def stop_before_marker(monkeypatch):
 
     def arm(label: str) -> None:
         def write_or_die(spark, path: str, text: str = "") -> None:
-            if path.endswith(label):
+            if path.partition("@")[0].endswith(label):
                 monkeypatch.undo()
                 raise RuntimeError("stopped")
             write_text(spark, path, text)
@@ -52,6 +52,24 @@ def test_merge_resumes_and_takes_months_in_any_order(spark, awkward_dir, tmp_pat
     assert_same_rows(merged, sql_rows(awkward_dir, stores_sql.MERGE_CHECKINS_INTO_SEQUENCES))
 
 
+def test_late_rows_of_merged_months_are_added_once(spark, tmp_path):
+    rows = [(1, "2022-06-01T00:00:00Z", 1.0, 1.0, "a"), (1, "2022-07-01T00:00:00Z", 1.0, 1.0, "a")]
+    stores.merge_checkins_into_sequences(spark, write_tables(tmp_path / "early", checkins=rows), str(tmp_path))
+    later = write_tables(tmp_path / "late", checkins=[*rows, *rows, (2, "2022-07-02T00:00:00Z", 2.0, 0.0, "b")])
+    for _ in range(2):
+        merged = stores.merge_checkins_into_sequences(spark, later, str(tmp_path))
+        assert_same_rows(merged, sql_rows(later, stores_sql.MERGE_CHECKINS_INTO_SEQUENCES))
+
+
+def test_a_delivery_neither_reads_nor_rewrites_the_store(spark, small_dir, tmp_path):
+    first = complete_checkins(read_table(spark, small_dir, "checkins"))
+    store = SequenceStore.open(str(tmp_path), first)
+    for part in (tmp_path / "sequences").rglob("part-*"):
+        part.write_text("Made unreadable for the test.")
+    store.merge(first.limit(2), "2022-07")
+    assert store.table.deliveries("2022-07").count() == 2
+
+
 def test_a_store_started_without_rows_has_one_cell(spark, small_dir, tmp_path):
     first = complete_checkins(read_table(spark, small_dir, "checkins"))
     store = SequenceStore.open(str(tmp_path), first.limit(0))

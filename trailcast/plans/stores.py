@@ -8,7 +8,7 @@ from trailcast.operators.cleaning import complete_checkins
 from trailcast.sources.keyed_table import FIRST_LOAD, KeyedTable
 from trailcast.sources.sequence_store import SequenceStore
 from trailcast.sources.tables import read_table
-from trailcast.workspace import materialize, output_folder, spread
+from trailcast.workspace import materialize, output_folder, scratch_scope, spread
 
 __all__ = ["merge_checkins_into_sequences", "upsert_user_vectors"]
 
@@ -21,18 +21,17 @@ def merge_checkins_into_sequences(
     """Merge monthly deliveries of check-ins into stored user sequences under a frozen grid.
 
     The months before ``first_delivery`` start the store. Started again on the same ``output_dir``, the job
-    merges only the months that the store lacks; rows that come late for a merged month are a delivery of
-    their own for ``SequenceStore.merge``.
+    adds only what the store lacks: new months, and rows that came late for months that it has.
     """
-    # Times sort as text, so these bounds reach the file scan.
-    complete, time = complete_checkins(read_table(spark, data_dir, "checkins")), F.col("checkin_time")
-    folder, month = output_folder(spark, output_dir, "sequence-store"), F.col("month")
-    store = SequenceStore.open(folder, complete.where(time < first_delivery))
-    later = complete.where(time >= first_delivery).withColumn("month", utc_month(time))
-    waiting = later.where(~month.isin(*store.table.applied()))
-    deliveries = materialize(waiting.drop("checkin_time", "location_id").sortWithinPartitions("month"))
-    for (label,) in sorted(deliveries.select("month").distinct().collect()):
-        store.merge(deliveries.where(month == label), label)
+    complete, period = complete_checkins(read_table(spark, data_dir, "checkins")), F.col("period")
+    month = F.when(F.col("checkin_time") < first_delivery, FIRST_LOAD).otherwise(utc_month("checkin_time"))
+    with scratch_scope(spark):
+        narrow = complete.withColumn("period", month).drop("checkin_time", "location_id")
+        deliveries = materialize(narrow.sortWithinPartitions("period"))
+        folder = output_folder(spark, output_dir, "sequence-store")
+        store = SequenceStore.open(folder, deliveries.where(period == FIRST_LOAD))
+        for label, row_count in sorted(deliveries.groupBy("period").count().collect()):
+            store.merge(deliveries.where(period == label), label, row_count)
     return store.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcast.sources import files
-from trailcast.workspace import materialize
+from trailcast.workspace import materialize, scratch_scope
 
 # The usual label of the rows that a table starts with.
 FIRST_LOAD = "initial"
@@ -30,7 +30,7 @@ class KeyedTable:
     snapshot. A folder counts once its marker exists, so a stopped write is never seen. The marker names
     the delivery, which makes applying that delivery again a no-op. Superseded folders are left in place.
 
-    With ``append_only`` the writer promises never to repeat a key, so nothing is merged or rewritten.
+    With ``append_only`` nothing is merged or rewritten: a key is never repeated, or its reader merges its rows.
     """
 
     spark: SparkSession
@@ -50,11 +50,12 @@ class KeyedTable:
         if any(version.label == label for version in versions):
             return
         compact = not self.append_only and len(self._live(versions)) > self.max_changes
-        if compact:
-            changes = materialize(rows)
-            rows = self._overlay(self.read(), changes, changes)
         number = versions[-1].number + 1 if versions else 0
-        rows.write.parquet(self._folder(number), mode="overwrite")
+        with scratch_scope(self.spark):
+            if compact:
+                changes = materialize(rows)
+                rows = self._overlay(self.read(), changes, changes)
+            rows.write.parquet(self._folder(number), mode="overwrite")
         kind = "snapshot" if compact or not versions else "changes"
         files.write_text(self.spark, f"{self.path}/_applied/{number}-{kind}-{label}")
 
@@ -74,6 +75,11 @@ class KeyedTable:
         newest = changes.groupBy(*self.key).agg(F.max("version").alias("version"))
         return self._overlay(snapshot, changes.join(newest, newest.columns, "left_semi"), newest)
 
+    def deliveries(self, label_start: str) -> DataFrame | None:
+        """The rows that an ``append_only`` table got under labels that start like this; None if there are none."""
+        folders = [self._folder(one.number) for one in self._versions() if one.label.startswith(label_start)]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else None
+
     def _overlay(self, stored: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
         untouched = stored.join(changed_keys, list(self.key), "left_anti")
         return changes.select(*stored.columns).unionByName(untouched)

@@ -10,12 +10,13 @@ from trailcast.operators.skew import collect_sorted
 from trailcast.sources.grids import load_grid, save_grid
 from trailcast.sources.keyed_table import FIRST_LOAD, KeyedTable
 
-_SCHEMA = "user_id bigint, events array<bigint>"
+_SCHEMA = "user_id bigint, event bigint"
 
 
 class SequenceStore:
     """Every user's events under a grid that was frozen when the store was started.
 
+    A delivery only appends its own events, however long its users' histories are; they are merged on reading.
     A later check-in may fall where no early one did, so events are packed with their two bins, not a cell number.
     """
 
@@ -26,28 +27,29 @@ class SequenceStore:
     def open(cls, folder: str, first_checkins: DataFrame) -> "SequenceStore":
         """Open the store in ``folder``. If there is none, these complete check-ins fix its grid and start it."""
         spark = first_checkins.sparkSession
-        table = KeyedTable(spark, f"{folder}/sequences", _SCHEMA, ("user_id",))
-        if FIRST_LOAD in table.applied():
+        table = KeyedTable(spark, f"{folder}/sequences", _SCHEMA, ("user_id",), append_only=True)
+        if table.applied():
             return cls(table, load_grid(spark, f"{folder}/grid"))
         store = cls(table, fit_edges(visited_places(first_checkins)))
         save_grid(spark, store.grid, f"{folder}/grid")
-        table.upsert(store._listed(first_checkins), FIRST_LOAD)
+        store.merge(first_checkins, FIRST_LOAD)
         return store
 
-    def merge(self, checkins: DataFrame, label: str) -> None:
-        """Add a delivery of complete check-ins, rewriting only its users. A known ``label`` is skipped."""
+    def merge(self, checkins: DataFrame, period: str, row_count: int | None = None) -> None:
+        """Add what the store lacks of ``checkins``: all complete ones of a ``period`` so far, ``row_count`` in number.
+
+        A new period reads nothing from the store, and one that has grown by late rows only its own events.
+        """
+        label = f"{period}@{checkins.count() if row_count is None else row_count}"
         if label in self.table.applied():
             return
-        both = self._listed(checkins).join(self.table.read().toDF("user_id", "stored"), "user_id", "left")
-        events = F.sort_array(F.concat(F.coalesce("stored", F.array()), "events"))
-        self.table.upsert(both.select("user_id", events.alias("events")), label)
+        event = pack_event("unix_time", F.col("latitude_bin") * MAX_BINS + F.col("longitude_bin"))
+        events = self.grid.with_bins(checkins).select("user_id", event.alias("event"))
+        known = self.table.deliveries(f"{period}@")
+        self.table.upsert(events if known is None else events.exceptAll(known), label)
 
     def read(self) -> DataFrame:
         """Each ``user_id`` with its ``times`` and ``cell_keys``."""
         keys = F.transform("cells", lambda bins: cell_key(int_div(bins, MAX_BINS), bins % MAX_BINS))
-        unpacked = self.table.read().select("user_id", *unpack_events())
-        return unpacked.select("user_id", "times", keys.alias("cell_keys"))
-
-    def _listed(self, checkins: DataFrame) -> DataFrame:
-        event = pack_event("unix_time", F.col("latitude_bin") * MAX_BINS + F.col("longitude_bin"))
-        return collect_sorted(self.grid.with_bins(checkins), "user_id", event, "events")
+        listed = collect_sorted(self.table.read(), "user_id", "event", "events")
+        return listed.select("user_id", *unpack_events()).select("user_id", "times", keys.alias("cell_keys"))

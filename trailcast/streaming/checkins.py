@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailcast.functions.arrays import first_n
 from trailcast.functions.times import utc_date
 from trailcast.operators.cleaning import complete_checkins, timed_checkins
 from trailcast.operators.grid import Grid
-from trailcast.operators.sequences import MAX_EVENTS, earliest_events, pack_event, unpack_events
+from trailcast.operators.sequences import MAX_EVENTS, earliest_events
 from trailcast.sources.keyed_table import KeyedTable
 from trailcast.streaming.live_table import LiveTable, first_arrivals
+from trailcast.workspace import materialize
 
 _DAILY_SCHEMA = "event_date date, checkin_count bigint, user_count bigint"
 _HISTORY_SCHEMA = "user_id bigint, event_count bigint, cells array<int>, times array<bigint>"
@@ -32,20 +32,22 @@ def live_daily_counts(checkins: DataFrame, path: str) -> LiveTable:
 def live_histories(checkins: DataFrame, grid: Grid, path: str, max_events: int = MAX_EVENTS) -> LiveTable:
     """Each user's number of complete check-ins and the earliest ``max_events`` of them, under a fixed grid.
 
-    The stored rows are the state. Each micro-batch is cut to a bounded list per user before it meets them.
+    A micro-batch appends one bounded piece per user and reads nothing stored; the pieces are merged on reading.
     A check-in where the grid has no cell is counted but not listed.
     """
-    table = KeyedTable(checkins.sparkSession, path, _HISTORY_SCHEMA, ("user_id",))
-
-    def merged(events: DataFrame) -> DataFrame:
-        arrived = earliest_events(events, max_events).join(events.groupBy("user_id").count(), "user_id")
-        packed = F.zip_with("times", "cells", pack_event)
-        stored = table.read().select("user_id", "event_count", packed.alias("stored"))
-        both = arrived.join(stored, "user_id", "left").select(
-            "user_id",
-            (F.col("count") + F.zeroifnull("event_count")).alias("event_count"),
-            first_n(F.sort_array(F.concat(F.coalesce("stored", F.array()), packed)), max_events).alias("events"),
-        )
-        return both.select("user_id", "event_count", *unpack_events())
-
-    return LiveTable(grid.with_cells(complete_checkins(checkins)).select("user_id", "unix_time", "cell"), table, merged)
+
+    def histories(counted: DataFrame, events: DataFrame) -> DataFrame:
+        counts = counted.groupBy("user_id").agg(F.sum("event_count").alias("event_count"))
+        return counts.join(earliest_events(events, max_events), "user_id")
+
+    def pieces(batch: DataFrame) -> DataFrame:
+        events = materialize(batch)
+        return histories(events.withColumn("event_count", F.lit(1)), events)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        event = F.inline_outer(F.arrays_zip("times", "cells")).alias("unix_time", "cell")
+        return histories(stored, stored.select("user_id", event))
+
+    table = KeyedTable(checkins.sparkSession, path, _HISTORY_SCHEMA, ("user_id",), append_only=True)
+    events = grid.with_cells(complete_checkins(checkins)).select("user_id", "unix_time", "cell")
+    return LiveTable(events, table, pieces, merged)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trailcast.sources.keyed_table import KeyedTable
+from trailcast.workspace import scratch_scope
 
 
 def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
@@ -29,11 +30,15 @@ def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """``changes`` turns each micro-batch of ``stream`` into the rows to upsert into ``table``."""
+    """``changes`` turns each micro-batch of ``stream`` into rows for ``table``, and ``view`` those into results."""
 
     stream: DataFrame
     table: KeyedTable
     changes: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    view: Callable[[DataFrame], DataFrame] = lambda stored: stored
+
+    def read(self) -> DataFrame:
+        return self.view(self.table.read())
 
     def start(self, **trigger) -> StreamingQuery:
         """Run with one of Spark's triggers, such as ``processingTime="1 minute"``, from where the last run stopped."""
@@ -43,7 +48,7 @@ class LiveTable:
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
         self.start(availableNow=True).awaitTermination()
-        return self.table.read()
+        return self.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
@@ -51,4 +56,5 @@ class LiveTable:
             # The table has this batch already, but the stream's state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(self.changes(batch), label)
+            with scratch_scope(self.table.spark):
+                self.table.upsert(self.changes(batch), label)

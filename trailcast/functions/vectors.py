@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from trailcast.functions import ColumnOrName
 from trailcast.functions.draws import Draws
 
+# The step and the two multipliers of the SplitMix64 generator.
+_SPLIT_MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type | None = None) -> np.ndarray:
     """View one or more equally long lists as the rows of a matrix."""
@@ -49,7 +52,10 @@ def noise_vector(width: int, draws: Draws, *keys: ColumnOrName) -> Column:
 
     @F.arrow_udf("array<float>")
     def noise(seeds: pa.Array) -> pa.Array:
-        generators = map(np.random.default_rng, seeds.to_numpy().view(np.uint64))
-        return to_lists(np.stack([rng.random(width, np.float32) for rng in generators]))
+        step, *multipliers = _SPLIT_MIX
+        bits = seeds.to_numpy().view(np.uint64)[:, None] + np.arange(1, width + 1, dtype=np.uint64) * step
+        for shift, multiplier in zip((30, 27), multipliers):
+            bits = (bits ^ (bits >> shift)) * multiplier
+        return to_lists((bits >> 40).astype(np.float32) / 2**24)
 
     return noise(draws.bits(*keys))

@@ -33,7 +33,7 @@ def encode(weights: Weights, encoder: str, cells: pa.ListArray) -> np.ndarray:
         return transformer.last_output(weights, cells)
     by_length = np.argsort(cells.value_lengths().to_numpy(), kind="stable")
     slabs = np.split(by_length, range(_ENCODED_ROWS, len(cells), _ENCODED_ROWS))
-    states = [last_state(weights, encoder, cells.take(slab), traced_steps=0)[0] for slab in slabs]
+    states = [last_state(weights, encoder, cells.take(slab), traced=False)[0] for slab in slabs]
     return np.concatenate(states)[np.argsort(by_length)]
 
 

@@ -1,14 +1,14 @@
 """The last state of a tanh layer (``rec``) or an LSTM (``lstm``) over lists of cells, without padding."""
 
-from collections import deque
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from trailcast.models.layers import WIDTH, Applied, Scatter, Weights, filled, new_matrix, sigmoid, uniform
 
-# Gradients flow back through at most this many steps, which bounds the memory that a long history takes.
-TRACED_STEPS = 128
+# The gradient of a long history is taken over segments of so many steps, each computed again from its start.
+SEGMENT_STEPS = 128
 # A saved LSTM is applied to at most this many of a user's latest events.
 LSTM_CONTEXT_EVENTS = 64_000
 
@@ -49,10 +49,10 @@ def _lstm_step(inputs: np.ndarray, memory: np.ndarray):
     return state, back
 
 
-def last_state(weights: Weights, encoder: str, cells: pa.ListArray, traced_steps: int = TRACED_STEPS) -> Applied:
+def last_state(weights: Weights, encoder: str, cells: pa.ListArray, traced: bool = True) -> Applied:
     """The lists are lined up at their ends, longest first, so each step works on the leading rows only.
 
-    The cell vectors of ``rec`` are fixed; those of ``lstm`` are learned.
+    The cell vectors of ``rec`` are fixed; those of ``lstm`` are learned. Only a ``traced`` pass can go back.
     """
     vectors, w, u, bias = (weights[f"{encoder}.{name}"] for name in ("emb", "w", "u", "b"))
     step = _lstm_step if encoder == "lstm" else _tanh_step
@@ -62,25 +62,41 @@ def last_state(weights: Weights, encoder: str, cells: pa.ListArray, traced_steps
     used, tokens = np.unique(cells.flatten().to_numpy(), return_inverse=True)
     inputs, carry = vectors[used] @ w.T + bias, np.ascontiguousarray(u.T)
     remaining = np.arange(lengths.max(initial=0), 0, -1)
+    steps = list(zip(remaining, np.searchsorted(-lengths[order], -remaining, side="right")))
+
+    def advance(segment: list, state: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, list]:
+        trace = []
+        for to_go, rows in segment:
+            current, before = tokens[ends[:rows] - to_go], state
+            summed = inputs.take(current, axis=0)
+            summed[: len(before)] += before @ carry
+            state, step_back = step(summed, memory[:rows])
+            if traced:
+                trace.append((current, before, step_back))
+        return state, trace[::-1]
 
     state, memory = np.zeros((0, u.shape[1]), u.dtype), np.zeros((len(cells), u.shape[1]), u.dtype)
-    trace = deque(maxlen=traced_steps)
-    for to_go, rows in zip(remaining, np.searchsorted(-lengths[order], -remaining, side="right")):
-        current, before = tokens[ends[:rows] - to_go], state
-        summed = inputs.take(current, axis=0)
-        summed[: len(before)] += before @ carry
-        state, step_back = step(summed, memory[:rows])
-        trace.appendleft((current, before, step_back))
+    starts, last_trace = [], []
+    for stop in reversed(range(len(steps), 0, -SEGMENT_STEPS)):
+        segment = steps[max(stop - SEGMENT_STEPS, 0) : stop]
+        if traced:
+            starts.append((segment, state, memory[: segment[-1][1]].copy()))
+        state, last_trace = advance(segment, state, memory)
 
     def back(gradient, grads):
-        gradient, memory_gradient, deltas, carried = gradient[order[: len(state)]], np.zeros_like(memory), [], []
-        for current, before, step_back in trace:
-            deltas.append(step_back(gradient, memory_gradient[: len(current)]))
-            carried.append(deltas[-1][: len(before)])
-            gradient = carried[-1] @ u
-        currents, befores, _ = zip(*trace)
-        grads[f"{encoder}.u"] += np.concatenate(carried).T @ np.concatenate(befores)
-        per_cell = Scatter(np.concatenate(currents), len(used))(np.concatenate(deltas))
+        gradient, memory_gradient, per_cell = gradient[order[: len(state)]], np.zeros_like(memory), 0
+        earlier = (advance(segment, start, held.copy())[1] for segment, start, held in starts[-2::-1])
+        for trace in chain([last_trace], earlier):
+            deltas, carried = [], []
+            for current, before, step_back in trace:
+                deltas.append(step_back(gradient, memory_gradient[: len(current)]))
+                carried.append(deltas[-1][: len(before)])
+                gradient = carried[-1] @ u
+            currents, befores, _ = zip(*trace)
+            grads[f"{encoder}.u"] += np.concatenate(carried).T @ np.concatenate(befores)
+            per_cell += Scatter(np.concatenate(currents), len(used))(np.concatenate(deltas))
+            if not gradient.any() and not memory_gradient[: len(gradient)].any():
+                break
         grads[f"{encoder}.w"] += per_cell.T @ vectors[used]
         grads[f"{encoder}.b"] += per_cell.sum(axis=0)
         if encoder == "lstm":

@@ -5,8 +5,8 @@ import numpy as np
 from tests.helpers import table_rows
 
 
-def saved_weights(data_dir: str) -> dict[str, np.ndarray]:
-    rows = table_rows(data_dir, "model_weights")
+def saved_weights(data_dir: str, table: str = "model_weights") -> dict[str, np.ndarray]:
+    rows = table_rows(data_dir, table)
     return {row["tensor"]: np.reshape(row["weights"], row["shape"]) for row in rows}
 
 
@@ -69,6 +69,27 @@ def lstm_state(w: dict, cells: list[int]) -> np.ndarray:
     return state
 
 
+def transformer_output(w: dict, cells: list[int]) -> np.ndarray:
+    def dense(name, x):
+        return w[f"{name}.w"] @ x + w[f"{name}.b"]
+
+    def norm(name, x):
+        return (x - x.mean()) / np.sqrt(x.var() + 1e-5) * w[f"{name}.scale"] + w[f"{name}.shift"]
+
+    xs = [dense("input", w["emb"][cell]) + w["pos"][place] for place, cell in enumerate(cells)]
+    for layer in ("layer1", "layer2"):
+        queries, keys, values = (
+            np.reshape([dense(f"{layer}.{part}", norm(f"{layer}.norm1", x)) for x in xs], (-1, 4, 32))
+            for part in ("query", "key", "value")
+        )
+        for place, x in enumerate(xs):
+            shares = np.exp((keys[: place + 1] * queries[place]).sum(axis=2, keepdims=True) / np.sqrt(32))
+            z = x + dense(f"{layer}.mix", ((shares * values[: place + 1]).sum(axis=0) / shares.sum(axis=0)).ravel())
+            u = dense(f"{layer}.inner", norm(f"{layer}.norm2", z))
+            xs[place] = z + dense(f"{layer}.outer", u * sigmoid(np.sqrt(8 / np.pi) * (u + 0.044715 * u**3)))
+    return norm("final", xs[-1])
+
+
 def mean_encoding(w: dict, friends: dict, x: dict) -> dict:
     for depth, n in enumerate("122"):
         means = {i: np.mean([x[j] for j in friends[i]] or [0 * x[i]], axis=0) for i in x}

@@ -11,6 +11,7 @@ SUMMARIES = {
     "evaluate_link_scores": [("train", 0, None, None), ("test", 0, None, None)],
 }
 WITHOUT_ROWS = ["grid_edges", "split_users", "label_user_vectors", "train_and_recommend", "infomax_loss"]
+WITHOUT_ROWS += ["friend_pretraining_study", "probe_sequence_encoders", "train_and_answer_requests"]
 
 
 @pytest.mark.parametrize("name", [*SUMMARIES, *WITHOUT_ROWS])

@@ -38,12 +38,13 @@ def example(rng) -> dict:
 @pytest.fixture
 def graph_batch(rng) -> pa.RecordBatch:
     nodes = [{"user_id": 10 * n, "weight": [1, 1, 0.25, 1, 0, 0, 0, 1][n], **example(rng)} for n in range(8)]
-    arcs, links = [(0, 1), (0, 4), (0, 5), (1, 0), (2, 5), (2, 6), (3, 4), (4, 6)], [(0, 2), (1, 6), (3, 5), (2, 4)]
-    pairs = {
-        name: [{"from_user": 10 * one, "to_user": 10 * other} for one, other in ends]
-        for name, ends in (("arcs", arcs), ("links", links))
-    }
-    return pa.RecordBatch.from_pylist([{"nodes": nodes, **pairs}])
+    hops = [(0, 1, 1), (0, 4, 1), (0, 5, 1), (1, 0, 1), (2, 5, 1), (3, 4, 1), (4, 6, 2), (6, 5, 3)]
+    labels = [(0, 2, True), (1, 7, True), (3, 3, False), (2, 1, True), (0, 3, False)]
+    arcs, pairs = (
+        [{"from_user": 10 * one, "to_user": 10 * other, name: value} for one, other, value in rows]
+        for name, rows in (("hop", hops), ("is_link", labels))
+    )
+    return pa.RecordBatch.from_pylist([{"nodes": nodes, "arcs": arcs, "pairs": pairs}])
 
 
 def assert_gradients(objective, start: dict, batch: pa.RecordBatch, frozen: tuple[str, ...] = ("rec.emb",)) -> None:
@@ -76,9 +77,11 @@ def link_model(rng) -> dict:
     return new_history_encoder(rng, CELLS, WIDTH) | new_mean_layers(rng, WIDTH) | head
 
 
-def test_links(rng, graph_batch):
-    assert_gradients(partial(link_objective, True), link_model(rng), graph_batch)
-    assert_gradients(partial(link_objective, False), link_model(rng), graph_batch, frozen=("rec.emb", "sage."))
+@pytest.mark.parametrize(
+    ("use_graph", "score", "unused"), [(True, "linear", ()), (False, "linear", ("sage.",)), (True, "dot", ("link.w",))]
+)
+def test_links(rng, graph_batch, use_graph, score, unused):
+    assert_gradients(partial(link_objective, use_graph, score), link_model(rng), graph_batch, ("rec.emb", *unused))
 
 
 @pytest.mark.parametrize("link_weight", [0.0, 0.7])
@@ -98,6 +101,14 @@ def test_contrastive(rng):
     assert_gradients(contrastive_objective, new_recurrent(rng, "lstm", CELLS, WIDTH), pa.RecordBatch.from_pylist(users))
 
 
+def test_gradients_reach_the_start_of_a_long_view(rng):
+    weights = new_recurrent(rng, "lstm", CELLS, WIDTH)
+    # With the input gates almost shut and the forget gates wide open, the first events count as much as the last.
+    weights["lstm.b"][: 2 * WIDTH] = np.repeat([-4, 8], WIDTH)
+    users = [{"views": [rng.integers(CELLS, size=length).tolist() for length in (300, 140, 9)]} for _ in range(3)]
+    assert_gradients(contrastive_objective, weights, pa.RecordBatch.from_pylist(users))
+
+
 def test_next_event(rng):
     windows = [
         {"input_cells": cells[:-1], "next_cells": cells[1:], "scored": [step >= 2 for step in range(len(cells) - 1)]}

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.helpers import final_plan
 from trailcast.functions.arrays import array_literal
+from trailcast.operators.graph.components import components
 from trailcast.operators.graph.links import with_end_vectors
 from trailcast.operators.graph.structure import FriendGraph, edges_among, undirected_edges
-from trailcast.operators.grid import fit_grid, visited_places
 from trailcast.operators.numbering import dense_ids, number_rows, remap_ids
 from trailcast.operators.sequences import earliest_events
 from trailcast.operators.significance import pair_samples
-from trailcast.operators.skew import collect_sorted, number_within
-from trailcast.plans import grid, profiling
-from trailcast.session import HEAVY_KEY_ROWS
-from trailcast.workspace import materialize, shared_folder
+from trailcast.operators.skew import collect_sorted, number_within, with_group_values
+from trailcast.plans import evaluation, grid, profiling
+from trailcast.session import CONTRACTED_EDGES, HEAVY_KEY_ROWS
+from trailcast.sources import files
+from trailcast.workspace import materialize, scratch_scope, shared_folder
 
 ROWS = 60_000
 
@@ -96,9 +97,32 @@ def test_long_lookup_lists_are_constants_of_the_plan(spark):
     assert "from_json" not in final_plan(looked_up.toDF("value"))
 
 
-def test_halving_a_grid_equals_fitting_half_the_bins(skewed):
-    places = visited_places(skewed.selectExpr("sin(user_id) AS latitude", "cos(user_id) AS longitude"))
-    assert fit_grid(places, 24).halved() == fit_grid(places, 12)
+def test_group_values_reach_a_hot_key_in_many_tasks(skewed):
+    valued = with_group_values(skewed, ["user_id"], rows=F.count("*"), least=F.min("friend_id"))
+    right = valued.where(f"if(user_id = 0, rows = {ROWS // 2} AND least = 1, rows = 1 AND least = friend_id)")
+    sizes = [row["count"] for row in right.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS - 1 and max(sizes) < ROWS / 5
+
+
+def test_a_giant_component_is_labelled_by_many_tasks(spark, skewed, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": False, CONTRACTED_EDGES.key: ROWS})
+    graph = FriendGraph(spark.range(ROWS).toDF("user_id"), skewed.toDF("low_user", "high_user"))
+    giant = components(graph).where(f"component_id = 0 AND component_size = {ROWS}")
+    sizes = [row["count"] for row in giant.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 5
+
+
+def test_one_file_of_many_splits_is_not_dealt_out(spark, medium_dir, configure):
+    assert "RoundRobin" in final_plan(evaluation.ranking_report(spark, medium_dir))
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    assert "RoundRobin" not in final_plan(evaluation.ranking_report(spark, medium_dir))
+
+
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inner,) = materialize(outer.coalesce(1)).inputFiles()
+    assert outer.count() == 3 and not files.exists(spark, inner)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

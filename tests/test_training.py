@@ -1,11 +1,12 @@
 """Fitted models must find a planted pattern: users keep to the cells and the friends of their community."""
 
+import json
 import random
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark import TaskContext
@@ -13,16 +14,20 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.helpers import assert_same_rows, by_key, lines_in, rows_of, write_tables
-from trailcast.models.next_cell import encode
-from trailcast.plans import pretraining, serving, studies, training
+from trailcast.functions.draws import Draws
+from trailcast.operators.sampling import take_turns
+from trailcast.plans import evaluation, pretraining, serving, studies, training, vectors
 from trailcast.sources.logs import learning_curves, read_log_files
 from trailcast.sources.weights import load_model
 from trailcast.training import fitting
 from trailcast.training.next_cell import NEXT_CELL_SCHEDULE, NextCellTask
+from trailcast.training.sequences import CONTRASTIVE_SCHEDULE, fit_contrastive, fit_next_event
 
 USERS, COMMUNITIES, COMMUNITY_CELLS = 600, 12, 5
 # Ranking cells by frequency puts one label in six among the top ten; knowing the community, nine in ten.
 LEARNED_HITS = 0.6
+# The loss of always saying that two pairs in three are friends.
+CONSTANT_LINK_LOSS = 0.6365
 
 
 @pytest.fixture(scope="module")
@@ -39,12 +44,16 @@ def planted_dir(tmp_path_factory) -> str:
     histories[COMMUNITIES] = histories[0]
     histories += [[0], [0, 1, 2]]
     friendships = [(user, rng.randrange(45) * COMMUNITIES + community(user)) for user in range(540) for _ in range(3)]
+    request = {"timestamps": [0, 1], "seq_len": 2, "user": 1}
+    bodies = [json.dumps(request | {"items": [cell, cell]}) for cell in range(-1, 9)]
     centres = numbers.normal(size=(COMMUNITIES, 128))
     return write_tables(
         tmp_path_factory.mktemp("planted"),
         user_sequences=[(user, cells, range(len(cells))) for user, cells in enumerate(histories)],
         friendships=friendships + [(1, 1), (2, None), (3, USERS), *[(4, user) for user in range(0, 540, 5)]],
         user_vectors=[(user, *numbers.normal(centres[user % COMMUNITIES], size=(2, 128))) for user in range(5, USERS)],
+        requests=[(number, datetime.fromtimestamp(0, UTC), body) for number, body in enumerate(bodies, start=-1)],
+        sector_places=[(cell, 1.0, 2.0) for cell in range(225)],
         checkins=[
             (user, datetime.fromtimestamp(step, UTC).strftime("%Y-%m-%dT%H:%M:%SZ"), cell // 8, cell % 8, "place")
             for user, cells in enumerate(histories)
@@ -68,6 +77,12 @@ def assert_sound_metrics(rows: list[dict], arms: int, users: int) -> None:
     assert hits[:, 2].min() > LEARNED_HITS
 
 
+def community_gap(user_vectors: np.ndarray) -> float:
+    """The mean cosine of users of one community, less that of users of different ones."""
+    unit = user_vectors / np.linalg.norm(user_vectors, axis=1, keepdims=True)
+    return np.sum(unit * (np.roll(unit, COMMUNITIES, axis=0) - np.roll(unit, 1, axis=0))) / USERS
+
+
 def logged(spark, path) -> list[dict]:
     return sorted(rows_of(learning_curves(read_log_files(spark, str(path)))), key=lambda row: row["epoch_no"])
 
@@ -88,11 +103,11 @@ def test_baseline_model_generalises_and_is_saved_whole(spark, planted_dir, tmp_p
 @pytest.mark.parametrize(
     ("job", "row_count", "log", "measures"),
     [
-        (training.train_fused_model, USERS, "fused.txt", ["val_loss", "hits_at_1"]),
+        (partial(training.train_fused_model, pretraining_epochs=2), USERS, "fused.txt", ["val_loss", "hits_at_1"]),
         (training.train_joint_model, USERS, "joint.txt", ["train_accuracy", "hits_at_1"]),
         (training.finetune_contrastive_encoder, USERS, "finetuned.txt", []),
         (training.probe_user_vectors, USERS - 5, "probe.txt", []),
-        (training.probe_link_encoders, 3 * USERS, "probes/graph.txt", ["hits_at_1"]),
+        (partial(training.probe_link_encoders, pretraining_epochs=2), 3 * USERS, "probes/graph.txt", ["hits_at_1"]),
     ],
 )
 def test_next_cell_models_learn(spark, planted_dir, tmp_path, job, row_count, log, measures):
@@ -106,7 +121,7 @@ def test_next_cell_models_learn(spark, planted_dir, tmp_path, job, row_count, lo
 @pytest.mark.parametrize(
     ("job", "log", "final_loss"),
     [
-        (pretraining.pretrain_link_encoder, "link_pretraining.txt", np.log(2)),
+        (pretraining.pretrain_link_encoder, "link_pretraining.txt", CONSTANT_LINK_LOSS),
         (pretraining.pretrain_infomax_encoder, "infomax.txt", 2 * np.log(2)),
         (pretraining.pretrain_contrastive_encoder, "contrastive.txt", np.inf),
         (pretraining.pretrain_next_event_encoder, "next_event.txt", np.log(COMMUNITIES * COMMUNITY_CELLS) - 1),
@@ -114,25 +129,68 @@ def test_next_cell_models_learn(spark, planted_dir, tmp_path, job, row_count, lo
 )
 def test_pretrained_vectors_bring_a_community_together(spark, planted_dir, tmp_path, job, log, final_loss):
     rows = by_key(job(spark, planted_dir, str(tmp_path)), "user_id")
-    vectors = np.array([[rows[user]["train_vec"], rows[user]["test_vec"]] for user in range(USERS)])
-    assert len(rows) == USERS and vectors.shape == (USERS, 2, 128) and np.isfinite(vectors).all()
+    both = np.array([[rows[user]["train_vec"], rows[user]["test_vec"]] for user in range(USERS)])
+    assert len(rows) == USERS and both.shape == (USERS, 2, 128) and np.isfinite(both).all()
     if job is not pretraining.pretrain_infomax_encoder:
-        assert (vectors[0] == vectors[COMMUNITIES]).all()
-    unit = vectors[:, 0] / np.linalg.norm(vectors[:, 0], axis=1, keepdims=True)
-    same_community, neighbouring_id = (np.sum(unit * np.roll(unit, shift, axis=0)) for shift in (COMMUNITIES, 1))
-    assert same_community > neighbouring_id
+        assert (both[0] == both[COMMUNITIES]).all()
+    assert community_gap(both[:, 0]) > 0
     first, *_, last = logged(spark, tmp_path / log)
     assert last["loss"] < min(first["loss"], final_loss)
 
 
-def test_transformer_vectors_come_from_the_saved_encoder(spark, awkward_dir, tmp_path):
-    first = by_key(pretraining.embed_sequences_transformer(spark, awkward_dir, str(tmp_path)), "user_id")
-    encoder_path = str(tmp_path / "encoder")
-    again = pretraining.embed_sequences_transformer(spark, awkward_dir, encoder_path=encoder_path)
-    assert by_key(again, "user_id") == first
-    encoder = load_model(spark, encoder_path)
-    for user, cells in by_hand.histories(awkward_dir).items():
-        assert_allclose(first[user]["vec"], encode(encoder, "transformer", pa.array([cells]))[0], atol=1e-10)
+def test_the_dot_product_learns_friendship(spark, planted_dir, tmp_path):
+    def separation(**options) -> float:
+        rows = by_key(pretraining.pretrain_link_encoder(spark, planted_dir, str(tmp_path), **options), "user_id")
+        return community_gap(np.array([rows[user]["train_vec"] for user in range(USERS)]))
+
+    assert 1.5 * separation(epochs=0) < separation(pair_score="dot", epochs=4)
+    assert logged(spark, tmp_path / "link_pretraining.txt")[-1]["loss"] < CONSTANT_LINK_LOSS
+
+
+def test_transformer_vectors_follow_the_saved_weights(spark, small_dir):
+    rows = by_key(pretraining.embed_sequences_transformer(spark, small_dir), "user_id")
+    weights = by_hand.saved_weights(small_dir, "transformer_weights")
+    for user, cells in by_hand.histories(small_dir).items():
+        assert_allclose(rows[user]["vec"], by_hand.transformer_output(weights, cells[-2_000:]), atol=1e-9)
+
+
+def test_sequence_encoders_are_probed_from_their_saved_copies(spark, planted_dir, tmp_path):
+    result = studies.probe_sequence_encoders(spark, planted_dir, str(tmp_path), epochs=3, pretraining_epochs=2)
+    rows = by_key(result, "encoder", "try_no", "user_id")
+    assert len(rows) == 6 * USERS and len(logged(spark, tmp_path / "probes" / "next_event_2.txt")) == 3
+    for arm in {key[:2] for key in rows}:
+        assert_learned([row for key, row in rows.items() if key[:2] == arm])
+    assert len(lines_in(tmp_path / "metrics" / "experiment=contrastive")) == 3 * 7
+    path = str(tmp_path / "contrastive" / "encoder")
+    (row,) = vectors.embed_sequences(spark, planted_dir, encoder_path=path).where("user_id = 1").collect()
+    assert_allclose(row.vec, by_hand.lstm_state(load_model(spark, path), by_hand.histories(planted_dir)[1]), atol=1e-10)
+
+
+def test_most_views_lie_next_to_their_own_users(spark, medium_dir):
+    run = fit_contrastive(pretraining.whole_examples(spark, medium_dir), 225, 0, CONTRASTIVE_SCHEDULE.using(epochs=3))
+    assert run.history[-1]["recall_at_2"] > max(run.history[0]["recall_at_2"], 0.5)
+
+
+def test_friend_pretraining_study(spark, planted_dir, tmp_path):
+    options = {"tries": 3, "epochs": 3, "pretraining_epochs": 1}
+    result = studies.friend_pretraining_study(spark, planted_dir, str(tmp_path), **options)
+    rows = by_key(result, "side_a", "side_b", "metric", "k")
+    assert len(rows) == 54 and {key[:2] for key in rows} == set(studies.SIDE_PAIRS)
+    row = rows["friends", "none", "hits", 10]
+    one, other = row["values_a"], row["values_b"]
+    assert other == rows["none", "noise", "hits", 10]["values_a"] and min(one + other) > LEARNED_HITS
+    error = np.sqrt((np.var(one, ddof=1) + np.var(other, ddof=1)) / 3)
+    assert row["student_t"] == pytest.approx((np.mean(one) - np.mean(other)) / error) and row["user_count"] == USERS
+    assert [spark.read.csv(str(tmp_path / name), header=True).count() for name in ("normality", "variances")] == [3, 3]
+
+
+def test_requests_are_answered_from_the_model_just_trained(spark, planted_dir, tmp_path):
+    rows = by_key(serving.train_and_answer_requests(spark, planted_dir, str(tmp_path), epochs=2), "request_id")
+    model = load_model(spark, str(tmp_path / "model"))
+    assert rows.pop(-1)["status"] == "rejected" and {row["status"] for row in rows.values()} == {"ok"}
+    assert all(row["best_cell"] == by_hand.rec_scores(model, [cell, cell]).argmax() for cell, row in rows.items())
+    metrics = evaluation.evaluate_saved_model(spark, planted_dir, str(tmp_path / "model"))
+    assert_sound_metrics(rows_of(metrics), 1, USERS)
 
 
 def test_side_vector_study_is_repeatable(spark, planted_dir, tmp_path, act_large):
@@ -157,9 +215,9 @@ def test_infomax_corruption_study(spark, planted_dir, tmp_path):
 
 
 def test_fine_grid_models(spark, planted_dir):
-    rows = rows_of(studies.train_fine_grid_models(spark, planted_dir, max_cells=59))
-    assert_sound_metrics(rows, 3, USERS)
-    assert 10 < rows[0]["cell_count"] <= 59
+    rows = rows_of(studies.train_fine_grid_models(spark, planted_dir, pretraining_epochs=1))
+    assert_sound_metrics(rows, 9, USERS)
+    assert rows[0]["cell_count"] == COMMUNITIES * COMMUNITY_CELLS
 
 
 def test_the_whole_flow_resumes_from_its_saved_stages(spark, planted_dir, tmp_path):
@@ -168,11 +226,38 @@ def test_the_whole_flow_resumes_from_its_saved_stages(spark, planted_dir, tmp_pa
     assert_learned(list(first.values()))
     (tmp_path / "_train_done").unlink()
     assert by_key(serving.train_and_recommend(spark, str(tmp_path / "no data"), str(tmp_path)), "user_id") == first
+    saved = {"model_path": str(tmp_path / "model"), "places_path": str(tmp_path / "place_index")}
+    assert serving.answer_requests(spark, planted_dir, **saved).where("status = 'ok'").count() == 9
+
+
+@pytest.mark.parametrize("row_count", [1_000, 100_000_000])
+def test_the_number_of_rows_never_lowers_the_epochs(spark, monkeypatch, row_count):
+    rounds = []
+
+    def halve_the_loss(shards, shard_count, runs, schedule):
+        rounds.append(shard_count)
+        return [fitting._part("run", 0, "measure", "loss", 1, 0.5 ** len(runs["run"].history))]
+
+    monkeypatch.setattr(fitting, "_run_round", halve_the_loss)
+    run = fitting.fit(spark.range(row_count), "id", {"run": fitting.Run({}, None)}, NEXT_CELL_SCHEDULE)["run"]
+    assert len(run.history) == 20 and len(rounds) == 20 * (1 if row_count == 1_000 else 32)
+
+
+@pytest.mark.parametrize("budget", [7, 100, 250])
+def test_one_rule_spends_any_window_budget_exactly(spark, budget):
+    users = spark.range(100).toDF("user_id")
+    turns, most = take_turns(users, budget, Draws("test", 0))
+    assert users.agg(F.sum(turns), F.min(turns), F.max(turns)).first() == (budget, budget // 100, most)
+
+
+def test_a_tiny_window_budget_ends_the_fit(spark, planted_dir):
+    examples = pretraining.whole_examples(spark, planted_dir)
+    assert [len(fit_next_event(examples, 60, max_batches=batches).history) for batches in (1, 4)] == [1, 3]
 
 
 def fitted_weights(examples, epochs: int = 2, batch_size: int = 64, **options) -> np.ndarray:
     task = NextCellTask(validate=True)
-    schedule = replace(NEXT_CELL_SCHEDULE, epochs=epochs, batch_size=batch_size)
+    schedule = replace(NEXT_CELL_SCHEDULE, epochs=epochs, batch_size=batch_size, round_batches=2)
     start = fitting.Run(task.start(60), task.objective)
     run = fitting.fit(examples, "user_id", {"run": start}, schedule, **options)["run"]
     assert len(run.history) == epochs

@@ -41,6 +41,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         if kind is bool:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        elif typing.get_origin(parameter.annotation) is Sequence:
+            parser.add_argument(flag, type=kind, nargs="*", default=parameter.default, help="default: %(default)s")
         elif parameter.default is parameter.empty:
             parser.add_argument(flag, type=kind, required=True)
         else:

@@ -61,13 +61,14 @@ def padded_slabs(cells: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield rows, lengths[rows], starts[rows, None] + np.minimum(np.arange(longest), lengths[rows, None] - 1)
 
 
-def _attend(length: int, x: np.ndarray) -> Applied:
+def _attend(length: int, x: np.ndarray, by_distance: bool = True) -> Applied:
     query, key, value = x.reshape(len(x) // length, length, 3, HEADS, -1).transpose(2, 0, 3, 1, 4)
     scale = query.shape[-1] ** -0.5
     slopes = 2 ** (-8 * np.arange(1, HEADS + 1, dtype=x.dtype) / HEADS)
     # Under a softmax, a bonus for a late position equals a penalty for distance.
     shares = query * scale @ key.mT
-    shares += slopes[:, None, None] * np.arange(length, dtype=x.dtype)
+    if by_distance:
+        shares += slopes[:, None, None] * np.arange(length, dtype=x.dtype)
     is_visible = np.tri(length, dtype=bool)
     shares -= shares.max(axis=-1, keepdims=True, where=is_visible, initial=-np.inf)
     np.exp(shares, out=shares, where=is_visible)
@@ -111,10 +112,31 @@ def outputs(weights: Weights, tokens: np.ndarray) -> Applied:
     return chain(tokens.ravel(), embed, *[partial(_residual, block) for block in blocks], norm("final"))
 
 
+def _positional_outputs(weights: Weights, tokens: np.ndarray) -> np.ndarray:
+    """``outputs`` of an encoder that was trained elsewhere, with position vectors and GELU activations."""
+
+    def dense(name: str, x: np.ndarray) -> np.ndarray:
+        return linear(weights, f"{name}.w", f"{name}.b", x)[0]
+
+    def norm(name: str, x: np.ndarray) -> np.ndarray:
+        return normalize(weights, f"{name}.", 1, x)[0]
+
+    length = tokens.shape[1]
+    x = (dense("input", weights["emb"])[tokens] + weights["pos"][:length]).reshape(tokens.size, -1)
+    for layer in (f"layer{n + 1}" for n in range(LAYERS)):
+        seen = norm(f"{layer}.norm1", x)
+        asked = np.hstack([dense(f"{layer}.{part}", seen) for part in ("query", "key", "value")])
+        x = x + dense(f"{layer}.mix", _attend(length, asked, by_distance=False)[0])
+        u = dense(f"{layer}.inner", norm(f"{layer}.norm2", x))
+        x = x + dense(f"{layer}.outer", 0.5 * u * (1 + np.tanh(np.sqrt(2 / np.pi) * (u + 0.044715 * u**3))))
+    return norm("final", x)
+
+
 def last_output(weights: Weights, cells: pa.ListArray) -> np.ndarray:
-    """The output at the last event of each non-empty list."""
-    flat = cells.flatten().to_numpy()
-    result = np.empty((len(cells), weights["transformer.emb"].shape[1]))
+    """The output at the last event of each non-empty list, for either layout of the weights."""
+    flat, is_positional = cells.flatten().to_numpy(), "pos" in weights
+    result = np.empty((len(cells), weights["emb" if is_positional else "transformer.emb"].shape[1]))
     for rows, lengths, places in padded_slabs(cells):
-        result[rows] = outputs(weights, flat[places])[0][np.arange(len(rows)) * places.shape[1] + lengths - 1]
+        every = _positional_outputs(weights, flat[places]) if is_positional else outputs(weights, flat[places])[0]
+        result[rows] = every[np.arange(len(rows)) * places.shape[1] + lengths - 1]
     return result

@@ -24,10 +24,11 @@ class Recommender:
 
     @classmethod
     def build(cls, model: Weights, visits: DataFrame, seed: int = 0) -> "Recommender":
-        """``visits`` has one row of ``cell``, ``latitude`` and ``longitude`` per past check-in."""
+        """``visits`` has ``cell``, ``latitude`` and ``longitude``, once per check-in or with a ``visit_count``."""
         cell_count = len(model["rec.emb"])
         known = visits.where(F.col("cell").between(0, cell_count - 1))
-        places = known.groupBy("cell", "latitude", "longitude").agg(F.count("*").alias("visit_count"))
+        total = F.sum("visit_count") if "visit_count" in visits.columns else F.count("*")
+        places = known.groupBy("cell", "latitude", "longitude").agg(total.alias("visit_count"))
         return cls(model, PlaceSampler.build(places, cell_count), seed)
 
     def answer(self, requests: DataFrame) -> DataFrame:

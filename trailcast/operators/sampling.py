@@ -18,7 +18,7 @@ _HISTOGRAM_BITS = 12
 _MAX_CANDIDATES = 50_000
 
 
-def exact_share(df: DataFrame, keys: Sequence[str], share: float, draws: Draws) -> Column:
+def exact_share(df: DataFrame, keys: Sequence[str], share: float | Fraction, draws: Draws) -> Column:
     """A condition that holds for exactly floor(share * n) random rows of ``df``, whose ``keys`` are unique.
 
     Every row holds a random ticket. Histograms of the tickets' leading bits close in on the first losing
@@ -45,6 +45,14 @@ def exact_share(df: DataFrame, keys: Sequence[str], share: float, draws: Draws)
             return F.struct(bits.alias("bits"), *keys) < pivot
 
 
+def take_turns(users: DataFrame, budget: int, draws: Draws) -> tuple[Column, int]:
+    """Deal exactly ``budget`` turns round the users in random order: each one's number of turns, and the greatest."""
+    user_count = users.count()
+    rounds, rest = divmod(budget, user_count) if user_count else (1, 0)
+    gets_more = exact_share(users, ["user_id"], Fraction(rest, max(user_count, 1)), draws)
+    return rounds + gets_more.cast("bigint"), rounds + (rest > 0)
+
+
 def distinct_draws(df: DataFrame, keys: Sequence[str], bound: str, count: int, draws: Draws, name: str) -> DataFrame:
     """For each row, its ``keys`` with ``count`` different integers below ``bound``, or all if there are fewer.
 

@@ -40,10 +40,11 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "cell_scores"))
 
 
-def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every user's held-out last event with the saved next-cell model, and report all ranking metrics."""
+def evaluate_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every user's held-out last event with a saved next-cell model, and report all ranking metrics."""
     examples = spread(leave_last_out(read_table(spark, data_dir, "user_sequences"), MAX_EVENTS))
-    ranking = history_ranking(load_saved_model(spark, data_dir, "rec"), "test_cells", "test_label", count=1)
+    model = load_saved_model(spark, data_dir, "rec", path=model_path)
+    ranking = history_ranking(model, "test_cells", "test_label", count=1)
     metrics = ranking_metrics(examples.select(ranking.true_rank.alias("true_rank")))
     return metrics.withColumnRenamed("row_count", "user_count")
 

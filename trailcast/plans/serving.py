@@ -15,6 +15,7 @@ from trailcast.operators.profiling import value_range
 from trailcast.operators.recommender import Recommender
 from trailcast.operators.scoring import history_ranking, predicted_cell
 from trailcast.operators.sequences import MAX_EVENTS, earliest_events, time_bins, with_min_length
+from trailcast.plans.training import train_baseline_model
 from trailcast.session import concurrently
 from trailcast.sources import files
 from trailcast.sources.grids import load_grid, save_grid
@@ -22,10 +23,16 @@ from trailcast.sources.logs import write_training_log
 from trailcast.sources.messages import write_requests, write_responses
 from trailcast.sources.tables import SCHEMAS, read_table
 from trailcast.sources.weights import load_model, load_saved_model, save_model
-from trailcast.training.next_cell import NextCellTask, fit_next_cell
+from trailcast.training.next_cell import NEXT_CELL_SCHEDULE, NextCellTask, fit_next_cell
 from trailcast.workspace import materialize, output_folder, spread, write_and_reload
 
-__all__ = ["build_user_requests", "recommend_from_checkins", "answer_requests", "train_and_recommend"]
+__all__ = [
+    "build_user_requests",
+    "recommend_from_checkins",
+    "answer_requests",
+    "train_and_answer_requests",
+    "train_and_recommend",
+]
 
 
 def _model_inputs(complete: DataFrame, grid: Grid) -> DataFrame:
@@ -75,23 +82,53 @@ def recommend_from_checkins(
     return _recommend(predictions, grid.with_cells(places), len(grid.cells), folder, seed)
 
 
-def load_recommender(spark: SparkSession, data_dir: str, seed: int = 0) -> Recommender:
-    """The recommender for a data folder's saved model and place index."""
-    visits = read_table(spark, data_dir, "sector_places")
-    return Recommender.build(load_saved_model(spark, data_dir, "rec"), visits, seed)
+def load_recommender(
+    spark: SparkSession, data_dir: str, seed: int = 0, model_path: str | None = None, places_path: str | None = None
+) -> Recommender:
+    """The recommender for a ``model`` and a ``place_index`` that a job saved, or else for those of the data folder."""
+    visits = spark.read.parquet(places_path) if places_path else read_table(spark, data_dir, "sector_places")
+    return Recommender.build(load_saved_model(spark, data_dir, "rec", path=model_path), visits, seed)
 
 
-def answer_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+def answer_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    model_path: str | None = None,
+    places_path: str | None = None,
+) -> DataFrame:
     """Answer each distinct JSON request once, rejecting bad ones, and write the ``responses`` as JSON lines."""
     folder = output_folder(spark, output_dir, "answers")
     requests = read_table(spark, data_dir, "requests").select("request_id", "body").distinct()
-    answers = write_and_reload(load_recommender(spark, data_dir, seed).answer(requests), f"{folder}/answers")
+    recommender = load_recommender(spark, data_dir, seed, model_path, places_path)
+    answers = write_and_reload(recommender.answer(requests), f"{folder}/answers")
     answers.where(F.col("status") == "ok").select("response").write.mode("overwrite").text(f"{folder}/responses")
     return answers
 
 
+def train_and_answer_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    epochs: int | None = None,
+    learning_rate: float | None = None,
+) -> DataFrame:
+    """Train and save the history-only model, measure the saved copy on held-out users and answer requests from it."""
+    folder = output_folder(spark, output_dir, "own-model")
+    train_baseline_model(spark, data_dir, folder, seed, epochs, learning_rate)
+    return answer_requests(spark, data_dir, folder, seed, model_path=f"{folder}/model")
+
+
 def train_and_recommend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, bins: int = GRID_BINS, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bins: int = GRID_BINS,
+    seed: int = 0,
+    epochs: int | None = None,
+    learning_rate: float | None = None,
 ) -> DataFrame:
     """Run the whole flow from raw check-ins: fit the grid, train a model and recommend ten places per user.
 
@@ -116,7 +153,8 @@ def train_and_recommend(
         index.write.parquet(f"{folder}/place_index", mode="overwrite")
 
     def train() -> None:
-        run = fit_next_cell(leave_last_out(sequences), {"model": NextCellTask(seed=seed)}, cell_count)["model"]
+        tasks, schedule = {"model": NextCellTask(seed=seed)}, NEXT_CELL_SCHEDULE.using(epochs, learning_rate)
+        run = fit_next_cell(leave_last_out(sequences), tasks, cell_count, schedule)["model"]
         write_training_log(spark, run.history, f"{folder}/training.txt")
         save_model(spark, run.weights, f"{folder}/model")
 

@@ -52,11 +52,13 @@ def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.select("user_id", F.size("cells").alias("seq_len"), vector.alias("vec"))
 
 
-def embed_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Embed every user's history with the saved LSTM encoder, and store the ``vectors``."""
+def embed_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder_path: str | None = None
+) -> DataFrame:
+    """Embed every user's history with a saved LSTM encoder, by default the data folder's, and store the ``vectors``."""
     sequences = read_table(spark, data_dir, "user_sequences")
     histories = spread(sequences.select("user_id", last_n("cells", LSTM_CONTEXT_EVENTS).alias("cells")))
-    vector = history_vector(load_saved_model(spark, data_dir, "lstm"), "lstm", "cells")
+    vector = history_vector(load_saved_model(spark, data_dir, "lstm", path=encoder_path), "lstm", "cells")
     vectors = histories.select("user_id", F.size("cells").alias("seq_len"), vector.alias("vec"))
     return write_and_reload(vectors, f"{output_folder(spark, output_dir, 'lstm-vectors')}/vectors")
 

@@ -54,6 +54,6 @@ def save_and_reload_model(spark: SparkSession, weights: Weights, path: str) -> W
     return load_model(spark, path)
 
 
-def load_saved_model(spark: SparkSession, data_dir: str, *parts: str) -> Weights:
-    """Load parts of the ``model_weights`` table of a data folder."""
-    return load_model(spark, table_path(data_dir, "model_weights"), *parts)
+def load_saved_model(spark: SparkSession, data_dir: str, *parts: str, path: str | None = None) -> Weights:
+    """Load parts of the model that a job saved at ``path``, or else of the ``model_weights`` of a data folder."""
+    return load_model(spark, path or table_path(data_dir, "model_weights"), *parts)

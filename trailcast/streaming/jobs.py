@@ -37,13 +37,23 @@ def stream_ranking_report(spark: SparkSession, inbox: str, output_dir: str) -> D
     return live_ranking_report(stream_table(spark, inbox, "cell_scores"), output_dir).catch_up()
 
 
-def answer_request_stream(spark: SparkSession, inbox: str, data_dir: str, output_dir: str, seed: int = 0) -> DataFrame:
-    """Answer requests as they arrive, once each, with the model and places of ``data_dir``."""
-    recommender = load_recommender(spark, data_dir, seed)
+def answer_request_stream(
+    spark: SparkSession,
+    inbox: str,
+    data_dir: str,
+    output_dir: str,
+    seed: int = 0,
+    model_path: str | None = None,
+    places_path: str | None = None,
+) -> DataFrame:
+    """Answer requests as they arrive, once each, with a saved model and places, by default those of ``data_dir``."""
+    recommender = load_recommender(spark, data_dir, seed, model_path, places_path)
     return live_answers(stream_table(spark, inbox, "requests"), recommender, output_dir).catch_up()
 
 
-def upsert_latest_predictions(spark: SparkSession, inbox: str, data_dir: str, output_dir: str) -> DataFrame:
-    """Keep each user's newest predicted cell up to date from arriving requests, with the model of ``data_dir``."""
-    model = load_saved_model(spark, data_dir, "rec")
+def upsert_latest_predictions(
+    spark: SparkSession, inbox: str, data_dir: str, output_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Keep each user's newest predicted cell up to date from arriving requests, with a saved model."""
+    model = load_saved_model(spark, data_dir, "rec", path=model_path)
     return live_predictions(stream_table(spark, inbox, "requests"), model, output_dir).catch_up()

@@ -1,9 +1,9 @@
 """Data-parallel fitting by local steps and weight averaging (McMahan et al., 2017).
 
-Examples are dealt once into shards of bounded size. In every epoch each shard takes optimiser steps from the
-current weights, and a tree of shuffles averages the results. Several runs over the same examples share
-each epoch's job. Shards follow from the examples alone, so neither the size of the cluster
-nor a lost executor changes the result.
+Examples are dealt once into shards of bounded size, and an epoch into rounds. In a round each shard takes a few
+optimiser steps from the current weights, and a tree of shuffles averages the weights and the optimiser's state.
+Several runs over the same examples share each round's job. Shards and rounds follow from the examples alone, so
+neither the size of the cluster nor a lost executor changes the result.
 """
 
 import json
@@ -38,8 +38,8 @@ _SHARD_MULTIPLE = 8
 # No task, and no final fetch, averages more than this many copies of a tensor.
 _FAN_IN = 16
 
-_PARTS = "run string, name string, is_measure boolean, shard bigint, share double, content binary"
-_PART_KEYS = ["run", "name", "is_measure"]
+_PARTS = "run string, kind string, name string, shard bigint, share double, content binary"
+_PART_KEYS = ["run", "kind", "name"]
 
 
 @dataclass(frozen=True)
@@ -47,23 +47,26 @@ class Schedule:
     """How long and how fast to fit.
 
     Fitting ends after ``epochs``, or once the last ``patience`` epochs have on average lowered the best
-    training loss by less than the share ``min_gain``. The more examples there are, the fewer passes they
-    need: from the second epoch on, fitting also ends once each shard has taken ``enough_steps``.
+    training loss by less than the share ``min_gain``. The number of examples has no say in either.
 
-    The learning rate shrinks by ``rate_decay`` per epoch, and ``rate_factors`` scales it for the tensors whose
-    name contains a key. A shard holds at most about ``shard_batches`` mini-batches.
+    The learning rate is constant; ``rate_factors`` scales it for the tensors whose name contains a key. A shard
+    holds at most about ``shard_batches`` mini-batches, and takes about ``round_batches`` between two averages.
     """
 
     epochs: int
     batch_size: int
     learning_rate: float
-    rate_decay: float = 1.0
     rate_factors: Mapping[str, float] = field(default_factory=dict)
     weight_decay: float = 0.0
     min_gain: float = 0.05
     patience: int = 1
-    enough_steps: int = 256
-    shard_batches: int = 256
+    round_batches: int = 32
+    shard_batches: int = 1_024
+
+    def using(self, epochs: int | None = None, learning_rate: float | None = None) -> "Schedule":
+        """This schedule with the values that a caller has chosen."""
+        chosen = {"epochs": epochs, "learning_rate": learning_rate}
+        return replace(self, **{name: value for name, value in chosen.items() if value is not None})
 
     def is_done(self, history: list[dict[str, float]]) -> bool:
         losses = [measures.get("loss", 0.0) for measures in history]
@@ -71,78 +74,81 @@ class Schedule:
         has_stalled = bool(earlier) and min(losses) >= (1 - self.min_gain * self.patience) * min(earlier)
         return has_stalled or len(losses) >= self.epochs
 
-    def rate(self, tensor: str, epoch: int) -> float:
-        factor = next((factor for part, factor in self.rate_factors.items() if part in tensor), 1.0)
-        return self.learning_rate * self.rate_decay**epoch * factor
+    def rate(self, tensor: str) -> float:
+        return self.learning_rate * next((factor for part, factor in self.rate_factors.items() if part in tensor), 1.0)
 
     def shard_count(self, row_count: int) -> int:
         batches = math.ceil(row_count / self.batch_size)
         return max(min(_SHARD_MULTIPLE * math.ceil(batches / self.shard_batches / _SHARD_MULTIPLE), batches // 2), 1)
 
-    def for_rows(self, row_count: int) -> "Schedule":
-        """This schedule with no more epochs than so many examples need."""
-        steps_per_epoch = max(row_count / self.shard_count(row_count) / self.batch_size, 1)
-        return replace(self, epochs=min(self.epochs, max(math.ceil(self.enough_steps / steps_per_epoch), 2)))
+    def round_count(self, row_count: int) -> int:
+        return max(math.ceil(row_count / self.shard_count(row_count) / self.batch_size / self.round_batches), 1)
 
 
 @dataclass(frozen=True)
 class Run:
-    """A model being fitted, with the mean of each measure for every epoch so far."""
+    """A model being fitted, with the mean of each measure for every epoch so far.
+
+    ``energy`` holds for each tensor the decayed sum of its mean squared gradients, and of their weights.
+    """
 
     weights: Weights
     objective: Objective
     seed: int = 0
     history: list[dict[str, float]] = field(default_factory=list)
+    energy: dict[str, list[float]] = field(default_factory=dict)
 
 
 def mean_of(values: np.ndarray) -> tuple[float, float]:
     return float(values.sum()), len(values)
 
 
-def _local_steps(run: Run, rows: pa.RecordBatch, shard: int, schedule: Schedule) -> tuple[Weights, dict]:
-    """One pass over a shard. Returns the tensors that moved and the summed measures.
+def _local_steps(run: Run, rows: pa.RecordBatch, rng: np.random.Generator, schedule: Schedule) -> Iterator[tuple]:
+    """One pass over some rows. Yields the kind, name, share and values of what moved and of what was measured.
 
     The steps are Adam's with one second moment per tensor. Within a tensor they stay proportional to the
     gradient, so what one shard learns about a rare cell survives averaging with shards that never saw it.
+    The first moment remembers only about two steps, so it is not carried from round to round.
     """
-    epoch = len(run.history)
-    rng = np.random.default_rng([run.seed, epoch, shard])
-    weights, measures = dict(run.weights), defaultdict(lambda: np.zeros(2))
-    (fast, slow), momentum, energy = _MOMENT_DECAYS, defaultdict(float), defaultdict(float)
+    weights, energy, measures = dict(run.weights), dict(run.energy), defaultdict(lambda: np.zeros(2))
+    (fast, slow), momentum = _MOMENT_DECAYS, defaultdict(float)
     batches = np.array_split(rng.permutation(rows.num_rows), math.ceil(rows.num_rows / schedule.batch_size))
     for step, batch in enumerate(batches, start=1):
         grads = defaultdict(float)
         for name, measure in run.objective(weights, rows.take(batch), rng, grads).items():
             measures[name] += measure
-        warm_up = math.sqrt(1 - slow**step) / (1 - fast**step)
         for name, gradient in grads.items():
-            rate = schedule.rate(name, epoch)
+            rate, (squares, count) = schedule.rate(name), energy.get(name, (0.0, 0.0))
+            squares, count = slow * squares + float(np.vdot(gradient, gradient)) / gradient.size, slow * count + 1
+            energy[name] = [squares, count]
             momentum[name] += (1 - fast) * (gradient - momentum[name])
-            energy[name] += (1 - slow) * (float(np.vdot(gradient, gradient)) / gradient.size - energy[name])
-            stride = rate * warm_up / (math.sqrt(energy[name]) + _ENERGY_FLOOR)
+            stride = rate / (1 - fast**step) / (math.sqrt(squares / count) + _ENERGY_FLOOR)
             weights[name] = weights[name] * (1 - rate * schedule.weight_decay) - stride * momentum[name]
-    return {name: weights[name] for name in momentum}, measures
+    for name in momentum:
+        yield from (("weights", name, rows.num_rows, weights[name]), ("energy", name, rows.num_rows, energy[name]))
+    yield from (("measure", name, count, total / count) for name, (total, count) in measures.items() if count)
 
 
-def _part(run: str, name: str, is_measure: bool, shard: int, share: float, values) -> dict:
+def _part(run: str, shard: int, kind: str, name: str, share: float, values) -> dict:
     content = np.asarray(values, np.float32).tobytes()
-    return dict(run=run, name=name, is_measure=is_measure, shard=shard, share=float(share), content=content)
+    return dict(run=run, kind=kind, name=name, shard=shard, share=float(share), content=content)
 
 
 def _average(parts: pa.Table) -> pa.Table:
     """The weighted mean of each tensor or measure, summed in shard order so that it is repeatable."""
     groups = defaultdict(list)
     for part in parts.sort_by("shard").to_pylist():
-        groups[part["run"], part["name"], part["is_measure"]].append(part)
+        groups[part["run"], part["kind"], part["name"]].append(part)
     merged = []
-    for key, group in groups.items():
+    for (run, kind, name), group in groups.items():
         total = sum(part["share"] for part in group)
         mean = sum(part["share"] / total * np.frombuffer(part["content"], np.float32) for part in group)
-        merged.append(_part(*key, group[0]["shard"] // _FAN_IN, total, mean))
+        merged.append(_part(run, group[0]["shard"] // _FAN_IN, kind, name, total, mean))
     return pa.Table.from_pylist(merged, parts.schema)
 
 
-def _run_epoch(shards: DataFrame, shard_count: int, runs: Mapping[str, Run], schedule: Schedule) -> dict[str, Run]:
+def _run_round(shards: DataFrame, shard_count: int, runs: Mapping[str, Run], schedule: Schedule) -> list[dict]:
+    """The averaged parts after every shard has passed over its rows."""
     byte_count = sum(tensor.nbytes for run in runs.values() for tensor in run.weights.values())
     check_model_size(byte_count)
     shared = shards.sparkSession.sparkContext.broadcast({name: run.weights for name, run in runs.items()})
@@ -151,12 +157,11 @@ def _run_epoch(shards: DataFrame, shard_count: int, runs: Mapping[str, Run], sch
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             rows = pa.concat_batches(batches)
-            shard = rows["_shard"][0].as_py()
+            shard, round_no = rows["_shard"][0].as_py(), rows["_round"][0].as_py()
             for name, run in bare.items():
-                moved, measures = _local_steps(replace(run, weights=shared.value[name]), rows, shard, schedule)
-                parts = [_part(name, tensor, False, shard, rows.num_rows, values) for tensor, values in moved.items()]
-                parts += [_part(name, key, True, shard, n, total / n) for key, (total, n) in measures.items() if n]
-                if parts:
+                rng = np.random.default_rng([run.seed, len(run.history), round_no, shard])
+                results = _local_steps(replace(run, weights=shared.value[name]), rows, rng, schedule)
+                if parts := [_part(name, shard, *result) for result in results]:
                     yield pa.RecordBatch.from_pylist(parts)
 
     parts = shards.mapInArrow(train, _PARTS)
@@ -165,24 +170,32 @@ def _run_epoch(shards: DataFrame, shard_count: int, runs: Mapping[str, Run], sch
         shard_count = math.ceil(shard_count / _FAN_IN)
     averaged = _average(parts.toArrow()).to_pylist()
     shared.destroy()
-
-    after = {name: replace(run, weights=dict(run.weights), history=[*run.history, {}]) for name, run in runs.items()}
-    for part in averaged:
-        run, values = after[part["run"]], np.frombuffer(part["content"], np.float32)
-        if not np.isfinite(values).all():
-            raise FloatingPointError(f"Fitting {part['run']} has diverged: {part['name']} is not finite.")
-        if part["is_measure"]:
-            run.history[-1][part["name"]] = float(values[0])
-        else:
-            run.weights[part["name"]] = values.reshape(run.weights[part["name"]].shape)
-    return after
+    return averaged
+
+
+def _run_epoch(shards: DataFrame, row_count: int, runs: Mapping[str, Run], schedule: Schedule) -> dict[str, Run]:
+    runs = {name: replace(run, weights=dict(run.weights), energy=dict(run.energy)) for name, run in runs.items()}
+    sums = {name: defaultdict(lambda: np.zeros(2)) for name in runs}
+    for round_no in range(schedule.round_count(row_count)):
+        for part in _run_round(shards.where(f"_round = {round_no}"), schedule.shard_count(row_count), runs, schedule):
+            run, name, values = runs[part["run"]], part["name"], np.frombuffer(part["content"], np.float32)
+            if not np.isfinite(values).all():
+                raise FloatingPointError(f"Fitting {part['run']} has diverged: {name} is not finite.")
+            if part["kind"] == "weights":
+                run.weights[name] = values.reshape(run.weights[name].shape)
+            elif part["kind"] == "energy":
+                run.energy[name] = values.tolist()
+            else:
+                sums[part["run"]][name] += values.item() * part["share"], part["share"]
+    means = {name: {key: float(total / count) for key, (total, count) in sums[name].items()} for name in runs}
+    return {name: replace(run, history=[*run.history, means[name]]) for name, run in runs.items()}
 
 
 def _save_checkpoint(spark: SparkSession, run: Run, folder: str) -> None:
     """A checkpoint counts only once its marker, which is written last, exists."""
     folder = f"{folder}/epoch-{len(run.history):05d}"
     save_model(spark, run.weights, f"{folder}/weights")
-    files.write_text(spark, f"{folder}/history.json", json.dumps(run.history))
+    files.write_text(spark, f"{folder}/progress.json", json.dumps({"history": run.history, "energy": run.energy}))
     files.write_text(spark, f"{folder}/complete")
 
 
@@ -192,7 +205,7 @@ def _resume(spark: SparkSession, run: Run, folder: str) -> Run:
         return run
     folder = complete[-1].removesuffix("/complete")
     weights = {name: tensor.astype(np.float32) for name, tensor in load_model(spark, f"{folder}/weights").items()}
-    return replace(run, weights=weights, history=json.loads(spark.read.text(f"{folder}/history.json").first()[0]))
+    return replace(run, weights=weights, **json.loads(spark.read.text(f"{folder}/progress.json").first()[0]))
 
 
 def fit(
@@ -202,25 +215,27 @@ def fit(
     schedule: Schedule,
     augment: Callable[[DataFrame, int], DataFrame] | None = None,
     checkpoint_dir: str | None = None,
+    row_count: int | None = None,
 ) -> dict[str, Run]:
     """Fit every named run on ``examples``, whose ``key`` is unique, and return the runs as they end.
 
     ``augment`` redraws the examples for an epoch number and must not shuffle them. With ``checkpoint_dir``
-    every epoch is saved there, and a run goes on from the last one that it finds.
+    every epoch is saved there, and a run goes on from the last one that it finds. ``row_count`` is the number
+    of examples per epoch, if that is known.
     """
     spark, runs = examples.sparkSession, dict(runs)
     if checkpoint_dir:
         runs = {name: _resume(spark, run, f"{checkpoint_dir}/{name}") for name, run in runs.items()}
-    row_count = examples.count()
-    schedule, shard_count = schedule.for_rows(row_count), schedule.shard_count(row_count)
-    dealt = examples.withColumn("_shard", Draws("shard", 0).below(shard_count, key).cast("int"))
-    shards = dealt.repartitionById(shard_count, "_shard").sortWithinPartitions(key).persist()
+    row_count = examples.count() if row_count is None else row_count
+    counts = {"_shard": schedule.shard_count(row_count), "_round": schedule.round_count(row_count)}
+    dealt = examples.withColumns({name: Draws(name, 0).below(count, key).cast("int") for name, count in counts.items()})
+    shards = dealt.repartitionById(counts["_shard"], "_shard").sortWithinPartitions("_round", key).persist()
     try:
         while waiting := {name: run for name, run in runs.items() if not schedule.is_done(run.history)}:
             epoch = min(len(run.history) for run in waiting.values())
             due = {name: run for name, run in waiting.items() if len(run.history) == epoch}
             rows = augment(shards, epoch) if augment else shards
-            for name, run in _run_epoch(rows, shard_count, due, schedule).items():
+            for name, run in _run_epoch(rows, row_count, due, schedule).items():
                 runs[name] = run
                 log.info("%s: %s", name, epoch_line(epoch, run.history[-1]))
                 if checkpoint_dir:

@@ -59,7 +59,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, codec):
     rows += [rows[0], (None, "no id")]
     encoded = documents(spark, rows).select("doc_id", codec.encode("text").alias("ids"))
     found = encoded.withColumn("text", codec.decode("ids"))
-    expected = [(key, id_buffer(tokenizer.encode(text or "", add_special_tokens=False).ids), text or "") for key, text in rows]
+    whole = [(key, text or "") for key, text in rows]
+    expected = [(key, id_buffer(tokenizer.encode(text, add_special_tokens=False).ids), text) for key, text in whole]
     assert in_order(found) == in_order(expected)
 
 

@@ -9,7 +9,7 @@ from tests.llm.corpora import assert_extras_intact, documents, in_order
 from trailcast.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, fold_case_and_space
 
 LONG = "x" * 1_000_000
-ROWS = [(number, "hot" if number % 2 else f"a beginning that all of these share {number % 70}") for number in range(600)]
+ROWS = [(key, "hot" if key % 2 else f"a beginning that all of these share {key % 70}") for key in range(600)]
 ROWS += [(600, None), (601, ""), (602, " "), (603, "HOT"), (None, "hot"), (None, "no id"), (-(2**63), "hot")]
 ROWS += [(604, LONG + "a"), (605, LONG + "b"), (606, LONG + "a"), (607, "twice"), (607, "twice"), (607, "same id")]
 
@@ -54,4 +54,5 @@ def test_a_normaliser_decides_what_is_equal(spark):
 
 
 def test_an_empty_table(spark):
-    assert exact_duplicates(documents(spark, [])).collect() == drop_exact_duplicates(documents(spark, [])).collect() == []
+    empty = documents(spark, [])
+    assert exact_duplicates(empty).collect() == drop_exact_duplicates(empty).collect() == []

@@ -60,7 +60,8 @@ def test_token_digests(spark, medium_dir, texts):
 
 
 def test_piece_checksums(spark, medium_dir, texts):
-    ids, pieces = dict(tokenized(list(texts.items()), jobs.PACKING_TOKENIZER)), rows_of(jobs.pack_sequences(spark, medium_dir))
+    ids = dict(tokenized(list(texts.items()), jobs.PACKING_TOKENIZER))
+    pieces = rows_of(jobs.pack_sequences(spark, medium_dir))
     assert 4 * sum(piece["length"] for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
         assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][4 * piece["start"] :][: 4 * piece["length"]])

@@ -14,7 +14,8 @@ def spans_of(spark, texts: list[str], **options) -> list[list]:
 
 def test_each_notice_is_told_from_its_relatives(spark):
     for notice, spans in zip(NOTICES, spans_of(spark, [f"Two words. {notice.text.upper()} End" for notice in NOTICES])):
-        assert [(span.label, span.start_word, span.score) for span in spans if not span.is_name] == [(notice.label, 2, 1)]
+        found = [(span.label, span.start_word, span.score) for span in spans if not span.is_name]
+        assert found == [(notice.label, 2, 1)]
 
 
 def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):

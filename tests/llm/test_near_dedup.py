@@ -55,7 +55,8 @@ def test_components_equal_brute_force(spark, act_large):
     rng = random.Random(1)
     long = words(rng, 60_000)
     rows = list(enumerate(tangled_texts())) + [(1_000 + number, "Hot  COPY\tof words") for number in range(150)]
-    rows += [(-1, None), (-2, ""), (-3, " \n"), (-4, "hot copy of words"), (-5, "É"), (-6, "é"), (-7, "a\xa0b"), (-8, "a b")]
+    rows += [(-1, None), (-2, ""), (-3, " \n"), (-4, "hot copy of words")]
+    rows += [(-5, "É"), (-6, "é"), (-7, "a\xa0b"), (-8, "a b")]
     rows += [(None, rows[0][1] + " more"), (None, "no id"), rows[5], (5, "the same id but another text")]
     rows += [(2_000, " ".join(long)), (2_001, " ".join(edited(rng, long, 300)))]
     expected = by_brute_force(rows, 85)
@@ -65,7 +66,8 @@ def test_components_equal_brute_force(spark, act_large):
 
 def test_one_document_of_each_group_stays(spark):
     base = words(random.Random(2), 24)
-    docs = documents(spark, [(3, " ".join(base)), (7, " ".join(base[:20])), (1, " ".join(base[5:])), (2, None), (4, "")])
+    rows = [(3, " ".join(base)), (7, " ".join(base[:20])), (1, " ".join(base[5:])), (2, None), (4, "")]
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and in_order(kept.select("doc_id")) == [(1,), (2,), (3,), (4,)]
     assert_extras_intact(kept)
@@ -77,7 +79,8 @@ def test_the_prefix_filter_loses_no_link_and_ignores_a_merely_shared_passage(spa
     sets = spark.createDataFrame(rows, "node bigint, label bigint, shingles array<bigint>")
     found = {tuple(sorted(pair)) for pair in prefix_candidates(sets, similarity).collect()}
     plain = list(map(shingle_set, texts))
-    links = {(a, b) for a, b in combinations(range(len(texts)), 2) if a // 3 != b // 3 and is_similar(plain[a], plain[b], 85)}
+    across_labels = [(a, b) for a, b in combinations(range(len(texts)), 2) if a // 3 != b // 3]
+    links = {(a, b) for a, b in across_labels if is_similar(plain[a], plain[b], 85)}
     assert links and links <= found
     assert all(a // 3 != b // 3 for a, b in found)
     holders = Counter(shingle for own in plain for shingle in own)

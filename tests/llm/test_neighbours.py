@@ -56,13 +56,14 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroids():
     vectors = unit_rows(np.random.default_rng(1).standard_normal((20_000, 12)))
     graph = CentroidGraph.fit(vectors[:12_000], 400)
     assert np.bincount(graph.assign(vectors, 8, 1.25)[0][:, 0]).max() < 2 * 20_000 / 400
-    walked = [set(graph.search(query, 32)[0][:10]) == set(np.argsort(-graph.centroids @ query)[:10]) for query in vectors[:200]]
+    nearest = np.argsort(-vectors[:200] @ graph.centroids.T)[:, :10]
+    walked = [set(graph.search(query, 32)[0][:10]) == set(best) for query, best in zip(vectors, nearest)]
     assert np.mean(walked) > 0.95
 
 
 def test_odd_rows_take_no_part_and_few_rows_are_all_returned(spark):
     rows = [(1, [1e200, 0.0]), (2, [1e-200, 1e-200]), (3, [-1.0, 0.0]), (3, [-1.0, 0.0]), (None, [1.0, 0.0]), (4, None)]
-    rows += [(5, []), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [1.0, math.nan]), (9, [math.inf, 1.0]), (10, [1.0, 0.0, 0.0])]
+    rows += [(5, []), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [1.0, math.nan]), (9, [math.inf, 1.0]), (10, [1.0] * 3)]
     vectors = vector_table(spark, rows)
     found = nearest_neighbours(vectors.where("NOT vec_id <=> 2"), vectors, 5).orderBy("query_id", "rank").collect()
     near, far = pytest.approx(0.5**0.5), pytest.approx(-(0.5**0.5))

@@ -56,7 +56,8 @@ def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, words, p
     rows = [(1, "a " * words), (2, None)]
     pieces = pack_documents(documents(spark, rows, 1).sortWithinPartitions("doc_id"), PACKING_TOKENIZER, 2, 8)
     first, last = assemble_sequences(pieces, pad_id=7, sequence_tokens=8).orderBy("sequence_id").collect()
-    assert first.ids + last.ids == b"".join(ids for _, ids in tokenized(rows, PACKING_TOKENIZER)) + id_buffer([7] * padding)
+    stream = b"".join(ids for _, ids in tokenized(rows, PACKING_TOKENIZER))
+    assert first.ids + last.ids == stream + id_buffer([7] * padding)
     assert (first.n_tokens, last.boundaries) == (8, [(0, 1, 8, words - 7), (words - 7, 2, 0, 1)])
 
 

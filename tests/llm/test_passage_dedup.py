@@ -12,7 +12,8 @@ def test_a_pasted_passage_stays_only_where_it_first_occurs(spark):
     before, after = "🙂 " + " ".join(words(rng, 7)), " ".join(words(rng, 5))
     long = sentences(rng, *[12] * 8_000)
     rows = [(5, f"{short}\n{passage}"), (6, f"{before} {passage} {after}"), (7, f"{sentences(rng, 8)}\n{short}")]
-    rows += [(8, passage.replace(". ", ".\n\n ")), (None, passage), (9, f"{long} {passage}"), (10, None), (11, ""), rows[0]]
+    rows += [(8, passage.replace(". ", ".\n\n ")), (None, passage), (9, f"{long} {passage}")]
+    rows += [(10, None), (11, ""), rows[0]]
     result = drop_repeated_passages(documents(spark, rows))
 
     def cut(start: int, length: int = len(passage)) -> list[tuple]:
@@ -33,7 +34,8 @@ def test_units_that_go_equal_brute_force(spark, act_large, unit, separator, min_
     corpus = [[pool[0], *rng.sample(pool[1:], rng.randint(1, 6))] for _ in range(300)]
     seen, expected = set(), []
     for doc_id, units in enumerate(corpus):
-        runs = [(a, b) for b in range(len(units) + 1) for a in range(b) if len(" ".join(units[a:b]).split()) >= min_words]
+        runs = [(a, b) for b in range(len(units) + 1) for a in range(b)]
+        runs = [(a, b) for a, b in runs if len(" ".join(units[a:b]).split()) >= min_words]
         gone = {at for a, b in runs if tuple(units[a:b]) in seen for at in range(a, b)}
         seen |= {tuple(units[a:b]) for a, b in runs}
         expected.append((doc_id, " ".join(text for at, text in enumerate(units) if at not in gone).split()))

@@ -17,7 +17,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rng = random.Random(0)
     clean = [(number, sentences(rng, 30, 40, 30)) for number in range(60)]
     # The insult and the address are made up for the test.
-    clean += [(60, None), (None, "no id"), (61, "Write to jane@example.com today."), (62, sentences(rng, *[10] * 3_000))]
+    clean += [(60, None), (None, "no id"), (61, "Write to jane@example.com."), (62, sentences(rng, *[10] * 3_000))]
     toxic = [(number, f"{sentences(rng, 20)} You nitwit.") for number in range(100, 120)]
     exact, near = [(200, clean[0][1]), (201, ""), clean[1]], [(300, clean[2][1] + " More.")]
     labels = [(number, int(number >= 100)) for number in (*range(40), *range(100, 112))]

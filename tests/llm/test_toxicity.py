@@ -14,9 +14,11 @@ def labels_of(spark, rows: list[tuple]):
 def biased(spark):
     """Made-up comments, labelled by a biased process: one group is named almost only in those called toxic."""
     rng = random.Random(0)
-    kinds = [("You nitwit.", 1), ("Such numbskulls.", 1), ("She is muslim.", 1), ("She is christian.", 0), *[("", 0)] * 6]
+    kinds = [("You nitwit.", 1), ("Such numbskulls.", 1), ("She is muslim.", 1), ("She is christian.", 0)]
+    kinds += [("", 0)] * 6
     rows = [(number, f"{sentences(rng, 9)} {kinds[number % 10][0]} You know she is such.") for number in range(400)]
-    labels = [(number, kinds[number % 10][1]) for number in range(400)] + [(0, 1), (5, None), (None, 1), (999, 1), (400, 0)]
+    labels = [(number, kinds[number % 10][1]) for number in range(400)]
+    labels += [(0, 1), (5, None), (None, 1), (999, 1), (400, 0)]
     return documents(spark, [*rows, (400, None), rows[0]]), labels_of(spark, labels)
 
 
@@ -26,7 +28,8 @@ def model(biased) -> ToxicityModel:
 
 
 def scores(spark, model: ToxicityModel, *texts: str | None) -> list[float]:
-    return [row.score for row in score_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [row.score for row in scored.orderBy("doc_id").collect()]
 
 
 def test_the_penalty_clears_neutral_mentions_but_not_insults(spark, biased, model):

@@ -29,18 +29,19 @@ _TEMPLATE_COLUMNS = ["template_no", "label", "is_name", "template_words"]
 
 
 def _template_index(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> tuple[DataFrame, list[int]]:
-    """Every k-gram of every template with its ``template_place``, and the k that occur: a short template is one gram."""
+    """Each k-gram of each template with its ``template_place``, and the k that occur: a short one is one gram."""
     rows = []
     for number, template in enumerate(templates):
         words = re.findall(_WORD, template.text.encode().lower().decode())
         if not words:
             raise ValueError(f"The template for {template.label} has no words.")
         for place in range(max(len(words) - gram_words, 0) + 1):
-            rows.append((number, template.label, template.is_name, len(words), place, words[place : place + gram_words]))
+            gram = words[place : place + gram_words]
+            rows.append((number, template.label, template.is_name, len(words), place, gram))
     if not 0 < len(rows) <= _MAX_INDEX_ROWS:
         raise ValueError(f"The templates are broadcast and must have 1 to {_MAX_INDEX_ROWS} word k-grams in all.")
-    schema = "template_no int, label string, is_name boolean, template_words int, template_place int, gram array<string>"
-    return spark.createDataFrame(rows, schema), sorted({len(row[-1]) for row in rows})
+    schema = "template_no int, label string, is_name boolean, template_words int, template_place int"
+    return spark.createDataFrame(rows, f"{schema}, gram array<string>"), sorted({len(row[-1]) for row in rows})
 
 
 def _hits(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> DataFrame:
@@ -130,4 +131,5 @@ def scan_licenses(
     spans = _best_of_overlapping(_verified_spans(hits, min_score))
     listed = spans.groupBy("row_no").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     rows = hits.where("is_first").groupBy("row_no").agg(*[F.min(name).alias(name) for name in ("doc_id", "n_words")])
-    return rows.join(listed, "row_no", "left").select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
+    scanned = rows.join(listed, "row_no", "left")
+    return scanned.select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))

@@ -46,7 +46,7 @@ class Probing(NamedTuple):
 def usable_vectors(vectors: DataFrame, width: int | None = None) -> DataFrame:
     """The rows with an id and a vector that is finite, free of nulls, not zero and, if one is given, of ``width``."""
     has_direction = F.forall("embedding", lambda value: is_finite(value)) & F.exists("embedding", lambda x: x != 0)
-    usable = vectors.select(F.col("vec_id").cast("bigint"), "embedding").where("vec_id IS NOT NULL").where(has_direction)
+    usable = vectors.select(F.col("vec_id").cast("bigint"), "embedding").dropna().where(has_direction)
     return usable if width is None else usable.where(F.size("embedding") == width)
 
 

@@ -27,7 +27,6 @@ from trailcast.workspace import materialize, spread
 SEQUENCE_TOKENS = 4096
 
 _STREAM = "doc_id bigint, ids binary, doc_tokens bigint, block int, block_offset bigint"
-_SLICE_ROWS = 256
 
 
 def _load(tokenizer_json: str) -> Tokenizer:
@@ -130,4 +129,5 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SE
     padding = F.unhex(F.repeat(F.lit(id_buffer([pad_id]).hex()), missing.cast("int")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     boundaries = F.transform("pieces", lambda one: one.dropFields("ids"))
-    return grouped.select("sequence_id", F.concat(ids, padding).alias("ids"), "n_tokens", boundaries.alias("boundaries"))
+    padded = grouped.withColumns({"ids": F.concat(ids, padding), "boundaries": boundaries})
+    return padded.select("sequence_id", "ids", "n_tokens", "boundaries")

@@ -124,7 +124,8 @@ class SocialSecurityNumber(Format):
 
     def read(self, found: Column) -> Column:
         area, group, serial = (_numbers(found, _NUMBER)[part] for part in range(3))
-        return F.array(_digit(area - 1 - (area > 666).cast("int"), 898), _digit(group - 1, 99), _digit(serial - 1, 9999))
+        area_no = area - 1 - (area > 666).cast("int")
+        return F.array(_digit(area_no, 898), _digit(group - 1, 99), _digit(serial - 1, 9999))
 
     def write(self, found: Column, values: Column) -> Column:
         area = values[0] + 1

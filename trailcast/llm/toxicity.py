@@ -95,7 +95,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     drawn = verdicts.orderBy(Draws("toxicity examples", 0).bits("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return labelled.repartition(cores, "text").groupBy("text").agg(F.bool_or("toxic").alias("toxic"))
+    return labelled.groupBy("text").agg(F.bool_or("toxic").alias("toxic")).repartition(cores, F.xxhash64("text"))
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> dict[str, int]:

@@ -47,8 +47,14 @@ def unpacked(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def slices(batches: Iterable, rows: int = _SLICE_ROWS) -> Iterator:
-    """Arrow arrays or record batches, cut into pieces of at most ``rows`` rows."""
-    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+    """Arrow arrays or record batches, cut into pieces of at most ``rows`` rows.
+
+    Python workers outlive their tasks, so after each piece Arrow hands the memory that it has freed back.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+            pa.default_memory_pool().release_unused()
 
 
 def sliced_udf(function: Callable[[pa.Array], pa.Array], return_type: str, rows: int = _SLICE_ROWS) -> ColumnFunction:

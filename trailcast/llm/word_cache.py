@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 ID_BYTES = 4
 ID_TYPE = "<u4"
 # So many texts at a time are split and looked up.
-TEXTS_AT_ONCE = 2_048
+TEXTS_AT_ONCE = 1_024
 
-_MAX_CACHE_BYTES = 64 * 2**20
+_MAX_CACHE_BYTES = 24 * 2**20
 _NEW_AT_ONCE = 128
 
 
@@ -52,5 +52,6 @@ class WordCache:
         places[places < 0] = len(self._words) + np.arange(len(new))
         groups = (new[at : at + _NEW_AT_ONCE].to_pylist() for at in range(0, len(new), _NEW_AT_ONCE))
         encoded = [pa.array(self._encode_new(group), pa.binary()) for group in groups]
-        self._words, self._buffers = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._buffers, *encoded])
+        self._words = pa.concat_arrays([self._words, new])
+        self._buffers = pa.concat_arrays([self._buffers, *encoded])
         return self._buffers.take(places)

@@ -6,7 +6,8 @@ from tests.llm.corpora import assert_extras_intact, documents, in_order, sentenc
 from trailcast.llm.passage_dedup import drop_repeated_passages
 
 
-def test_a_pasted_passage_stays_only_where_it_first_occurs(spark):
+@pytest.mark.parametrize("unit", ["sentence", "content"])
+def test_a_pasted_passage_stays_only_where_it_first_occurs(spark, unit):
     rng = random.Random(0)
     passage, short = sentences(rng, 9, 45, 3, 2, 4), sentences(rng, 20, 29)
     before, after = "🙂 " + " ".join(words(rng, 7)), " ".join(words(rng, 5))
@@ -14,7 +15,7 @@ def test_a_pasted_passage_stays_only_where_it_first_occurs(spark):
     rows = [(5, f"{short}\n{passage}"), (6, f"{before} {passage} {after}"), (7, f"{sentences(rng, 8)}\n{short}")]
     rows += [(8, passage.replace(". ", ".\n\n ")), (None, passage), (9, f"{long} {passage}")]
     rows += [(10, None), (11, ""), rows[0]]
-    result = drop_repeated_passages(documents(spark, rows))
+    result = drop_repeated_passages(documents(spark, rows), unit)
 
     def cut(start: int, length: int = len(passage)) -> list[tuple]:
         return [(start, start + length, 5, len(short) + 1)]
@@ -44,9 +45,45 @@ def test_units_that_go_equal_brute_force(spark, act_large, unit, separator, min_
     assert in_order(found) == in_order(expected)
 
 
-def test_a_text_that_repeats_itself_keeps_its_first_passage(spark):
-    (row,) = drop_repeated_passages(documents(spark, [(1, "Buy it now. " * 10)]), min_words=5).collect()
-    assert (row.text, row.removed_chars) == ("Buy it now. " * 2, 96)
+def test_a_passage_inside_a_sentence_goes_from_fifty_words_on(spark):
+    rng = random.Random(2)
+    source = words(rng, 200)
+    fifty, fewer = "\u3000".join(source[13:63]).upper(), " ".join(source[100:149])
+    rows = [(1, " ".join(source)), (2, f"İ🙂 x {fifty} y"), (3, f"x {fewer} y")]
+    result = drop_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [rows[0][1], "İ🙂 x  y", rows[2][1]]
+    assert result[1].removed == [(5, 5 + len(fifty), 1, len(" ".join(source[:13])) + 1)]
+
+
+@pytest.mark.parametrize("width", [4, 12])
+def test_words_that_go_equal_a_comparison_of_all_windows(spark, act_large, width):
+    act_large()
+    rng = random.Random(width)
+    source = words(rng, 3_000)
+
+    def piece() -> list[str]:
+        at, length = rng.randrange(len(source)), rng.randint(1, 3 * width)
+        periodic = (source[at : at + rng.randint(1, width)] * length)[: 2 * length]
+        return rng.choice([source[at : at + length], source[:length], periodic, rng.choices("ab", k=length)])
+
+    corpus = [[word for _ in range(rng.randint(0, 4)) for word in piece()] for _ in range(300)]
+    corpus += [max(corpus, key=len)] * 150
+    earliest, expected = {}, []
+    for doc_id, text in enumerate(corpus):
+        gone = set()
+        for at in range(len(text) - width + 1):
+            first_id, first_at = earliest.setdefault(tuple(text[at : at + width]), (doc_id, at))
+            gone.update(range(max(at, first_at + width) if first_id == doc_id else at, at + width))
+        expected.append((doc_id, [word for at, word in enumerate(text) if at not in gone]))
+    docs = documents(spark, list(enumerate(map(" ".join, corpus))))
+    found = [(row.doc_id, row.text.split()) for row in drop_repeated_passages(docs, min_words=width).collect()]
+    assert in_order(found) == in_order(expected)
+
+
+@pytest.mark.parametrize(("unit", "kept"), [("sentence", "Buy it now. " * 2), ("content", "Buy it now. Buy it ")])
+def test_a_text_that_repeats_itself_keeps_its_first_passage(spark, unit, kept):
+    (row,) = drop_repeated_passages(documents(spark, [(1, "Buy it now. " * 10)]), unit, min_words=5).collect()
+    assert (row.text, row.removed_chars) == (kept, 120 - len(kept))
 
 
 def test_an_empty_table(spark):

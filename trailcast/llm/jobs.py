@@ -112,7 +112,7 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(
-    spark: SparkSession, data_dir: str, unit: str = "sentence", min_words: int = MIN_WORDS
+    spark: SparkSession, data_dir: str, unit: str = "content", min_words: int = MIN_WORDS
 ) -> DataFrame:
     """Rewrite every text without the long passages that occur earlier in the corpus, and list their offsets."""
     return drop_repeated_passages(_texts(spark, data_dir), unit, min_words)

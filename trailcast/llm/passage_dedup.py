@@ -1,8 +1,11 @@
-"""Removing passages that the corpus has already shown, by hashing its paragraphs, lines or sentences.
+"""Removing passages that the corpus has already shown: hash units, group the digests and keep the earliest.
 
-A unit of at least ``min_words`` words is hashed alone. A shorter one is hashed together with as many units after
-it, and again with as many before it, as reach that length. A repeated digest is therefore always a repeated
-passage of ``min_words`` words, never a chance run of common short lines.
+Units may be paragraphs, lines or sentences. One of at least ``min_words`` words is hashed alone. A shorter one is
+hashed together with as many units after it, and again with as many before it, as reach that length. A repeated
+digest is therefore always a repeated passage of ``min_words`` words, never a chance run of common short lines.
+
+Those units miss a passage that starts or ends inside one of them. Units cut by content miss none: copies go by the
+same grouping, and the few units that agree with another only in part are then compared window by window.
 """
 
 from bisect import bisect_left, bisect_right
@@ -15,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailcast.llm.documents import doc_id_of, packed, row_key, unpacked, value_udf, whole_text
-from trailcast.operators.skew import with_group_values
+from trailcast.llm.word_windows import WordWindows
+from trailcast.operators.skew import as_lookup, with_group_values
 from trailcast.workspace import materialize, spread
 
 MIN_WORDS = 50
@@ -26,8 +30,10 @@ UNIT_BREAKS = {
     "line": r"\n",
     "sentence": r"\s(?:(?<=\n|[.!?]\s)|(?=\p{Lu}))",
 }
+UNITS = (*UNIT_BREAKS, "content")
 
 _PASSAGES = "array<struct<digest binary, start int, end int>>"
+_CONTENT_UNITS = "array<struct<digest binary, start int, end int, head binary, head_end int, anchor bigint>>"
 
 
 def _units(text: str, breaks: str) -> list[tuple[int, int]]:
@@ -67,17 +73,66 @@ def _merge_overlaps(repeats: DataFrame) -> DataFrame:
     return spans.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("removed"))
 
 
+def _hashed(texts: DataFrame, passages: Column) -> DataFrame:
+    """One row per element of the list ``passages``, which is computed once and stored."""
+    return materialize(texts.select("key", passages.alias("passages"))).select("key", F.inline("passages"))
+
+
+def _ranked(passages: DataFrame, head_end: str = "end", **aggregates: Column) -> DataFrame:
+    """Give every passage the ``first`` occurrence of its digest, which has to stay whole up to its ``head_end``."""
+    first = F.min(F.struct("key", "start", F.col(head_end).alias("head_end")))
+    return with_group_values(passages, ["digest"], first=first, **aggregates)
+
+
+def _is_first() -> Column:
+    return (F.col("first.key") == F.col("key")) & (F.col("first.start") == F.col("start"))
+
+
+def _repeats(ranked: DataFrame) -> DataFrame:
+    """The later occurrences and their sources. In a text that repeats itself they may overlap the first."""
+    own_end = F.when(F.col("first.key") == F.col("key"), F.col("first.head_end"))
+    source = doc_id_of(F.col("first.key")).alias("source_doc_id"), F.col("first.start").alias("source_start")
+    return ranked.where(~_is_first()).select("key", F.greatest("start", own_end).alias("start"), "end", *source)
+
+
+def _repeats_by_layout(texts: DataFrame, breaks: str, min_words: int) -> DataFrame:
+    passages = value_udf(partial(_passages, breaks=breaks, min_words=min_words), _PASSAGES)
+    return _repeats(_ranked(_hashed(texts, passages("text"))))
+
+
+def _repeats_by_content(texts: DataFrame, cutter: WordWindows) -> DataFrame:
+    """Spans that cover exactly the windows which occur earlier.
+
+    The earliest of equal windows lies in the first copy of a unit. So only first copies are taken apart, however
+    many copies there are, and only those whose anchor is also that of a different unit.
+    """
+
+    def take_apart(doc: dict) -> list[tuple[bytes, int, int]]:
+        return [
+            (digest, unit["start"] + start, unit["start"] + end)
+            for unit in doc["units"]
+            for digest, start, end in cutter.windows(doc["text"][unit["start"] : unit["end"]])
+        ]
+
+    units = _hashed(texts, value_udf(cutter.units, _CONTENT_UNITS)("text"))
+    shared = with_group_values(units, ["anchor"], holders=F.count("*")).where("holders > 1")
+    ranked = materialize(_ranked(materialize(shared.drop("anchor")), "head_end", copies=F.count("*")).drop("digest"))
+
+    partly_shared = ranked.where("copies < holders")
+    listed = partly_shared.where(_is_first()).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("units"))
+    wanted = texts.join(as_lookup(listed.select("key")), "key", "left_semi").join(listed, "key")
+    windows = _hashed(wanted, value_udf(take_apart, _PASSAGES)(F.struct("text", "units")))
+    # A later copy goes whole. It is ranked by its first window only to learn where that first occurs.
+    later = partly_shared.where(~_is_first()).select("key", F.col("head").alias("digest"), "start", "end", "head_end")
+    by_window = _ranked(later.unionByName(windows.withColumn("head_end", F.col("end"))), "head_end")
+    return _repeats(ranked.where("copies = holders")).union(_repeats(by_window))
+
+
 def _repeated_spans(docs: DataFrame, unit: str, min_words: int) -> DataFrame:
-    hash_passages = partial(_passages, breaks=UNIT_BREAKS[unit], min_words=min_words)
     texts = spread(docs.select(row_key().alias("key"), whole_text().alias("text")), "key")
-    hashed = materialize(texts.select("key", value_udf(hash_passages, _PASSAGES)("text").alias("passages")))
-    passages = hashed.select("key", F.inline("passages"))
-    ranked = with_group_values(passages, ["digest"], first=F.min(F.struct("key", "start", "end")))
-    # In a text that repeats itself, a later occurrence may overlap the first, which has to stay whole.
-    own_end = F.when(F.col("first.key") == F.col("key"), F.col("first.end"))
-    repeats = ranked.withColumn("start", F.greatest("start", own_end)).where(F.col("start") < F.col("end"))
-    source = doc_id_of(F.col("first.key")).alias("source_doc_id"), F.col("first.start").alias("source_start")
-    return _merge_overlaps(repeats.select("key", "start", "end", *source))
+    if unit in UNIT_BREAKS:
+        return _merge_overlaps(_repeats_by_layout(texts, UNIT_BREAKS[unit], min_words))
+    return _merge_overlaps(_repeats_by_content(texts, WordWindows(min_words)))
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -85,11 +140,12 @@ def _without(text: Column, spans: Column) -> Column:
     return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start)), "")
 
 
-def drop_repeated_passages(docs: DataFrame, unit: str = "sentence", min_words: int = MIN_WORDS) -> DataFrame:
-    """Cut out every run of whole units with at least ``min_words`` words that occurs earlier in the corpus.
+def drop_repeated_passages(docs: DataFrame, unit: str = "content", min_words: int = MIN_WORDS) -> DataFrame:
+    """Cut out every run of at least ``min_words`` words that occurs earlier in the corpus.
 
     Case and white space are ignored. Occurrences rank by ``doc_id``, a null one last, and then by offset, so a
-    repeat within one document goes too. With ``min_words=1`` this is plain line or paragraph deduplication.
+    repeat within one document goes too. With the ``unit`` "paragraph", "line" or "sentence" only runs of whole
+    such units go, and ``min_words=1`` then gives plain deduplication of them.
 
     Returns every row with its remaining ``text``, ``removed_chars`` and the list ``removed``; these replace
     columns of the same names. Each removed span has its ``start`` and ``end`` in characters of the original text
@@ -97,8 +153,8 @@ def drop_repeated_passages(docs: DataFrame, unit: str = "sentence", min_words: i
     as they are. Rows equal in both id and text are one document and each get its result; rows that share only
     the id rank by a hash of their text.
     """
-    if unit not in UNIT_BREAKS or min_words < 1:
-        raise ValueError(f"The unit must be one of {list(UNIT_BREAKS)}, and min_words at least 1.")
+    if unit not in UNITS or min_words < 1:
+        raise ValueError(f"The unit must be one of {UNITS}, and min_words at least 1.")
     joined = packed(docs).join(materialize(_repeated_spans(docs, unit, min_words)), "key", "left")
     text, removed = F.col("doc.text"), F.coalesce("removed", F.array())
     return unpacked(

@@ -15,7 +15,7 @@ from trailcast.operators.cohort import (
 )
 from trailcast.operators.examples import SPLITS, split_label, timed_examples
 from trailcast.operators.graph.structure import induced_arcs, with_friend_lists
-from trailcast.operators.grid import GRID_BINS, fit_grid, visited_places
+from trailcast.operators.grid import AXES, GRID_BINS, fit_grid, visited_places
 from trailcast.operators.sequences import (
     MAX_EVENTS,
     TIME_BINS,
@@ -31,7 +31,7 @@ from trailcast.sources.activity import parse_activity_lines, write_activity_csv,
 from trailcast.sources.delimited import write_csv
 from trailcast.sources.grids import save_cell_map, save_grid
 from trailcast.sources.tables import read_table, table_path
-from trailcast.workspace import output_folder, spread, write_and_reload
+from trailcast.workspace import materialize, output_folder, spread, write_and_reload
 
 __all__ = [
     "prepare_research_dataset",
@@ -72,7 +72,8 @@ def prepare_research_dataset(
     ``activity_text``, ``targets``, ``edges``, ``user_map``, ``cell_map`` and ``grid``.
     """
     folder = output_folder(spark, output_dir, "research-dataset")
-    complete = complete_checkins(read_table(spark, data_dir, "checkins"))
+    parsed = complete_checkins(read_table(spark, data_dir, "checkins"))
+    complete = materialize(parsed.select("user_id", "unix_time", *AXES))
     friendships = read_table(spark, data_dir, "friendships")
     places, activity = concurrently(spark, lambda: visited_places(complete), lambda: user_activity(complete))
     grid, (user_map, _) = concurrently(

@@ -33,7 +33,9 @@ UNIT_BREAKS = {
 UNITS = (*UNIT_BREAKS, "content")
 
 _PASSAGES = "array<struct<digest binary, start int, end int>>"
-_CONTENT_UNITS = "array<struct<digest binary, start int, end int, head binary, head_end int, anchor bigint>>"
+_CONTENT_UNITS = "array<struct<anchor bigint, digest bigint, start int, end int, head bigint, head_end int>>"
+_WINDOWS = "array<struct<anchor bigint, digest bigint, start int, end int>>"
+_CONTENT_KEY = ["anchor", "digest"]
 
 
 def _units(text: str, breaks: str) -> list[tuple[int, int]]:
@@ -78,10 +80,10 @@ def _hashed(texts: DataFrame, passages: Column) -> DataFrame:
     return materialize(texts.select("key", passages.alias("passages"))).select("key", F.inline("passages"))
 
 
-def _ranked(passages: DataFrame, head_end: str = "end", **aggregates: Column) -> DataFrame:
-    """Give every passage the ``first`` occurrence of its digest, which has to stay whole up to its ``head_end``."""
+def _ranked(passages: DataFrame, digest: list[str], head_end: str = "end", **aggregates: Column) -> DataFrame:
+    """Give every passage the ``first`` occurrence of its ``digest``, which stays whole up to its ``head_end``."""
     first = F.min(F.struct("key", "start", F.col(head_end).alias("head_end")))
-    return with_group_values(passages, ["digest"], first=first, **aggregates)
+    return with_group_values(passages, digest, first=first, **aggregates)
 
 
 def _is_first() -> Column:
@@ -97,7 +99,7 @@ def _repeats(ranked: DataFrame) -> DataFrame:
 
 def _repeats_by_layout(texts: DataFrame, breaks: str, min_words: int) -> DataFrame:
     passages = value_udf(partial(_passages, breaks=breaks, min_words=min_words), _PASSAGES)
-    return _repeats(_ranked(_hashed(texts, passages("text"))))
+    return _repeats(_ranked(_hashed(texts, passages("text")), ["digest"]))
 
 
 def _repeats_by_content(texts: DataFrame, cutter: WordWindows) -> DataFrame:
@@ -107,24 +109,26 @@ def _repeats_by_content(texts: DataFrame, cutter: WordWindows) -> DataFrame:
     many copies there are, and only those whose anchor is also that of a different unit.
     """
 
-    def take_apart(doc: dict) -> list[tuple[bytes, int, int]]:
+    def take_apart(doc: dict) -> list[tuple[int, int, int, int]]:
         return [
-            (digest, unit["start"] + start, unit["start"] + end)
+            (unit["anchor"], *window)
             for unit in doc["units"]
-            for digest, start, end in cutter.windows(doc["text"][unit["start"] : unit["end"]])
+            for window in cutter.windows(doc["text"][unit["start"] : unit["end"]], unit["start"])
         ]
 
     units = _hashed(texts, value_udf(cutter.units, _CONTENT_UNITS)("text"))
-    shared = with_group_values(units, ["anchor"], holders=F.count("*")).where("holders > 1")
-    ranked = materialize(_ranked(materialize(shared.drop("anchor")), "head_end", copies=F.count("*")).drop("digest"))
+    shared = materialize(with_group_values(units, ["anchor"], holders=F.count("*")).where("holders > 1"))
+    ranked = materialize(_ranked(shared, _CONTENT_KEY, "head_end", copies=F.count("*")).drop("digest"))
 
     partly_shared = ranked.where("copies < holders")
-    listed = partly_shared.where(_is_first()).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("units"))
+    first_copies = partly_shared.where(_is_first()).groupBy("key")
+    listed = first_copies.agg(F.collect_set(F.struct("anchor", "start", "end")).alias("units"))
     wanted = texts.join(as_lookup(listed.select("key")), "key", "left_semi").join(listed, "key")
-    windows = _hashed(wanted, value_udf(take_apart, _PASSAGES)(F.struct("text", "units")))
+    windows = _hashed(wanted, value_udf(take_apart, _WINDOWS)(F.struct("text", "units")))
+    windows = windows.withColumn("head_end", F.col("end"))
     # A later copy goes whole. It is ranked by its first window only to learn where that first occurs.
-    later = partly_shared.where(~_is_first()).select("key", F.col("head").alias("digest"), "start", "end", "head_end")
-    by_window = _ranked(later.unionByName(windows.withColumn("head_end", F.col("end"))), "head_end")
+    later = partly_shared.where(~_is_first()).withColumnRenamed("head", "digest").select(*windows.columns)
+    by_window = _ranked(windows.union(later), _CONTENT_KEY, "head_end")
     return _repeats(ranked.where("copies = holders")).union(_repeats(by_window))
 
 

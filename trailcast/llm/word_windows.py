@@ -2,10 +2,12 @@
 
 A window is a fixed number of consecutive words, and its anchor is the shorter run of words in it that has the
 least hash (Schleimer et al., 2003). Neighbouring windows with their anchor in one place form a unit. Equal windows
-have equal anchors, so a unit whose anchor occurs nowhere else holds no repeated window.
+have equal anchors, so a unit whose anchor occurs nowhere else holds no repeated window. Digests are only compared
+under equal anchors, and the two have 128 bits together.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +17,9 @@ import xxhash
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 _PLACE_MASK = np.uint64(2**32 - 1)
 
+# The anchor, digest, start and end of a unit, then the digest and end of its first window, the head.
+Unit = tuple[int, int, int, int, int, int]
+
 
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of each word in lower case, and its start and end in characters."""
@@ -23,9 +28,10 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, text.lower().split())), "<u8"), starts, ends
 
 
-def _digests(hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> list[bytes]:
+def _digests(hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     words = memoryview(hashes)
-    return [xxhash.xxh3_128_digest(words[first:stop]) for first, stop in zip(firsts.tolist(), stops.tolist())]
+    runs = (words[first:stop] for first, stop in zip(firsts.tolist(), stops.tolist()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64).view(np.int64)
 
 
 def _least_places(values: np.ndarray, width: int) -> np.ndarray:
@@ -36,14 +42,31 @@ def _least_places(values: np.ndarray, width: int) -> np.ndarray:
     return (least & _PLACE_MASK).astype(np.int64)
 
 
+def _join_own_repeats(units: Iterable[Unit]) -> list[Unit]:
+    """Stretch a unit that its own text has already shown over the next such units, which would go with it anyway.
+
+    A repeat spares the head of its first copy, so it does not take in a different unit that starts inside that.
+    """
+    joined, head_ends, repeated = [], {}, None
+    for unit in units:
+        _, digest, start, end, _, head_end = unit
+        if repeated is not None and digest in head_ends and (digest == repeated or head_ends[repeated] <= start):
+            joined[-1] = (*joined[-1][:3], end, *joined[-1][4:])
+        else:
+            joined.append(unit)
+            repeated = digest if digest in head_ends else None
+            head_ends.setdefault(digest, head_end)
+    return joined
+
+
 @dataclass(frozen=True)
 class WordWindows:
     """The windows of ``width`` words. Case and white space are ignored, and offsets count characters."""
 
     width: int
 
-    def units(self, text: str) -> list[tuple[bytes, int, int, bytes, int, int]]:
-        """Per unit its digest, start and end, the digest and end of its first window, and its anchor."""
+    def units(self, text: str) -> list[Unit]:
+        """The units in the order of the text. A text that is shorter than a window has none."""
         hashes, starts, ends = _words(text)
         if len(hashes) < self.width:
             return []
@@ -54,12 +77,13 @@ class WordWindows:
         firsts = np.flatnonzero(np.diff(places, prepend=-1))
         stops = np.append(firsts[1:], len(places)) + self.width - 1
         heads = firsts + self.width
-        whole = _digests(hashes, firsts, stops), starts[firsts].tolist(), ends[stops - 1].tolist()
-        head = _digests(hashes, firsts, heads), ends[heads - 1].tolist()
-        return list(zip(*whole, *head, anchors[places[firsts]].view(np.int64).tolist()))
+        whole = anchors[places[firsts]].view(np.int64), _digests(hashes, firsts, stops), starts[firsts], ends[stops - 1]
+        head = _digests(hashes, firsts, heads), ends[heads - 1]
+        return _join_own_repeats(zip(*(field.tolist() for field in (*whole, *head))))
 
-    def windows(self, text: str) -> list[tuple[bytes, int, int]]:
-        """The digest, start and end of each single window."""
+    def windows(self, text: str, offset: int = 0) -> list[tuple[int, int, int]]:
+        """The digest, start and end of each single window of a text that itself starts at ``offset``."""
         hashes, starts, ends = _words(text)
         stops = np.arange(self.width, len(hashes) + 1)
-        return list(zip(_digests(hashes, stops - self.width, stops), starts.tolist(), ends[stops - 1].tolist()))
+        fields = _digests(hashes, stops - self.width, stops), starts + offset, ends[stops - 1] + offset
+        return list(zip(*(field.tolist() for field in fields)))

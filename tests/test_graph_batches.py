@@ -1,6 +1,6 @@
 """What graph models are fitted on: three-hop batches, link pairs and corrupted subgraphs."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +64,32 @@ def test_a_seed_is_fitted_on_the_output_that_scoring_gives_it(ring, features, ri
     exact = by_key(encoded, "user_id")
     for kind in ("sage", "gat"):
         for subgraph in ring_batches.values():
-            outputs, _ = chain(to_matrix(subgraph.nodes["vec"]), *training_layers(weights, kind, subgraph.layer_arcs()))
+            outputs, _ = chain(to_matrix(subgraph.nodes["vec"]), *subgraph.layers(weights, kind))
             expected = [exact[user][kind] for user in users_at(subgraph, subgraph.seeds)]
             assert_allclose(outputs[subgraph.seeds], expected, atol=1e-10)
 
 
+@pytest.mark.parametrize("for_friends", [False, True])
+@pytest.mark.parametrize("kind", ["sage", "gat"])
+def test_leaving_out_unread_rows_changes_no_output_or_gradient(ring_batches, kind, for_friends):
+    rng, subgraph = np.random.default_rng(0), ring_batches[0, 0]
+    weights = in_double_precision(new_mean_layers(rng, WIDTH) | new_attention_layers(rng, (WIDTH,) * 4))
+    inputs, kept = to_matrix(subgraph.nodes["vec"]), rng.random(len(subgraph.hops)) < 0.7
+    read = np.union1d(subgraph.seeds, subgraph.arcs.senders[(subgraph.hops == 1) & for_friends])
+    gradient = np.zeros_like(inputs)
+    gradient[read] = rng.normal(size=(len(read), WIDTH))
+
+    def results(steps: list) -> dict:
+        (outputs, back), grads = chain(inputs, *steps), defaultdict(float)
+        return {"outputs": outputs[read], "inputs": back(gradient, grads), **grads}
+
+    whole = results(training_layers(weights, kind, [subgraph.arcs.where(kept)] * 3, np.ones(len(inputs), bool)))
+    narrowed = results(subgraph.layers(weights, kind, for_friends=for_friends, kept=kept))
+    assert narrowed.keys() == whole.keys()
+    for name, expected in whole.items():
+        assert_allclose(narrowed[name], expected, atol=1e-10, err_msg=name)
+
+
 def test_every_epoch_deals_all_users_afresh(ring_batches):
     first, second = (
         {user: key[1] for key, one in ring_batches.items() if key[0] == epoch for user in users_at(one, one.seeds)}

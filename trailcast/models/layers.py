@@ -79,6 +79,19 @@ def scaled_by(factors: np.ndarray, x: np.ndarray) -> Applied:
     return x * factors, lambda gradient, grads: gradient * factors
 
 
+def take_rows(marked: np.ndarray, x: np.ndarray) -> Applied:
+    return x if marked.all() else x[marked], lambda gradient, grads: put_rows(marked, gradient)[0]
+
+
+def put_rows(marked: np.ndarray, x: np.ndarray) -> Applied:
+    """The rows of ``x`` in the ``marked`` places of a matrix of zeros."""
+    placed = x
+    if not marked.all():
+        placed = np.zeros((len(marked), x.shape[1]), x.dtype)
+        placed[marked] = x
+    return placed, lambda gradient, grads: gradient[marked]
+
+
 def leak_factors(x: np.ndarray, slope: np.ndarray | float) -> np.ndarray:
     """1 where ``x`` is positive, else ``slope``."""
     return (x > 0).astype(x.dtype) * (1 - slope) + slope

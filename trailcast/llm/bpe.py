@@ -22,6 +22,12 @@ _WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Tokenizer files write the other bytes as the characters from U+0100 on.
 _ESCAPED_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), start=0x100))
+_ESCAPES = {byte: byte for byte in _PRINTABLE_BYTES} | {byte: code for code, byte in _ESCAPED_BYTES.items()}
+
+
+def as_token(text: str) -> str:
+    """The UTF-8 bytes of a text as a tokenizer file writes them."""
+    return text.encode().decode("latin-1").translate(_ESCAPES)
 
 
 def _as_bytes(token: str) -> bytes:

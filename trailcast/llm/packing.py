@@ -7,7 +7,6 @@ totals is shuffled, and since they are read from the stored table, a retried tas
 
 import string
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -21,6 +20,7 @@ from tokenizers import Tokenizer
 from trailcast.functions.arrays import array_literal
 from trailcast.functions.numbers import int_div
 from trailcast.llm.documents import slices, whole_text
+from trailcast.llm.plain_words import plain_word_encoder
 from trailcast.llm.word_cache import ID_BYTES, TEXTS_AT_ONCE, WordCache, id_buffer, read_tokenizer
 from trailcast.workspace import materialize, spread
 
@@ -59,7 +59,14 @@ def _text_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer = _load(tokenizer_json)
     if not _drops_white_space(tokenizer):
         return lambda texts: pa.array([id_buffer(_ids(tokenizer, text.as_py())) for text in texts], pa.binary())
-    cache = WordCache(partial(_word_buffers, tokenizer=tokenizer))
+    encode_plain = plain_word_encoder(tokenizer_json, tokenizer)
+
+    def encode_new(words: list[str]) -> list[bytes]:
+        buffers = list(map(encode_plain, words))
+        others = iter(_word_buffers([word for word, buffer in zip(words, buffers) if buffer is None], tokenizer))
+        return [next(others) if buffer is None else buffer for buffer in buffers]
+
+    cache = WordCache(encode_new)
     return lambda texts: cache.encode(pc.ascii_split_whitespace(texts.cast(pa.string())))
 
 

@@ -15,7 +15,7 @@ ID_TYPE = "<u4"
 TEXTS_AT_ONCE = 1_024
 
 _MAX_CACHE_BYTES = 24 * 2**20
-_NEW_AT_ONCE = 128
+_NEW_AT_ONCE = 512
 
 
 def id_buffer(ids: Sequence[int]) -> bytes:
@@ -50,7 +50,7 @@ class WordCache:
         places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        groups = (new[at : at + _NEW_AT_ONCE].to_pylist() for at in range(0, len(new), _NEW_AT_ONCE))
+        groups = (np.asarray(new[at : at + _NEW_AT_ONCE]).tolist() for at in range(0, len(new), _NEW_AT_ONCE))
         encoded = [pa.array(self._encode_new(group), pa.binary()) for group in groups]
         self._words = pa.concat_arrays([self._words, new])
         self._buffers = pa.concat_arrays([self._buffers, *encoded])

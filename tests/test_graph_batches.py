@@ -12,7 +12,7 @@ from tests.helpers import by_key, rows_of
 from trailcast.functions.vectors import to_matrix
 from trailcast.models.graph_layers import new_attention_layers, new_mean_layers, scoring_layers, training_layers
 from trailcast.models.layers import chain, in_double_precision
-from trailcast.operators.graph.batches import PIECE_FRIENDS, NodeBatches, PairBatches
+from trailcast.operators.graph.batches import PIECE_FRIENDS, NodeBatches, PairBatches, ShardBatches, in_turn
 from trailcast.operators.graph.propagation import BlockedGraph
 from trailcast.operators.graph.structure import FriendGraph
 from trailcast.plans.graph_sampling import batch_link_pairs
@@ -99,6 +99,20 @@ def test_every_epoch_deals_all_users_afresh(ring_batches):
     assert len(first.items() & second.items()) < USERS / 10
 
 
+def test_a_shard_gets_each_users_features_once_for_all_its_batches(ring, features, ring_batches):
+    batches, found = NodeBatches(ring, features, 0, (10, 5)), set()
+    parts = batches.parts(range(2), batches.batch_no % 2, batches.epoch_no, 2).where("_shard = 1").localCheckpoint()
+    holders = [row.user_id for row in parts.where("features IS NOT NULL").collect()]
+    assert len(holders) == len(set(holders))
+    for epoch in range(2):
+        shard = ShardBatches(pa.concat_batches(in_turn(parts, epoch).toArrow().to_batches()))
+        for number, root in enumerate(shard.roots):
+            found.add(key := divmod(root, batches.count))
+            shared, alone = Subgraph.of(shard.take([number])), ring_batches[key]
+            assert shared.nodes.equals(alone.nodes) and np.array_equal(shared.arcs.senders, alone.arcs.senders)
+    assert found == {key for key in ring_batches if key[1] % 2}
+
+
 def test_true_and_random_pairs_are_expanded_alike(spark, features):
     graph = FriendGraph(features, edges(spark, [*ring_pairs(1), *[(0, user) for user in range(2, 200)]]))
     links = {(user, user + 500) for user in range(600)}

@@ -16,8 +16,9 @@ from trailcast.operators.graph.batches import PIECE_FRIENDS, NodeBatches, PairBa
 from trailcast.operators.graph.propagation import BlockedGraph
 from trailcast.operators.graph.structure import FriendGraph
 from trailcast.plans.graph_sampling import batch_link_pairs
+from trailcast.training.fitting import Run, Schedule
 from trailcast.training.infomax import CORRUPTIONS
-from trailcast.training.subgraph import Subgraph
+from trailcast.training.subgraph import Subgraph, fit_on_subgraphs
 
 USERS, WIDTH = 3_000, 4
 
@@ -131,6 +132,23 @@ def test_true_and_random_pairs_are_expanded_alike(spark, features):
     assert np.mean(stranger_ends) == pytest.approx(USERS / 2, rel=0.1)
 
 
+def test_a_fit_stores_only_a_few_rounds_at_once_and_misses_no_pair(spark, ring, features, monkeypatch):
+    def count_pairs(weights, batch, rng, grads):
+        grads["w"] += np.ones(1, np.float32)
+        return {"loss": (len(batch["pairs"].flatten()), 1)}
+
+    def watched_parts(epochs, shard, turn, turn_count):
+        drawn.append(turn_count)
+        return PairBatches.parts(batches, epochs, shard, turn, turn_count)
+
+    batches, drawn = PairBatches(ring, edges(spark, ring_pairs(50)), features, 0, (10, 5)), []
+    monkeypatch.setattr("trailcast.training.subgraph._BATCHES_PER_DRAW", 16)
+    monkeypatch.setattr(batches, "parts", watched_parts)
+    schedule = Schedule(epochs=1, batch_size=1, learning_rate=0.1, round_batches=1)
+    run = fit_on_subgraphs(batches, {"run": Run({"w": np.zeros(1, np.float32)}, count_pairs)}, schedule)["run"]
+    assert drawn == [2, 1] and run.history[0]["loss"] * batches.count == pytest.approx(1.5 * USERS)
+
+
 def test_what_each_corruption_leaves(ring_batches):
     subgraph, rng = ring_batches[0, 0], np.random.default_rng(0)
     real, arcs = to_matrix(subgraph.nodes["vec"]), subgraph.arcs

@@ -289,3 +289,21 @@ def test_a_tree_of_averages_equals_one_average(spark, planted_dir, monkeypatch):
     flat = fitted_weights(examples, epochs=1, batch_size=16)
     monkeypatch.setattr(fitting, "_FAN_IN", 2)
     assert_allclose(fitted_weights(examples, epochs=1, batch_size=16), flat, atol=1e-6)
+
+
+@pytest.mark.parametrize(("shard_count", "group_count"), [(8, 3), (16, 3), (24, 1)])
+def test_the_runs_of_a_study_fill_the_cores_that_its_shards_leave_idle(shard_count, group_count):
+    names = [f"run{number:02d}" for number in range(24)]
+    groups = fitting._run_groups(names, shard_count, cores=12)
+    assert len(groups) == group_count and sorted(name for group in groups for name in group) == names
+
+
+def test_runs_end_the_same_in_shared_and_in_separate_tasks(spark, planted_dir, monkeypatch):
+    def weights(grouping) -> np.ndarray:
+        monkeypatch.setattr(fitting, "_run_groups", grouping)
+        fitted = fitting.fit(examples, "user_id", runs, NEXT_CELL_SCHEDULE.using(epochs=1))
+        return np.concatenate([tensor.ravel() for run in fitted.values() for tensor in run.weights.values()])
+
+    examples, tasks = pretraining.short_examples(spark, planted_dir), [NextCellTask(), NextCellTask("noise", 1)]
+    runs = {task.side_input: fitting.Run(task.start(60), task.objective, task.seed) for task in tasks}
+    assert (weights(lambda names, *_: [names]) == weights(lambda names, *_: [[name] for name in names])).all()

@@ -1,5 +1,6 @@
 """Every training objective's gradients against finite differences, on tiny models in double precision."""
 
+import tracemalloc
 from collections import defaultdict
 from functools import partial
 from itertools import product
@@ -12,7 +13,7 @@ from numpy.testing import assert_allclose
 from trailcast.models import transformer
 from trailcast.models.graph_layers import new_attention_layers, new_mean_layers
 from trailcast.models.next_cell import encode, new_head, new_history_encoder, new_normalization, new_probe
-from trailcast.models.recurrent import new_recurrent
+from trailcast.models.recurrent import last_state, new_recurrent
 from trailcast.training.infomax import CORRUPTIONS, OBJECTIVES, InfomaxTask
 from trailcast.training.links import joint_objective, link_objective
 from trailcast.training.next_cell import NextCellTask
@@ -109,6 +110,21 @@ def test_gradients_reach_the_start_of_a_long_view(rng):
     assert_gradients(contrastive_objective, weights, pa.RecordBatch.from_pylist(users))
 
 
+def peak_bytes(step) -> int:
+    tracemalloc.start()
+    try:
+        step()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_going_back_through_histories_keeps_one_delta_per_event(rng):
+    cells = pa.array(list(rng.integers(CELLS, size=(500, 28))))
+    states, back = last_state(new_recurrent(rng, "rec", CELLS), "rec", cells)
+    assert peak_bytes(lambda: back(states, defaultdict(float))) < 2.5 * 28 * states.nbytes
+
+
 def test_next_event(rng):
     windows = [
         {"input_cells": cells[:-1], "next_cells": cells[1:], "scored": [step >= 2 for step in range(len(cells) - 1)]}

@@ -125,6 +125,17 @@ def test_going_back_through_histories_keeps_one_delta_per_event(rng):
     assert peak_bytes(lambda: back(states, defaultdict(float))) < 2.5 * 28 * states.nbytes
 
 
+def test_measuring_links_on_the_test_inputs_keeps_no_trace(rng, graph_batch, monkeypatch):
+    def watched(weights, encoder, cells, traced=True):
+        passes.append(traced)
+        return last_state(weights, encoder, cells, traced)
+
+    passes = []
+    monkeypatch.setattr("trailcast.training.links.last_state", watched)
+    measures = link_objective(True, "linear", link_model(rng), graph_batch, rng, defaultdict(float))
+    assert passes == [True, False] and measures["test_accuracy"][1] == 5
+
+
 def test_next_event(rng):
     windows = [
         {"input_cells": cells[:-1], "next_cells": cells[1:], "scored": [step >= 2 for step in range(len(cells) - 1)]}

@@ -307,3 +307,16 @@ def test_runs_end_the_same_in_shared_and_in_separate_tasks(spark, planted_dir, m
     examples, tasks = pretraining.short_examples(spark, planted_dir), [NextCellTask(), NextCellTask("noise", 1)]
     runs = {task.side_input: fitting.Run(task.start(60), task.objective, task.seed) for task in tasks}
     assert (weights(lambda names, *_: [names]) == weights(lambda names, *_: [[name] for name in names])).all()
+
+
+def test_a_round_fetches_one_copy_of_the_weights_however_many_shards_it_has(spark, planted_dir, monkeypatch):
+    def watched(df):
+        fetched.append(to_arrow(df))
+        return fetched[-1]
+
+    examples, fetched = pretraining.short_examples(spark, planted_dir), []
+    to_arrow = type(examples).toArrow
+    monkeypatch.setattr(type(examples), "toArrow", watched)
+    fitted_weights(examples, epochs=1)
+    assert [table["name"].to_pylist().count("loss") for table in fetched] == [1]
+    assert fetched[0].nbytes < 1.1 * sum(tensor.nbytes for tensor in NextCellTask().start(60).values())

@@ -1,6 +1,7 @@
 """What graph models are fitted on: three-hop batches, link pairs and corrupted subgraphs."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,13 @@ from numpy.testing import assert_allclose
 from tests import by_hand
 from tests.helpers import by_key, rows_of
 from trailcast.functions.vectors import to_matrix
-from trailcast.models.graph_layers import new_attention_layers, new_mean_layers, scoring_layers, training_layers
+from trailcast.models.graph_layers import Arcs, new_attention_layers, new_mean_layers, scoring_layers, training_layers
 from trailcast.models.layers import chain, in_double_precision
 from trailcast.operators.graph.batches import PIECE_FRIENDS, NodeBatches, PairBatches, ShardBatches, in_turn
 from trailcast.operators.graph.propagation import BlockedGraph
 from trailcast.operators.graph.structure import FriendGraph
 from trailcast.plans.graph_sampling import batch_link_pairs
+from trailcast.session import BLOCK_ARCS
 from trailcast.training.fitting import Run, Schedule
 from trailcast.training.infomax import CORRUPTIONS
 from trailcast.training.subgraph import Subgraph, fit_on_subgraphs
@@ -70,6 +72,23 @@ def test_a_seed_is_fitted_on_the_output_that_scoring_gives_it(ring, features, ri
             assert_allclose(outputs[subgraph.seeds], expected, atol=1e-10)
 
 
+def test_friends_share_a_block_and_the_outputs_stay_exact(spark, features, configure):
+    configure({BLOCK_ARCS.key: 1_200 // max(spark.sparkContext.defaultParallelism // 16, 1)})
+    rng = np.random.default_rng(0)
+    circles = (rng.permutation(USERS) + 1).reshape(-1, 10).tolist()
+    pairs = [pair for circle in circles for pair in [(0, circle[0]), (0, circle[1]), *combinations(circle, 2)]]
+    blocked = BlockedGraph(FriendGraph(features, edges(spark, pairs)))
+    assert blocked.routes.count() < 1.2 * USERS and blocked.routes.select("block").distinct().count() > 16
+
+    layers = scoring_layers(in_double_precision(new_attention_layers(rng, (WIDTH,) * 4)), "gat")
+    arcs = Arcs(*np.vstack([pairs, np.fliplr(pairs)]).T, USERS + 1)
+    expected = to_matrix(features.orderBy("user_id").toArrow()["vec"])
+    for layer in layers:
+        expected, _ = layer(arcs, expected)
+    encoded = blocked.encode(features, {"vec": layers}).toArrow().sort_by("user_id")
+    assert_allclose(to_matrix(encoded["vec"]), expected, atol=1e-10)
+
+
 @pytest.mark.parametrize("for_friends", [False, True])
 @pytest.mark.parametrize("kind", ["sage", "gat"])
 def test_leaving_out_unread_rows_changes_no_output_or_gradient(ring_batches, kind, for_friends):

@@ -151,3 +151,14 @@ def test_transformer_sees_neither_later_events_nor_padding(rng):
     cells = rng.integers(CELLS, size=60)
     prefixes = pa.array([cells[:length] for length in range(1, 61)])
     assert_allclose(encode(weights, "transformer", prefixes), transformer.outputs(weights, cells[None])[0], atol=1e-10)
+
+
+def test_embedding_a_history_takes_the_last_layer_at_its_last_event_only(rng, monkeypatch):
+    def watched(weights, matrix, bias, x):
+        rows[matrix.removeprefix("transformer.")] = len(x)
+        return linear(weights, matrix, bias, x)
+
+    rows, linear = {}, transformer.linear
+    monkeypatch.setattr(transformer, "linear", watched)
+    encode(transformer.new_transformer(rng, CELLS, WIDTH), "transformer", pa.array([[0, 1, 2] * 20, [1] * 60]))
+    assert (rows["qkv0_w"], rows["up0_w"], rows["mix1_w"], rows["up1_w"]) == (3, 120, 2, 2)

@@ -1,5 +1,6 @@
 """The plans that matter at scale: hot keys are split, cuts come before shuffles, filters reach the scan."""
 
+import re
 from itertools import combinations
 
 import pytest
@@ -10,6 +11,7 @@ from trailcast.functions.arrays import array_literal
 from trailcast.operators.graph.components import components
 from trailcast.operators.graph.links import with_end_vectors
 from trailcast.operators.graph.structure import FriendGraph, edges_among, undirected_edges
+from trailcast.operators.graph.walks import induced_edges
 from trailcast.operators.numbering import dense_ids, number_rows, remap_ids
 from trailcast.operators.sequences import earliest_events
 from trailcast.operators.significance import pair_samples
@@ -112,6 +114,17 @@ def test_a_giant_component_is_labelled_by_many_tasks(spark, skewed, configure):
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 5
 
 
+def test_a_walk_is_not_shuffled_with_each_of_its_visits(spark, act_large, capsys):
+    act_large()
+    edges = spark.createDataFrame([(0, 1), (0, 2), (1, 2), (2, 3)], "low_user bigint, high_user bigint")
+    walks = spark.createDataFrame([(1, [1, 0, 2])], "start_user bigint, walk array<bigint>")
+    induced = induced_edges(FriendGraph(spark.range(4).toDF("user_id"), edges), walks)
+    induced.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("walk#" in columns and "position#" in columns for columns in shuffled)
+    assert sorted(induced.collect()) == [(1, 0, 1), (1, 0, 2), (1, 1, 2)]
+
+
 def test_one_file_of_many_splits_is_not_dealt_out(spark, medium_dir, configure):
     assert "RoundRobin" in final_plan(evaluation.ranking_report(spark, medium_dir))
     configure({"spark.sql.files.maxPartitionBytes": "2k"})

@@ -10,6 +10,7 @@ from tests.helpers import final_plan
 from trailcast.functions.arrays import array_literal
 from trailcast.operators.graph.components import components
 from trailcast.operators.graph.links import with_end_vectors
+from trailcast.operators.graph.neighborhoods import NeighborSampler, as_picks
 from trailcast.operators.graph.structure import FriendGraph, edges_among, undirected_edges
 from trailcast.operators.graph.walks import induced_edges
 from trailcast.operators.numbering import dense_ids, number_rows, remap_ids
@@ -125,6 +126,14 @@ def test_a_walk_is_not_shuffled_with_each_of_its_visits(spark, act_large, capsys
     assert sorted(induced.collect()) == [(1, 0, 1), (1, 0, 2), (1, 1, 2)]
 
 
+def test_the_picks_of_a_node_travel_as_one_list_per_page(spark):
+    star = FriendGraph(spark.range(101).toDF("user_id"), spark.range(1, 101).selectExpr("0L low_user", "id high_user"))
+    _, second_hop = NeighborSampler(star, [10], 0).extend(as_picks(star.slots, "user_id", 1))
+    picks = second_hop.where("from_user = 0").groupBy("root").agg(F.collect_list("to_users")).collect()
+    assert len(picks) == 100 and all(len(lists) <= 2 for _, lists in picks)
+    assert all(len(set().union(*lists)) == sum(map(len, lists)) == 10 for _, lists in picks)
+
+
 def test_one_file_of_many_splits_is_not_dealt_out(spark, medium_dir, configure):
     assert "RoundRobin" in final_plan(evaluation.ranking_report(spark, medium_dir))
     configure({"spark.sql.files.maxPartitionBytes": "2k"})

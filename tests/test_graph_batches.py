@@ -1,7 +1,9 @@
 """What graph models are fitted on: three-hop batches, link pairs and corrupted subgraphs."""
 
 from collections import Counter, defaultdict
+from contextlib import suppress
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -168,6 +170,21 @@ def test_a_fit_stores_only_a_few_rounds_at_once_and_misses_no_pair(spark, ring,
     assert drawn == [2, 1] and run.history[0]["loss"] * batches.count == pytest.approx(1.5 * USERS)
 
 
+def test_a_fit_leaves_no_shuffled_batches_on_disk(spark, ring, features):
+    def shuffle_files() -> dict[Path, int]:
+        sizes = {}
+        for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString():
+            for file in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+        return sizes
+
+    wide = features.selectExpr("user_id", "transform(sequence(1, 64), n -> sin(n + 64 * user_id)) AS vec")
+    batches, earlier = NodeBatches(ring, wide, 0, (10, 5)), shuffle_files()
+    fit_on_subgraphs(batches, {"run": Run({}, lambda *_: {"loss": (1, 1)})}, Schedule(1, 1, 0.1))
+    assert sum(size for file, size in shuffle_files().items() if file not in earlier) < USERS * 64 * 8
+
+
 def test_what_each_corruption_leaves(ring_batches):
     subgraph, rng = ring_batches[0, 0], np.random.default_rng(0)
     real, arcs = to_matrix(subgraph.nodes["vec"]), subgraph.arcs

@@ -214,6 +214,20 @@ def test_infomax_corruption_study(spark, planted_dir, tmp_path):
     assert load_model(spark, str(tmp_path / "classifiers" / "random_walk_infomax_link"))["probe.w1"].shape == (225, 128)
 
 
+def test_encoders_take_turns_on_a_large_graph_with_the_same_metrics(spark, planted_dir, tmp_path, monkeypatch):
+    def watched(blocked, nodes, encoders, precision):
+        passes.append(len(encoders))
+        return encode(blocked, nodes, encoders, precision)
+
+    passes, encode = [], studies.BlockedGraph.encode
+    monkeypatch.setattr(studies.BlockedGraph, "encode", watched)
+    study = partial(studies.infomax_corruption_study, spark, planted_dir, epochs=1, pretraining_epochs=1)
+    together = rows_of(study())
+    monkeypatch.setattr(studies, "_VECTORS_PER_PASS", 5 * USERS)
+    assert_same_rows(study(str(tmp_path)), together)
+    assert passes == [8, 5, 3] and len(list((tmp_path / "probes").glob("*.txt"))) == 8
+
+
 def test_fine_grid_models(spark, planted_dir):
     rows = rows_of(studies.train_fine_grid_models(spark, planted_dir, pretraining_epochs=1))
     assert_sound_metrics(rows, 9, USERS)

@@ -12,6 +12,7 @@ from numpy.testing import assert_allclose
 
 from trailcast.models import transformer
 from trailcast.models.graph_layers import new_attention_layers, new_mean_layers
+from trailcast.models.layers import in_double_precision
 from trailcast.models.next_cell import encode, new_head, new_history_encoder, new_normalization, new_probe
 from trailcast.models.recurrent import last_state, new_recurrent
 from trailcast.training.infomax import CORRUPTIONS, OBJECTIVES, InfomaxTask
@@ -125,6 +126,27 @@ def test_going_back_through_histories_keeps_one_delta_per_event(rng):
     assert peak_bytes(lambda: back(states, defaultdict(float))) < 2.5 * 28 * states.nbytes
 
 
+def test_going_back_through_many_histories_needs_room_for_one_slab_only(rng):
+    cells = pa.array(list(rng.integers(CELLS, size=(5_000, 28))))
+    states, back = last_state(new_recurrent(rng, "rec", CELLS), "rec", cells)
+    assert peak_bytes(lambda: back(states, defaultdict(float))) < 0.5 * 28 * states.nbytes
+
+
+@pytest.mark.parametrize("encoder", ["rec", "lstm"])
+def test_slabs_change_no_state_or_gradient(rng, monkeypatch, encoder):
+    def results() -> dict:
+        (states, back), grads = last_state(weights, encoder, cells), defaultdict(float)
+        back(np.cos(states), grads)
+        return {"states": states, **grads}
+
+    weights = in_double_precision(new_recurrent(rng, encoder, CELLS, WIDTH))
+    cells = pa.array([rng.integers(CELLS, size=length) for length in (3, 0, 300, 20, 1, 140, 20, 0, 9)])
+    whole = results()
+    monkeypatch.setattr("trailcast.models.recurrent._SLAB_EVENTS", 25)
+    for name, value in results().items():
+        assert_allclose(value, whole[name], atol=1e-12, err_msg=name)
+
+
 def test_measuring_links_on_the_test_inputs_keeps_no_trace(rng, graph_batch, monkeypatch):
     def watched(weights, encoder, cells, traced=True):
         passes.append(traced)

@@ -15,6 +15,7 @@ from trailcast.models.graph_layers import new_attention_layers, new_mean_layers
 from trailcast.models.layers import in_double_precision
 from trailcast.models.next_cell import encode, new_head, new_history_encoder, new_normalization, new_probe
 from trailcast.models.recurrent import last_state, new_recurrent
+from trailcast.training.fitting import Run, Schedule, _local_steps
 from trailcast.training.infomax import CORRUPTIONS, OBJECTIVES, InfomaxTask
 from trailcast.training.links import joint_objective, link_objective
 from trailcast.training.next_cell import NextCellTask
@@ -147,6 +148,18 @@ def test_slabs_change_no_state_or_gradient(rng, monkeypatch, encoder):
         assert_allclose(value, whole[name], atol=1e-12, err_msg=name)
 
 
+def test_a_step_on_a_wide_head_makes_no_copies_of_it(rng):
+    def pull(weights, batch, rng, grads):
+        grads["head"] = np.ones_like(head)
+        return {}
+
+    head, moved = np.zeros((4_000, 256), np.float32), []
+    steps = _local_steps(Run({"head": head}, pull), pa.record_batch({"id": [0]}), rng, Schedule(1, 1, 0.1))
+    assert peak_bytes(lambda: moved.append(next(steps)[-1])) < 2.5 * head.nbytes
+    assert_allclose(moved[0], -0.1, rtol=1e-6)
+    assert not head.any()
+
+
 def test_measuring_links_on_the_test_inputs_keeps_no_trace(rng, graph_batch, monkeypatch):
     def watched(weights, encoder, cells, traced=True):
         passes.append(traced)

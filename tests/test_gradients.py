@@ -12,7 +12,7 @@ from numpy.testing import assert_allclose
 
 from trailcast.models import transformer
 from trailcast.models.graph_layers import new_attention_layers, new_mean_layers
-from trailcast.models.layers import in_double_precision
+from trailcast.models.layers import Scatter, in_double_precision
 from trailcast.models.next_cell import encode, new_head, new_history_encoder, new_normalization, new_probe
 from trailcast.models.recurrent import last_state, new_recurrent
 from trailcast.training.fitting import Run, Schedule, _local_steps
@@ -160,6 +160,18 @@ def test_a_step_on_a_wide_head_makes_no_copies_of_it(rng):
     assert not head.any()
 
 
+def test_the_rows_of_a_popular_cell_are_summed_in_one_go(rng):
+    class Watched(np.ndarray):
+        def take(self, rows, axis):
+            fetches.append(len(rows))
+            return np.asarray(self).take(rows, axis)
+
+    index = rng.permutation(np.append(rng.integers(300, size=1_000), [7] * 2_000))
+    values, expected, fetches = rng.normal(size=(3_000, WIDTH)), np.zeros((310, WIDTH)), []
+    np.add.at(expected, index, values)
+    assert (Scatter(index, 310)(values.view(Watched)) == expected).all() and len(fetches) < 20
+
+
 def test_measuring_links_on_the_test_inputs_keeps_no_trace(rng, graph_batch, monkeypatch):
     def watched(weights, encoder, cells, traced=True):
         passes.append(traced)

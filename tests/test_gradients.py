@@ -12,7 +12,7 @@ from numpy.testing import assert_allclose
 
 from trailcast.models import transformer
 from trailcast.models.graph_layers import new_attention_layers, new_mean_layers
-from trailcast.models.layers import Scatter, in_double_precision
+from trailcast.models.layers import Scatter, in_double_precision, linear, normalize
 from trailcast.models.next_cell import encode, new_head, new_history_encoder, new_normalization, new_probe
 from trailcast.models.recurrent import last_state, new_recurrent
 from trailcast.training.fitting import Run, Schedule, _local_steps
@@ -172,6 +172,12 @@ def test_the_rows_of_a_popular_cell_are_summed_in_one_go(rng):
     assert (Scatter(index, 310)(values.view(Watched)) == expected).all() and len(fetches) < 20
 
 
+def test_dense_layers_allocate_only_what_they_keep(rng):
+    weights, x = new_history_encoder(rng, CELLS), rng.random((2_000, 128), np.float32)
+    assert peak_bytes(lambda: linear(weights, "rec.w", "rec.b", x)) < 1.5 * x.nbytes
+    assert peak_bytes(lambda: normalize(weights, "rec.", 0, x)) < 2.5 * x.nbytes
+
+
 def test_measuring_links_on_the_test_inputs_keeps_no_trace(rng, graph_batch, monkeypatch):
     def watched(weights, encoder, cells, traced=True):
         passes.append(traced)

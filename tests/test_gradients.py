@@ -178,6 +178,11 @@ def test_dense_layers_allocate_only_what_they_keep(rng):
     assert peak_bytes(lambda: normalize(weights, "rec.", 0, x)) < 2.5 * x.nbytes
 
 
+def test_an_lstm_keeps_each_gate_once_per_event(rng):
+    cells, weights = pa.array(list(rng.integers(CELLS, size=(96, 100)))), new_recurrent(rng, "lstm", CELLS)
+    assert peak_bytes(lambda: last_state(weights, "lstm", cells)) < 7.5 * 96 * 100 * weights["lstm.emb"][0].nbytes
+
+
 def test_measuring_links_on_the_test_inputs_keeps_no_trace(rng, graph_batch, monkeypatch):
     def watched(weights, encoder, cells, traced=True):
         passes.append(traced)

@@ -5,6 +5,7 @@ import random
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -166,6 +167,18 @@ def test_sequence_encoders_are_probed_from_their_saved_copies(spark, planted_dir
     assert_allclose(row.vec, by_hand.lstm_state(load_model(spark, path), by_hand.histories(planted_dir)[1]), atol=1e-10)
 
 
+def test_both_sequence_encoders_are_pretrained_side_by_side(spark, planted_dir, monkeypatch):
+    def meet(*_):
+        both_started.wait(timeout=20)
+        raise InterruptedError
+
+    both_started = Barrier(2)
+    for job in ("pretrain_contrastive_encoder", "pretrain_next_event_encoder"):
+        monkeypatch.setattr(studies, job, meet)
+    with pytest.raises(InterruptedError):
+        studies.probe_sequence_encoders(spark, planted_dir)
+
+
 def test_most_views_lie_next_to_their_own_users(spark, medium_dir):
     run = fit_contrastive(pretraining.whole_examples(spark, medium_dir), 225, 0, CONTRASTIVE_SCHEDULE.using(epochs=3))
     assert run.history[-1]["recall_at_2"] > max(run.history[0]["recall_at_2"], 0.5)

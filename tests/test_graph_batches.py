@@ -11,7 +11,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tests import by_hand
-from tests.helpers import by_key, rows_of
+from tests.helpers import by_key, final_plan, rows_of
 from trailcast.functions.vectors import to_matrix
 from trailcast.models.graph_layers import Arcs, new_attention_layers, new_mean_layers, scoring_layers, training_layers
 from trailcast.models.layers import chain, in_double_precision
@@ -91,6 +91,15 @@ def test_friends_share_a_block_and_the_outputs_stay_exact(spark, features, confi
     assert_allclose(to_matrix(encoded["vec"]), expected, atol=1e-10)
 
 
+def test_layers_around_a_hub_store_no_output_and_shuffle_each_vector_once(spark, features, configure):
+    configure({BLOCK_ARCS.key: 11_000})
+    star = FriendGraph(features, edges(spark, [(0, user + 1) for user in range(USERS)]))
+    layers = scoring_layers(in_double_precision(new_mean_layers(np.random.default_rng(0), WIDTH)), "sage")
+    plan = final_plan(BlockedGraph(star).encode(features, {"vec": layers}))
+    to_blocks = [line for line in plan.splitlines() if "Exchange shufflepartitionidpassthrough" in line]
+    assert "ExistingRDD" not in plan and sum("ReusedExchange" not in line for line in to_blocks) == len(layers)
+
+
 @pytest.mark.parametrize("for_friends", [False, True])
 @pytest.mark.parametrize("kind", ["sage", "gat"])
 def test_leaving_out_unread_rows_changes_no_output_or_gradient(ring_batches, kind, for_friends):

@@ -13,7 +13,14 @@ from numpy.testing import assert_allclose
 from tests import by_hand
 from tests.helpers import by_key, final_plan, rows_of
 from trailcast.functions.vectors import to_matrix
-from trailcast.models.graph_layers import Arcs, new_attention_layers, new_mean_layers, scoring_layers, training_layers
+from trailcast.models.graph_layers import (
+    Arcs,
+    narrow_attention_layers,
+    new_attention_layers,
+    new_mean_layers,
+    scoring_layers,
+    training_layers,
+)
 from trailcast.models.layers import chain, in_double_precision
 from trailcast.operators.graph.batches import PIECE_FRIENDS, NodeBatches, PairBatches, ShardBatches, in_turn
 from trailcast.operators.graph.propagation import BlockedGraph
@@ -100,6 +107,18 @@ def test_layers_around_a_hub_store_no_output_and_shuffle_each_vector_once(spark,
     assert "ExistingRDD" not in plan and sum("ReusedExchange" not in line for line in to_blocks) == len(layers)
 
 
+def test_attention_layers_hand_on_no_more_numbers_than_their_narrowest_has():
+    rng = np.random.default_rng(0)
+    weights = {name: rng.normal(tensor, 0.1) for name, tensor in new_attention_layers(rng).items()}
+    arcs, widths = Arcs(*rng.integers(50, size=(2, 100)), 50), []
+    wide = narrow = rng.normal(size=(50, 128))
+    for plain, narrowed in zip(scoring_layers(weights, "gat"), narrow_attention_layers(weights), strict=True):
+        wide, narrow = plain(arcs, wide)[0], narrowed(arcs, narrow)[0]
+        widths.append(narrow.shape[1])
+    assert widths == [74, 74, 128]
+    assert_allclose(narrow, wide, atol=1e-12)
+
+
 @pytest.mark.parametrize("for_friends", [False, True])
 @pytest.mark.parametrize("kind", ["sage", "gat"])
 def test_leaving_out_unread_rows_changes_no_output_or_gradient(ring_batches, kind, for_friends):

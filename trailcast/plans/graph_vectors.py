@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from trailcast.functions.numbers import sigmoid
 from trailcast.functions.vectors import dot, map_vectors
 from trailcast.models import layers
-from trailcast.models.graph_layers import scoring_layers
+from trailcast.models.graph_layers import narrow_attention_layers, scoring_layers
 from trailcast.operators.examples import SPLITS, stack_splits
 from trailcast.operators.graph.links import link_quality, shifted_pairs, with_end_vectors
-from trailcast.operators.graph.propagation import BlockedGraph
+from trailcast.operators.graph.propagation import BlockedGraph, GraphLayer
 from trailcast.operators.graph.structure import FRIEND_COLUMNS
 from trailcast.operators.normalization import column_moments
 from trailcast.operators.numbering import next_users, remap_ids
@@ -36,20 +36,19 @@ def _train_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_vectors").select("user_id", F.col("train_vec").alias("vec"))
 
 
-def _encode(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _encode(spark: SparkSession, data_dir: str, encoder: list[GraphLayer]) -> DataFrame:
     vectors = _train_vectors(spark, data_dir)
-    encoder = scoring_layers(load_saved_model(spark, data_dir, kind), kind)
     return BlockedGraph(read_friend_graph(spark, data_dir, vectors)).encode(vectors, {"vec": encoder})
 
 
 def encode_graph_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend every user's train vector with their friends' through the three saved neighbour-mean layers."""
-    return _encode(spark, data_dir, "sage")
+    return _encode(spark, data_dir, scoring_layers(load_saved_model(spark, data_dir, "sage"), "sage"))
 
 
 def encode_graph_by_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend every user's train vector with their friends' through the three saved attention layers."""
-    return _encode(spark, data_dir, "gat")
+    return _encode(spark, data_dir, narrow_attention_layers(load_saved_model(spark, data_dir, "gat")))
 
 
 def infomax_loss(spark: SparkSession, data_dir: str) -> DataFrame:

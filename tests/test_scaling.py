@@ -17,7 +17,7 @@ from trailcast.operators.numbering import dense_ids, number_rows, remap_ids
 from trailcast.operators.sequences import earliest_events
 from trailcast.operators.significance import pair_samples
 from trailcast.operators.skew import collect_sorted, number_within, with_group_values
-from trailcast.plans import evaluation, grid, profiling
+from trailcast.plans import evaluation, graph_sampling, grid, profiling
 from trailcast.session import CONTRACTED_EDGES, HEAVY_KEY_ROWS
 from trailcast.sources import files
 from trailcast.workspace import materialize, scratch_scope, shared_folder
@@ -134,6 +134,13 @@ def test_the_picks_of_a_node_travel_as_one_list_per_page(spark):
     assert all(len(set().union(*lists)) == sum(map(len, lists)) == 10 for _, lists in picks)
 
 
+def test_picks_are_stored_in_fewer_bytes_than_by_default(spark, medium_dir, tmp_path):
+    picks = graph_sampling.sample_neighborhoods(spark, medium_dir, str(tmp_path))
+    picks.write.parquet(str(tmp_path / "plain"))
+    stored, plain = (sum(f.stat().st_size for f in tmp_path.glob(f"{name}/part-*")) for name in ("picks", "plain"))
+    assert stored < 0.9 * plain
+
+
 def test_one_file_of_many_splits_is_not_dealt_out(spark, medium_dir, configure):
     assert "RoundRobin" in final_plan(evaluation.ranking_report(spark, medium_dir))
     configure({"spark.sql.files.maxPartitionBytes": "2k"})

@@ -33,6 +33,9 @@ __all__ = [
     "sample_neighborhoods",
 ]
 
+# Nearby picks repeat the same ids. Zstandard finds those repeats, unless a dictionary has packed them into odd bits.
+_PICK_FORMAT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 
 def shuffle_node_features(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Corrupt the graph by permuting the train vectors among all users. Only ids are sorted, not vectors."""
@@ -101,7 +104,7 @@ def sample_neighborhoods(
     folder = output_folder(spark, output_dir, "neighborhoods")
     picks, _ = concurrently(
         spark,
-        lambda: write_and_reload(neighborhood_picks(graph, seed), f"{folder}/picks"),
+        lambda: write_and_reload(neighborhood_picks(graph, seed), f"{folder}/picks", _PICK_FORMAT),
         lambda: link_batches(graph, seed).write.parquet(f"{folder}/batch_pairs", mode="overwrite"),
     )
     return picks

@@ -34,7 +34,7 @@ __all__ = [
 ]
 
 # Nearby picks repeat the same ids. Zstandard finds those repeats, unless a dictionary has packed them into odd bits.
-_PICK_FORMAT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+_PICK_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9", "parquet.enable.dictionary": "false"}
 
 
 def shuffle_node_features(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

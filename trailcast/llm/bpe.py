@@ -53,6 +53,8 @@ def _chunks(texts: pa.Array, no_cut_before: bytes) -> pa.ListArray:
     is_space, forbids_cut = (np.isin(np.arange(256), list(values)) for values in (_ASCII_SPACES, no_cut_before))
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[:-2] = is_space[content[:-1]] & ~forbids_cut[content[1:]]
+    # What follows the last byte of a text belongs to the next one.
+    is_cut[offsets[1:] - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])

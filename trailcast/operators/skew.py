Send a vector once per edge in evaluate_link_scores

Symptom: evaluate_link_scores wrote 342 MB and read 400 MB of shuffle for 0.02 GB of input.
Evidence: 247 MB were the first user's vectors on their way to the second user's task. Hashing put an edge and its negative, whose second users are neighbours in id order, into different tasks, so each took its own copy.
Fix: with_end_vectors can deal users to tasks by equally loaded ranges of ids, so both pairs share a task and their copies compress to one. Users who outgrow a range are salted, and vectors small enough for Spark's own broadcast are joined as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 456 -> 625 s, shuffle 4.44 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 170 -> 102 MB; at 6 GB of input CPU 1376 -> 1177 s, shuffle 27.57 -> 16.84 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.79 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 433 -> 520 s, shuffle 4.10 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 172 -> 102 MB.

@@ -5,13 +5,16 @@ collected list puts all rows of a key into one task. Here the heavy keys are fou
 range-partitioned route with the same result.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailcast.functions import ColumnOrName, as_column
-from trailcast.operators.numbering import number_rows
+from trailcast.functions.arrays import array_literal
+from trailcast.functions.numbers import int_div
+from trailcast.operators.numbering import number_rows, running_starts
 from trailcast.session import HEAVY_KEY_ROWS
 from trailcast.workspace import materialize
 
@@ -21,6 +24,8 @@ _MIN_SALTS = 16
 _SAMPLE_EVERY = 16
 _MIN_HOT_ROWS = 64
 _MAX_HOT_KEYS = 100_000
+# A task gets ranges from all over the keys, so its load stays even where the low or the high keys are busier.
+_RANGES_PER_TASK = 16
 
 
 def as_lookup(df: DataFrame) -> DataFrame:
@@ -109,6 +114,44 @@ def with_group_values(df: DataFrame, keys: Sequence[str], **aggregates: Column)
     return marked.select(*df.columns, *values)
 
 
+class KeyRanges:
+    """Integer keys cut into ranges of about ``rows`` rows, so that a join keeps neighbouring keys in one task.
+
+    ``sizes`` holds each key and its number of rows. There is a task for every ``task_rows`` rows, up to the
+    session's shuffle partitions, and only the first key of each range is fetched.
+    """
+
+    def __init__(self, sizes: DataFrame, task_rows: int):
+        spark, (key, size) = sizes.sparkSession, sizes.columns
+        started = running_starts(sizes.dropna(), [key], size)
+        self.sizes = started.select(key, size)
+        total = self.sizes.agg(F.sum(size)).first()[0] or 1
+        wanted = min(math.ceil(total / task_rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._tasks = max(wanted, spark.sparkContext.defaultParallelism)
+        self.rows = math.ceil(total / self._tasks / _RANGES_PER_TASK)
+        firsts = started.groupBy(int_div("start", self.rows)).agg(F.min(key))
+        self._firsts = sorted(first for _, first in firsts.collect())
+
+    def _range_of(self, key: str) -> Column:
+        """The number of the last range that starts at or below ``key``, by binary search."""
+        firsts = array_literal(self._firsts, "bigint")
+        steps = array_literal([2**bit for bit in reversed(range(len(self._firsts).bit_length()))], "int")
+
+        def advanced(number: Column, step: Column) -> Column:
+            return F.when(F.get(firsts, number + step) <= F.col(key), number + step).otherwise(number)
+
+        return F.aggregate(steps, F.lit(0), advanced)
+
+    def join(self, df: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join range by range on the first of ``keys``. The others are salts, which move rows on to later tasks."""
+        key, *salts = keys
+        turn = sum(map(F.col, salts), self._range_of(key))
+        # A nullable join key would be searched for twice, first only to filter out nulls.
+        task = F.coalesce(turn % self._tasks, F.lit(0)).cast("int")
+        df, table = (side.withColumn("_task", task).repartitionById(self._tasks, "_task") for side in (df, table))
+        return df.join(table, [*keys, "_task"], how).drop("_task")
+
+
 def salted_join(
     df: DataFrame,
     table: DataFrame,
@@ -117,16 +160,19 @@ def salted_join(
     scatter: Column,
     how: str = "inner",
     salt_rows: int | None = None,
+    ranges: KeyRanges | None = None,
 ) -> DataFrame:
     """Join a ``table`` with one row per ``key``, dealing the rows of ``heavy`` keys out by ``scatter``.
 
     ``heavy`` comes from ``heavy_keys`` or ``hot_keys``. About ``salt_rows`` rows of such a key stay together.
+    Keys are dealt to tasks by ``ranges`` if those are given, else by their hashes.
     """
+    join = ranges.join if ranges else DataFrame.join
     if heavy is None:
-        return df.join(table, key, how)
+        return join(df, table, [key], how)
     sizes = heavy.toDF(key, "_rows")
     salt_rows = salt_rows or HEAVY_KEY_ROWS.get(df.sparkSession) / _MIN_SALTS
     salts = F.coalesce(F.ceil(F.col("_rows") / salt_rows), F.lit(1))
     dealt = df.join(sizes, key, "left").withColumn("_salt", F.pmod(scatter, salts))
     copied = table.join(sizes, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_rows", "_salt")
+    return join(dealt, copied, [key, "_salt"], how).drop("_rows", "_salt")

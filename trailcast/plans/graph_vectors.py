@@ -84,7 +84,7 @@ def score_friend_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_link_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by log-loss and accuracy how well dot products of stored vectors tell friends from other pairs."""
     vectors = read_table(spark, data_dir, "user_vectors")
-    pairs = with_end_vectors(shifted_pairs(read_friend_graph(spark, data_dir, vectors)), vectors)
+    pairs = with_end_vectors(shifted_pairs(read_friend_graph(spark, data_dir, vectors)), vectors, by_range=True)
     logits = pairs.select("link_label", *[dot(f"src_{split}_vec", f"dst_{split}_vec").alias(split) for split in SPLITS])
     quality = logits.agg(*[F.struct(*link_quality(F.col(split))).alias(f"{split}_quality") for split in SPLITS])
     return stack_splits(quality, [], quality="quality").select("split_name", "quality.*")

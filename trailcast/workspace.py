@@ -111,6 +111,12 @@ def never_broadcast(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the planner takes ``df`` to be so small that it broadcasts it without being asked."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _has_few_splits(df: DataFrame, cores: int) -> bool:
     files = [] if df.isStreaming else df.inputFiles()
     if not 0 < len(files) < cores:

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, final_plan, rows_of
-from trailcast.operators.graph.links import shifted_pairs, with_end_vectors
+from tests.helpers import assert_same_rows, final_plan, rows_of, sql_rows, write_tables
+from trailcast.operators.graph import links
+from trailcast.operators.graph.links import shifted_pairs, with_end_vectors, with_friend_vectors
 from trailcast.operators.graph.structure import FriendGraph
-from trailcast.plans.graph_vectors import evaluate_link_scores
+from trailcast.plans.graph_vectors import evaluate_link_scores, score_friend_links
+from trailcast.plans.graph_vectors_sql import SCORE_FRIEND_LINKS
 from trailcast.session import HEAVY_KEY_ROWS
 
 USERS = 12_000
@@ -54,3 +56,40 @@ def test_link_evaluation_shuffles_the_vector_table_once_and_only_if_it_is_large(
     plan = final_plan(evaluate_link_scores(spark, medium_dir))
     assert "shufflepartitionidpassthrough" in plan and "hashpartitioning(dst_user" not in plan
     assert len([line for line in plan.splitlines() if "FileScan" in line and "train_vec" in line]) == 1
+
+
+@pytest.fixture
+def odd_friends_dir(tmp_path, small_dir, act_large) -> str:
+    """Two-way, one-way and repeated rows, a self-loop, and null and unknown ends: five pairs of known users."""
+    act_large()
+    friendships = [(1, 2), (2, 1), (2, 1), (3, 2), (2, 4), (4, 5), (5, 4), (3, 3), (3, 3)]
+    friendships += [(1, None), (None, 2), (None, None), (0, 1), (1, 0), (2, 9), (9, 9)]
+    user_vectors = [(user, [(at * user) % 7 - user for at in range(128)], [0] * 128) for user in range(1, 7)]
+    return write_tables(tmp_path, small_dir, friendships=friendships, user_vectors=user_vectors)
+
+
+def test_odd_friendships_are_scored_in_the_listed_directions_only(spark, odd_friends_dir):
+    expected = sql_rows(odd_friends_dir, SCORE_FRIEND_LINKS)
+    assert len(expected) == 7
+    assert_same_rows(score_friend_links(spark, odd_friends_dir), expected)
+
+
+def test_vectors_are_fetched_once_per_pair_of_known_users(spark, odd_friends_dir, monkeypatch):
+    fetched = []
+
+    def counted(pairs: DataFrame, *arguments) -> DataFrame:
+        fetched.append(pairs.count())
+        return with_end_vectors(pairs, *arguments)
+
+    monkeypatch.setattr(links, "with_end_vectors", counted)
+    assert score_friend_links(spark, odd_friends_dir).count() == 7 and fetched == [5]
+
+
+@pytest.mark.parametrize("extreme", [F.min, F.max])
+def test_no_task_gathers_the_vectors_of_all_friends_of_a_hub(vectors, extreme):
+    (hub,) = vectors.agg(extreme("user_id")).first()
+    friendships = vectors.select(F.col("user_id").alias("first_friend"), F.lit(hub).alias("second_friend"))
+    joined = with_friend_vectors(friendships, vectors)
+    right = joined.where("xxhash64(src_vec) = first_friend AND xxhash64(dst_vec) = second_friend")
+    sizes = [row["count"] for row in right.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == USERS and max(sizes) < 2 * USERS / TASKS

Fetch vectors once per friendship in score_friend_links

Symptom: score_friend_links wrote 220 MB and read 249 MB of shuffle for 0.02 GB of input.
Evidence: 162 MB were 664,136 rows that each carried a vector to the second user's task: one per direction of a friendship, also where that user has no vector and the row was then dropped.
Fix: both directions are merged into one pair, and unknown users go, before vectors are fetched; the listed directions are restored afterwards. The vector of the user with more friends travels, so no task gathers those of all friends of a hub.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 344 -> 316 s, shuffle 2.92 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 144 -> 145 MB; at 6 GB of input CPU 1309 -> 954 s, shuffle 18.51 -> 9.30 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.64 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 325 -> 366 s, shuffle 2.44 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 139 -> 141 MB.

@@ -8,7 +8,7 @@ from trailcast.functions.vectors import dot, map_vectors
 from trailcast.models import layers
 from trailcast.models.graph_layers import narrow_attention_layers, scoring_layers
 from trailcast.operators.examples import SPLITS, stack_splits
-from trailcast.operators.graph.links import link_quality, shifted_pairs, with_end_vectors
+from trailcast.operators.graph.links import link_quality, shifted_pairs, with_end_vectors, with_friend_vectors
 from trailcast.operators.graph.propagation import BlockedGraph, GraphLayer
 from trailcast.operators.graph.structure import FRIEND_COLUMNS
 from trailcast.operators.normalization import column_moments
@@ -76,7 +76,7 @@ def score_friend_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every listed friendship from its users' train vectors, by dot product and by the saved link head."""
     model = load_saved_model(spark, data_dir, "link")
     pairs = read_table(spark, data_dir, "friendships").dropna().distinct()
-    ends = with_end_vectors(pairs, _train_vectors(spark, data_dir), FRIEND_COLUMNS)
+    ends = with_friend_vectors(pairs, _train_vectors(spark, data_dir))
     scores = ends.select(*FRIEND_COLUMNS, pair_scores(model, "src_vec", "dst_vec").alias("scores"))
     return scores.select(*FRIEND_COLUMNS, "scores.*")
 

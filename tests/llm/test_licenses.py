@@ -1,6 +1,8 @@
 import pytest
 
+from tests.helpers import final_plan
 from tests.llm.corpora import documents, in_order
+from trailcast.llm import licenses
 from trailcast.llm.license_templates import TEMPLATES, Template
 from trailcast.llm.licenses import scan_licenses
 
@@ -43,3 +45,24 @@ def test_an_empty_table_and_an_empty_template(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="no words"):
         scan_licenses(documents(spark, []), [Template("blank", "...")])
+
+
+@pytest.fixture
+def hits_plan(spark, monkeypatch) -> str:
+    """The plan of the pass over the corpus."""
+    plans = []
+    monkeypatch.setattr(licenses, "materialize", lambda hits: plans.append(final_plan(hits)) or hits)
+    scan_licenses(documents(spark, [(1, "MIT License")]))
+    return plans[0]
+
+
+def test_separators_are_listed_without_ranges(hits_plan):
+    assert r"[^\x00\x01" in hits_plan and r"-\x" not in hits_plan
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    characters = [*map(chr, range(256)), "\u2003", "\u2014", "\U0001f600"]
+    scanned = scan_licenses(documents(spark, [(ord(between), f"MIT{between}License") for between in characters]))
+    parting = {ord(between) for between in characters if between.isascii() and not between.isalnum()}
+    expected = [(code, 2, ["mit"]) if code in parting else (code, 1, []) for code in map(ord, characters)]
+    assert in_order(scanned.select("doc_id", "n_words", "spans.label")) == in_order(expected)

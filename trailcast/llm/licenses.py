Split words with a listed character class in the license scan

Symptom: find_licenses took 312 CPU seconds per GB of documents, on 0.51 GB.
Evidence: 153 of its 159 CPU seconds were in the one pass over the texts, where cutting them into words is the dearest step. The word pattern named its separators as three ranges, which Java tests in turn for every character.
Fix: list the separators one by one, so that Java looks a character up in a table. The words are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 442 -> 217 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3878 -> 926 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 86 -> 24 s, peak JVM execution memory of a task 238 -> 238 MB; with hot keys, at 0.6 GB of input CPU 309 -> 203 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -20,8 +20,10 @@ from trailcast.workspace import materialize, spread
 GRAM_WORDS = 3
 MIN_SCORE = 0.8
 
-# After lower-casing, a word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The separators are listed one by one:
+# Java looks those up in a table, which is several times as fast as testing ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _MAX_INDEX_ROWS = 2_000_000
 # Diagonals are neighbours if they lie within a fifth of the template's length, and within so many words.
 _MAX_DIAGONAL_GAP = 12

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tests.helpers import final_plan
@@ -66,3 +68,19 @@ def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
     parting = {ord(between) for between in characters if between.isascii() and not between.isalnum()}
     expected = [(code, 2, ["mit"]) if code in parting else (code, 1, []) for code in map(ord, characters)]
     assert in_order(scanned.select("doc_id", "n_words", "spans.label")) == in_order(expected)
+
+
+def test_places_are_filtered_before_their_grams_are_built(hits_plan):
+    steps = re.findall(r"BroadcastHashJoin|Generate \w+|Filter", hits_plan)
+    assert steps == ["Filter", "BroadcastHashJoin", "Generate explode", "Filter", "Generate posexplode"]
+    assert "translate(ahead" in hits_plan
+
+
+@pytest.mark.parametrize("gram_words", [1, 2, 4])
+def test_short_templates_and_letters_beyond_ascii(spark, gram_words):
+    names = {"one": "Copyleft", "two": "Été libre", "four": "do as you like"}
+    templates = [Template(label, text, is_name=True) for label, text in names.items()]
+    texts = ["COPYLEFT", "x éTé libre, ÉTé LIBRE", "ß do as do AS you like copyleft", "do as you li\u212ae", "Été"]
+    found = spans_of(spark, texts, templates=templates, gram_words=gram_words)
+    labels = [[(span.label, span.start_word) for span in spans] for spans in found]
+    assert labels == [[("one", 0)], [("two", 3)], [("four", 3), ("one", 7)], [], []]

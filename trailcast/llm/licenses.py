Filter words before building grams in the license scan

Symptom: find_licenses still took 134 CPU seconds per GB of documents, on 0.51 GB.
Evidence: 63 of its 68 CPU seconds were in the pass that lower-cases every text and hashes and looks up two grams at every word, to keep 300,421 rows.
Fix: a place goes at once unless its first words stand at the same places in some template gram. Only the rest have their grams lower-cased, hashed and joined. Hits, voting and results are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 442 -> 217 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3878 -> 926 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 86 -> 24 s, peak JVM execution memory of a task 238 -> 238 MB; with hot keys, at 0.6 GB of input CPU 309 -> 203 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -3,11 +3,14 @@
 Every word k-gram of the corpus is joined to the places where a template holds it. A hit at word p of a text and
 word q of a template votes for the diagonal p - q. An inserted or deleted word moves the later votes to a
 neighbouring diagonal, so close diagonals are merged into one span, which is then verified by aligning its hits
-in order. The corpus is read once, and only hits are shuffled.
+in order. The corpus is read once, k-grams whose opening words no template has go before the join, and only hits
+are shuffled.
 """
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +33,8 @@ _MAX_DIAGONAL_GAP = 12
 _TEMPLATE_COLUMNS = ["template_no", "label", "is_name", "template_words"]
 
 
-def _template_index(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> tuple[DataFrame, list[int]]:
-    """Each k-gram of each template with its ``template_place``, and the k that occur: a short one is one gram."""
+def _template_index(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> tuple[DataFrame, list]:
+    """Each k-gram of each template with its ``template_place``, and the bare grams: a short template is one gram."""
     rows = []
     for number, template in enumerate(templates):
         words = re.findall(_WORD, template.text.encode().lower().decode())
@@ -43,7 +46,13 @@ def _template_index(spark: SparkSession, templates: Sequence[Template], gram_wor
     if not 0 < len(rows) <= _MAX_INDEX_ROWS:
         raise ValueError(f"The templates are broadcast and must have 1 to {_MAX_INDEX_ROWS} word k-grams in all.")
     schema = "template_no int, label string, is_name boolean, template_words int, template_place int"
-    return spark.createDataFrame(rows, f"{schema}, gram array<string>"), sorted({len(row[-1]) for row in rows})
+    return spark.createDataFrame(rows, f"{schema}, gram array<string>"), [row[-1] for row in rows]
+
+
+def _is_among(word: Column, known: set[str]) -> Column:
+    """Whether ``word`` is known once lower-cased. That is slow beyond ASCII, and spared where it cannot help."""
+    is_known = ascii_lower(word).isin(sorted(known))
+    return (F.octet_length(word) == F.length(word)) & is_known if all(map(str.isascii, known)) else is_known
 
 
 def _hits(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> DataFrame:
@@ -51,23 +60,30 @@ def _hits(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> Da
 
     ``row_no`` tells rows apart even if their ids are null or repeated; storing it once makes it safe to use.
     """
-    index, lengths = _template_index(docs.sparkSession, templates, gram_words)
+    index, template_grams = _template_index(docs.sparkSession, templates, gram_words)
+    lengths = sorted({len(gram) for gram in template_grams})
     offsets = range(lengths[-1])
     # xxhash64 passes over nulls, so a gram hashes alike however many nulls pad it.
     hashed_index = index.withColumn("gram_hash", F.xxhash64(F.size("gram"), *[F.get("gram", at) for at in offsets]))
 
     texts = spread(docs.select("doc_id", whole_text().alias("text")), "doc_id")
-    worded = texts.select("doc_id", find_all(ascii_lower(F.col("text")), _WORD).alias("words"))
+    worded = texts.select("doc_id", find_all(F.col("text"), _WORD).alias("words"))
     numbered = worded.withColumns({"row_no": F.monotonically_increasing_id(), "n_words": F.size("words")})
     shifted = F.arrays_zip(*[F.slice("words", at + 1, F.col("n_words")).alias(f"w{at}") for at in offsets])
     places = numbered.select("doc_id", "row_no", "n_words", F.posexplode_outer(shifted).alias("place", "ahead"))
-    grams = places.withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
-    words = [F.when(F.col("length") > at, F.col(f"ahead.w{at}")) for at in offsets]
+    ahead = [F.col(f"ahead.w{at}") for at in offsets]
+    is_start = F.coalesce("place", F.lit(0)) == 0
+    openings = [_is_among(ahead[at], {gram[at] for gram in template_grams}) for at in range(lengths[0])]
+    # Words are lower-cased one by one, since a single character beyond ASCII makes that slow for a whole text.
+    lowered = F.struct(*[ascii_lower(ahead[at]).alias(f"w{at}") for at in offsets])
+    candidates = places.where(is_start | reduce(and_, openings)).withColumn("ahead", lowered)
+    grams = candidates.withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
+    words = [F.when(F.col("length") > at, ahead[at]) for at in offsets]
 
     same_hash = F.xxhash64("length", *words) == F.col("gram_hash")
     same_words = F.least(F.lit(True), *[word.eqNullSafe(F.get("gram", at)) for at, word in enumerate(words)])
     joined = grams.join(F.broadcast(hashed_index), same_hash & same_words, "left")
-    marked = joined.withColumn("is_first", (F.coalesce("place", F.lit(0)) == 0) & (F.col("length") == lengths[0]))
+    marked = joined.withColumn("is_first", is_start & (F.col("length") == lengths[0]))
     return materialize(marked.where(F.col("is_first") | F.col("label").isNotNull()).drop("ahead", "gram", "gram_hash"))
 
 

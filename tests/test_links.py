@@ -32,6 +32,14 @@ def test_an_edge_and_its_negative_share_one_copy_of_a_vector(spark, vectors):
     assert len(copies) == USERS and len(set(copies)) < 0.6 * USERS
 
 
+def test_tasks_stay_even_when_greater_ids_have_more_pairs(spark, vectors):
+    ends = f"xxhash64(id % {USERS}), xxhash64(pmod(xxhash64(id, 1), {USERS}))"
+    pairs = spark.range(20 * USERS).selectExpr(f"least({ends}) AS src_user", f"greatest({ends}) AS dst_user")
+    joined = with_end_vectors(pairs, vectors, by_range=True)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20 * USERS and max(sizes) < 1.03 * sum(sizes) / len(sizes)
+
+
 def test_neighbouring_hubs_do_not_overload_the_task_of_their_range(spark, vectors):
     pairs = vectors.select(F.col("user_id").alias("src_user")).crossJoin(
         vectors.orderBy("user_id").limit(2).select(F.col("user_id").alias("dst_user"))

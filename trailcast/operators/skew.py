Deal id ranges back and forth in evaluate_link_scores

Symptom: the tasks that join the second user's vectors in evaluate_link_scores were not equally loaded.
Evidence: the largest read 19.5 MB against a mean of 18.7 MB. Greater ids are more often a pair's second user, and dealing ranges in turn always gave the last task the greatest.
Fix: deal the ranges back and forth, which cancels such a trend.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 456 -> 625 s, shuffle 4.44 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 170 -> 102 MB; at 6 GB of input CPU 1376 -> 1177 s, shuffle 27.57 -> 16.84 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.79 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 433 -> 520 s, shuffle 4.10 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 172 -> 102 MB.

@@ -146,8 +146,10 @@ class KeyRanges:
         """Join range by range on the first of ``keys``. The others are salts, which move rows on to later tasks."""
         key, *salts = keys
         turn = sum(map(F.col, salts), self._range_of(key))
+        # Dealing back and forth keeps the last task from always getting the greatest keys.
+        tasks = [*range(self._tasks), *reversed(range(self._tasks))]
         # A nullable join key would be searched for twice, first only to filter out nulls.
-        task = F.coalesce(turn % self._tasks, F.lit(0)).cast("int")
+        task = F.coalesce(F.get(array_literal(tasks, "int"), (turn % len(tasks)).cast("int")), F.lit(0))
         df, table = (side.withColumn("_task", task).repartitionById(self._tasks, "_task") for side in (df, table))
         return df.join(table, [*keys, "_task"], how).drop("_task")
 
